@@ -39,3 +39,42 @@ def rank_within(df: DataFrame, keys: Sequence[str], order_col: str, out_col: str
     return (rows.join(offsets, [*keys, blk])
             .withColumn(out_col, (F.col("_rank_base") + F.row_number().over(local) - 1).cast("long"))
             .drop(blk, "_rank_base"))
+
+
+def global_order(df: DataFrame, order_cols: Sequence, sums: Sequence[str] = ()) -> DataFrame:
+    """Add ``position`` (0-based rank in the total order ``order_cols``), ``total_rows`` and,
+    for each column in ``sums``, ``<col>_before`` (the sum over all earlier rows) and
+    ``<col>_total``.
+
+    The rows are range-partitioned by a sort; each sorted partition is numbered locally, and
+    offsets come from a table with one row per partition, which is broadcast because its size
+    is bounded by the partition count, not by the data. ``order_cols`` must give a total order.
+    """
+    ordered = (df.orderBy(*order_cols)
+               .withColumn("_go_id", F.monotonically_increasing_id())
+               .withColumn("_go_part", F.expr("_go_id div 8589934592")))
+    local = Window.partitionBy("_go_part").orderBy("_go_id")
+    upto = local.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = ordered.withColumn("_go_local", F.row_number().over(local) - 1)
+    for col in sums:
+        numbered = numbered.withColumn(f"_go_run_{col}", F.coalesce(F.sum(col).over(upto), F.lit(0)))
+    totals = ordered.groupBy("_go_part").agg(
+        F.count(F.lit(1)).alias("_go_n"),
+        *[F.coalesce(F.sum(col), F.lit(0)).alias(f"_go_sum_{col}") for col in sums])
+    earlier = Window.orderBy("_go_part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
+    offsets = totals.select(
+        "_go_part",
+        F.coalesce(F.sum("_go_n").over(earlier), F.lit(0)).alias("_go_base"),
+        F.sum("_go_n").over(everything).alias("total_rows"),
+        *[F.coalesce(F.sum(f"_go_sum_{col}").over(earlier), F.lit(0)).alias(f"_go_base_{col}")
+          for col in sums],
+        *[F.sum(f"_go_sum_{col}").over(everything).alias(f"{col}_total") for col in sums])
+    out = numbered.join(F.broadcast(offsets), "_go_part").withColumn(
+        "position", (F.col("_go_base") + F.col("_go_local")).cast("long"))
+    for col in sums:
+        out = out.withColumn(f"{col}_before",
+                             F.col(f"_go_base_{col}") + F.col(f"_go_run_{col}")
+                             - F.coalesce(F.col(col), F.lit(0)))
+    helper = [c for c in out.columns if c.startswith("_go_")]
+    return out.drop(*helper)

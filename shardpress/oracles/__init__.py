@@ -1,0 +1,21 @@
+"""Reference SQL for queries whose answer plain SQL can state, one ``.sql`` file per query.
+
+The files run on DuckDB over the loader's tables, registered as views under their table
+names. The tests compare each Spark query with its SQL.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to SQL text, for every ``.sql`` file beside this module."""
+    out = {}
+    for name in sorted(os.listdir(_HERE)):
+        if name.endswith(".sql"):
+            with open(os.path.join(_HERE, name), encoding="utf-8") as fh:
+                out[name[:-4]] = fh.read()
+    return out

@@ -68,3 +68,29 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_SHIPPED: dict[str, str] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers, as ``--py-files`` would.
+
+    Only stages that run Python on executors (Arrow-batched pandas functions) need it. The
+    archive is built once per driver process and added once per Spark context.
+    """
+    import zipfile
+
+    context_id = spark.sparkContext.applicationId
+    if context_id in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="shardpress-pyfiles-"), "shardpress.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED[context_id] = archive
