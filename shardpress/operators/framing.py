@@ -57,8 +57,12 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     (file_name, chunk); the de-duplication and the later windows reuse that partitioning. The
     explicit ``chunk`` null filter keeps both uses of this frame in the framing plan identical,
     so the shuffle is computed once and reused.
+
+    A ``chunk`` column already on ``lines`` is used as it is: any grouping of consecutive lines
+    whose numbers increase with file order will do, such as the split a line was read from.
     """
-    chunk = F.expr(f"line_no div {int(chunk_lines)}")
+    chunk = F.col("chunk") if "chunk" in lines.columns else F.expr(
+        f"line_no div {int(chunk_lines)}")
     return (lines
             .where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
                    & F.col("line").isNotNull())

@@ -78,3 +78,23 @@ def global_order(df: DataFrame, order_cols: Sequence, sums: Sequence[str] = ())
                              - F.coalesce(F.col(col), F.lit(0)))
     helper = [c for c in out.columns if c.startswith("_go_")]
     return out.drop(*helper)
+
+
+def rank_in_blocks(df: DataFrame, keys: Sequence[str], block_col: str, order_col: str,
+                   out_col: str) -> DataFrame:
+    """Add ``out_col``: the 0-based position of each row within ``keys`` ordered by
+    (``block_col``, ``order_col``), where blocks are already bounded groups such as file splits.
+    """
+    keys = list(keys)
+    rows = df.repartition(*keys, block_col)
+    counts = rows.groupBy(*keys, block_col).agg(F.count(F.lit(1)).alias("_rank_n"))
+    preceding = Window.partitionBy(*keys).orderBy(block_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, block_col,
+                            F.coalesce(F.sum("_rank_n").over(preceding), F.lit(0))
+                            .alias("_rank_base"))
+    local = Window.partitionBy(*keys, block_col).orderBy(order_col)
+    return (rows.join(offsets, [*keys, block_col])
+            .withColumn(out_col, (F.col("_rank_base") + F.row_number().over(local) - 1)
+                        .cast("long"))
+            .drop("_rank_base"))
