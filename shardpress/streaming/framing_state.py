@@ -1,0 +1,100 @@
+"""Framing dump lines as they stream in, with per-file state.
+
+Each micro-batch hands every file's newly arrived lines to one call, together with that file's
+state: the last line number already framed, whether a record is open, how many records were
+opened, and the open record's text so far. Lines at or below the last framed number are
+re-deliveries and are skipped; new lines run through the same start/end rules as the batch
+framing, and every record that closes is emitted once. State holds at most one open record
+per file, so it stays small however large the file grows; one batch of a file's lines is the
+most a call ever holds.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from shardpress.operators.framing import END_MARKER, START_MARKER
+from shardpress.session import ship_package
+
+WS = "".join(chr(code) for code in range(0x21))
+
+STATE = T.StructType([
+    T.StructField("last_line_no", T.LongType()),
+    T.StructField("open", T.BooleanType()),
+    T.StructField("opened", T.LongType()),
+    T.StructField("text", T.StringType()),
+])
+
+OUTPUT = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("shard_key", T.StringType()),
+    T.StructField("record", T.StringType()),
+])
+
+
+def _join(parts: list[str], head: str | None) -> str:
+    body = " ".join(parts)
+    if head is None:
+        return body
+    return head + " " + body if parts else head
+
+
+def frame_new_lines(lines: pd.DataFrame, last: int | None, open_: bool, opened: int,
+                    text: str | None, start: str = START_MARKER, end: str = END_MARKER):
+    """Advance one file's framing over newly arrived (line_no, line) rows.
+
+    Returns (closed record texts, new last line number, open flag, opened count, open text).
+    """
+    rows = lines.drop_duplicates("line_no")
+    if last is not None:
+        rows = rows[rows["line_no"] > last]
+    rows = rows.sort_values("line_no")
+    if rows.empty:
+        return [], last, open_, opened, text
+    raw = rows["line"].astype(str)
+    clean = raw.where(~raw.str.endswith("\r"), raw.str[:-1])
+    values = clean.to_numpy(dtype=object)
+    trimmed = clean.str.strip(WS).to_numpy(dtype=object)
+    is_start = values == start
+    is_end = values == end
+    closed = []
+    seg = 0
+    for m in np.flatnonzero(is_start | is_end):
+        if open_:
+            if is_end[m]:
+                closed.append(_join(list(trimmed[seg:m + 1]), text))
+                open_, text = False, None
+        elif is_start[m]:
+            open_, opened, seg, text = True, opened + 1, m, None
+    if open_:
+        text = _join(list(trimmed[seg:]), text)
+    return closed, int(rows["line_no"].iloc[-1]), open_, opened, text
+
+
+def _frame_group(key, batches, state):
+    file_name = key[0]
+    if state.exists:
+        last, open_, opened, text = state.get
+    else:
+        last, open_, opened, text = None, False, 0, None
+    frames = [b[["line_no", "line"]] for b in batches]
+    closed, last, open_, opened, text = frame_new_lines(
+        pd.concat(frames, ignore_index=True), last, open_, opened, text)
+    state.update((last, open_, opened, text))
+    if closed:
+        yield pd.DataFrame({"file_name": file_name, "shard_key": file_name[:-4] if len(file_name) >= 4 else "",
+                            "record": closed})
+
+
+def frame_stream(lines: DataFrame) -> DataFrame:
+    """Complete records (file_name, shard_key, record) of a streaming line table."""
+    ship_package(lines.sparkSession)
+    return (lines.select("file_name", "line_no", "line")
+            .where("file_name IS NOT NULL AND line_no IS NOT NULL AND line IS NOT NULL")
+            .groupBy("file_name")
+            .applyInPandasWithState(_frame_group, OUTPUT, STATE, "append",
+                                    GroupStateTimeout.NoTimeout))
