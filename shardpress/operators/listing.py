@@ -241,3 +241,51 @@ def largest_shards(manifest: DataFrame, k: int = 3) -> DataFrame:
             .withColumn("rank", F.row_number().over(per_wiki))
             .where(F.col("rank") <= k)
             .select("wiki", F.col("rank").cast("int"), "name", "size_bytes"))
+
+
+_WINNER_ORDER = ("fetched_at", "line_no", "url")
+
+
+def manifest_state(entries: DataFrame) -> DataFrame:
+    """Per name: the latest listing (size_bytes, url, fetched_at, line_no) and first_seen."""
+    row = F.struct("size_bytes", "url", "fetched_at", "line_no")
+    return (entries.groupBy("name")
+            .agg(F.max_by(row, F.struct(*_WINNER_ORDER)).alias("w"),
+                 F.min("fetched_at").alias("first_seen"))
+            .select("name", "w.size_bytes", "w.url", "w.fetched_at", "w.line_no", "first_seen"))
+
+
+def merge_manifest_state(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Upsert manifest_state rows: a newer listing replaces an older one, first_seen keeps the
+    earliest. Associative and idempotent, so merge order and repeats do not matter."""
+    if current is None:
+        return incoming
+    cols = ["name", "size_bytes", "url", "fetched_at", "line_no", "first_seen"]
+    both = current.select(*cols).unionByName(incoming.select(*cols))
+    row = F.struct("size_bytes", "url", "fetched_at", "line_no")
+    return (both.groupBy("name")
+            .agg(F.max_by(row, F.struct(*_WINNER_ORDER)).alias("w"),
+                 F.min("first_seen").alias("first_seen"))
+            .select("name", "w.size_bytes", "w.url", "w.fetched_at", "w.line_no", "first_seen"))
+
+
+def listing_times(responses: DataFrame) -> DataFrame:
+    """Per url: the time of its latest status-200 response."""
+    return (responses.where(F.col("status") == 200).groupBy("url")
+            .agg(F.max("fetched_at").alias("latest_ok")))
+
+
+def merge_listing_times(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    if current is None:
+        return incoming
+    return (current.select("url", "latest_ok").unionByName(incoming.select("url", "latest_ok"))
+            .groupBy("url").agg(F.max("latest_ok").alias("latest_ok")))
+
+
+def manifest_view(state: DataFrame, times: DataFrame) -> DataFrame:
+    """The manifest table: still_listed when the name's latest listing is its url's latest
+    status-200 response."""
+    return (state.join(times, "url", "left")
+            .select("name", "size_bytes", "url", "fetched_at", "first_seen",
+                    F.coalesce(F.col("fetched_at") == F.col("latest_ok"), F.lit(False))
+                    .alias("still_listed")))
