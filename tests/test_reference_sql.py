@@ -1,0 +1,54 @@
+"""Each query with reference SQL gives the same rows as that SQL run on DuckDB."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from shardpress.plans import keyed, landed, listings, publish
+from shardpress.plans.sql import reference_sql
+from shardpress.streaming import jobs as streaming
+from tests.helpers import assert_same, normalize, rows_of
+
+TABLES = ["dump_lines", "index_pages", "fetch_log", "run_ledger", "store_files",
+          "shard_requests", "mirrors"]
+
+# Queries whose input is built from the tables first are checked with that builder.
+BUILT_INPUT = {"read_records", "read_dump_lines"}
+
+OVERRIDES = {"ledger_latest": keyed.ledger_latest_table,
+             "latest_revision_per_page": keyed.latest_revision_per_page}
+
+
+def query_function(name):
+    if name in OVERRIDES:
+        return OVERRIDES[name]
+    for module in (landed, listings, publish, keyed, streaming):
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise KeyError(name)
+
+
+def duck_rows(tables_dir, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    from collections import Counter
+    return cols, Counter(tuple(normalize(v) for v in row) for row in cur.fetchall())
+
+
+CASES = sorted(n for n in reference_sql() if n not in BUILT_INPUT)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_reference_sql(spark, tables_dir, name):
+    cols, expected = duck_rows(tables_dir, reference_sql()[name])
+    got_df = query_function(name)(spark, tables_dir)
+    assert cols == got_df.columns
+    assert_same(rows_of(got_df, cols), expected)
