@@ -75,14 +75,53 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
                     ends_with_cr(F.col("line")).alias("had_cr")))
 
 
-def _chunk_carry(local: DataFrame) -> DataFrame:
-    """Per chunk: whether a record is open on entry, whether its first marker opens one, and
-    how many records were opened in earlier chunks of the file."""
-    summary = local.groupBy("file_name", "chunk").agg(
+def _chunk_summary_from_lines(local: DataFrame) -> DataFrame:
+    """Per chunk marker summary from the windowed lines themselves (shares their scan)."""
+    return local.groupBy("file_name", "chunk").agg(
         F.max(F.when(F.col("prev_marker").isNull(), F.col("marker"))).alias("first_marker"),
         F.max_by("marker", F.when(F.col("marker").isNotNull(), F.col("line_no"))).alias("last_marker"),
         F.sum(F.col("local_open").cast("long")).alias("local_opens"),
     )
+
+
+def _chunk_summary_from_markers(lines: DataFrame, markers: Markers,
+                                chunk_lines: int) -> DataFrame:
+    """Per chunk marker summary from marker lines only.
+
+    Only lines equal to a marker (before or after dropping one CR) can change the framing
+    state, so the per-chunk summary needs just those: a small fraction of the lines, filtered
+    at the scan, shuffled and ordered on their own. Chunks without a marker still get a row,
+    from a scan of the two key columns only.
+    """
+    candidates = [markers.start, markers.start + "\r", markers.end, markers.end + "\r"]
+    chunk = F.col("chunk") if "chunk" in lines.columns else F.expr(
+        f"line_no div {int(chunk_lines)}")
+    line = drop_one_cr(F.col("line"))
+    marks = (lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
+                         & F.col("line").isin(*candidates))
+             .select("file_name", "line_no", chunk.alias("chunk"),
+                     F.when(line == markers.start, F.lit(_START)).otherwise(F.lit(_END))
+                     .alias("marker"))
+             .where(F.col("chunk").isNotNull())
+             .dropDuplicates(["file_name", "line_no"]))
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    marks = marks.withColumn("prev", F.lag("marker").over(in_chunk))
+    with_markers = marks.groupBy("file_name", "chunk").agg(
+        F.min_by("marker", "line_no").alias("first_marker"),
+        F.max_by("marker", "line_no").alias("last_marker"),
+        F.count_if((F.col("marker") == _START) & (F.col("prev") == _END)).cast("long")
+        .alias("local_opens"))
+    every_chunk = (lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
+                               & F.col("line").isNotNull())
+                   .select("file_name", chunk.alias("chunk")).where(F.col("chunk").isNotNull())
+                   .distinct())
+    return (every_chunk.join(with_markers, ["file_name", "chunk"], "left")
+            .fillna(0, ["local_opens"]))
+
+
+def _chunk_carry(summary: DataFrame) -> DataFrame:
+    """Per chunk: whether a record is open on entry, whether its first marker opens one, and
+    how many records were opened in earlier chunks of the file."""
     earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     carry_open = F.coalesce(F.last("last_marker", ignorenulls=True).over(earlier) == _START,
@@ -97,12 +136,18 @@ def _chunk_carry(local: DataFrame) -> DataFrame:
 
 
 def tag_lines(lines: DataFrame, markers: Markers = Markers(),
-              chunk_lines: int = DEFAULT_CHUNK_LINES) -> tuple[DataFrame, DataFrame]:
+              chunk_lines: int = DEFAULT_CHUNK_LINES,
+              carry_from: str = "markers") -> tuple[DataFrame, DataFrame]:
     """Every distinct line with its framing state, and the per-chunk carry table.
 
     Line columns: file_name, chunk, line_no, line, had_cr, marker (1 start, 2 end, else null),
     open_before, in_record, is_start (opens a record), is_end (closes one), record_seq (null
     outside records).
+
+    ``carry_from="markers"`` summarises chunks from a second, filtered scan of marker lines;
+    that suits columnar tables, where the filter reaches the scan. ``"lines"`` summarises
+    them from the windowed lines and so shares one scan, which suits compressed files that
+    are costly to read twice.
     """
     clean = clean_lines(lines, chunk_lines)
     marker = (F.when(F.col("line") == markers.start, F.lit(_START))
@@ -115,7 +160,13 @@ def tag_lines(lines: DataFrame, markers: Markers = Markers(),
                  (F.col("marker") == _START) & (F.col("prev_marker") == _END), F.lit(False)))
              .withColumn("local_opens_run", F.sum(F.col("local_open").cast("long")).over(
                  in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
-    carry = _chunk_carry(local)
+    if carry_from == "markers":
+        summary = _chunk_summary_from_markers(lines, markers, chunk_lines)
+    elif carry_from == "lines":
+        summary = _chunk_summary_from_lines(local)
+    else:
+        raise ValueError("carry_from must be 'markers' or 'lines'")
+    carry = _chunk_carry(summary)
     joined = local.join(carry.select("file_name", "chunk", "carry_open", "first_opens",
                                      "opens_before"), ["file_name", "chunk"])
     open_before = F.coalesce(F.col("prev_marker") == _START, F.col("carry_open"))
@@ -156,9 +207,9 @@ def assemble_records(tagged: DataFrame) -> DataFrame:
 
 
 def frame_records(lines: DataFrame, markers: Markers = Markers(),
-                  chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+                  chunk_lines: int = DEFAULT_CHUNK_LINES, carry_from: str = "markers") -> DataFrame:
     """Records of a line table: file_name, shard_key, record_seq, record, complete, n_lines."""
-    tagged, _ = tag_lines(lines, markers, chunk_lines)
+    tagged, _ = tag_lines(lines, markers, chunk_lines, carry_from)
     return assemble_records(tagged)
 
 

@@ -45,4 +45,4 @@ def read_records(spark: SparkSession, path: str, markers: framing.Markers = fram
     record, complete, n_lines). Each file split is one framing chunk, so the scan, the framing
     and the record assembly take two shuffles and no per-file task."""
     raw = scan_lines(spark, path, recursive).withColumnRenamed("seq", "line_no")
-    return framing.frame_records(raw, markers)
+    return framing.frame_records(raw, markers, carry_from="lines")
