@@ -36,7 +36,7 @@ full_match AS (
 ),
 manifest AS (
   SELECT name, left(name, length(name) - 4) AS shard_key,
-         arg_max(size_bytes, (fetched_at, line_no, url)) AS size_bytes,
+         arg_max(struct_pack(v := size_bytes), (fetched_at, line_no, url)).v AS size_bytes,
          arg_max(url, (fetched_at, line_no, url)) AS url,
          arg_max(fetched_at, (fetched_at, line_no, url)) AS fetched_at,
          arg_max(line_no, (fetched_at, line_no, url)) AS line_no
