@@ -142,3 +142,26 @@ def fetch_outcomes(log: DataFrame, max_attempts: int = MAX_ATTEMPTS,
         "accepted", is_accepted(F.col("error"), F.col("content_type"), content_types)
         & F.col("attempt").between(1, max_attempts))
     return a.groupBy("name").agg(F.bool_or("accepted").alias("fetched"))
+
+
+def size_drift(entries: DataFrame, manifest: DataFrame, log: DataFrame,
+               content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES) -> DataFrame:
+    """Per listed shard: how its listed size moved across listings, and whether accepted
+    downloads match the size listed now."""
+    listed = entries.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count_distinct("size_bytes").alias("n_sizes"),
+        F.min("size_bytes").alias("min_size"),
+        F.max("size_bytes").alias("max_size"))
+    ok = distinct_attempts(log).where(is_accepted(F.col("error"), F.col("content_type"),
+                                                  content_types))
+    fetched = ok.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_accepted"),
+        F.max_by("bytes", F.struct("started_at", "attempt_id")).alias("last_accepted_bytes"))
+    current = manifest.select("name", F.col("size_bytes").alias("latest_size"))
+    drift = ((F.col("n_sizes") > 1)
+             | F.coalesce(F.col("last_accepted_bytes") != F.col("latest_size"), F.lit(False)))
+    return (listed.join(current, "name").join(fetched, "name", "left")
+            .select("name", "n_listings", "n_sizes", "min_size", "max_size", "latest_size",
+                    F.coalesce("n_accepted", F.lit(0)).cast("long").alias("n_accepted"),
+                    "last_accepted_bytes", drift.alias("drifted")))

@@ -47,7 +47,7 @@ def page_catalog(records: DataFrame) -> DataFrame:
         _digits(ns, "int").alias("ns"),
         r.rlike(r"<redirect[\s/>]").alias("is_redirect"),
         _digits(rev_id, "bigint").alias("rev_id"),
-        F.try_to_timestamp(rev_ts, F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("rev_ts"),
+        F.try_to_timestamp(rev_ts).alias("rev_ts"),
         _digits(text_bytes, "bigint").alias("text_bytes")))
 
 

@@ -81,14 +81,19 @@ def _sha256_per_shard(batches):
                             "sha256": [digest.hexdigest()]})
 
 
-def shard_checksums(records: DataFrame) -> DataFrame:
-    """SHA-256 of each shard's published bytes: complete records in order, each plus LF.
+def line_digests(lines: DataFrame, order_cols: list[str]) -> DataFrame:
+    """SHA-256 per shard_key of its ``record`` lines, each plus LF, in ``order_cols`` order.
 
-    A digest of one ordered byte stream cannot be split, so each shard's records are shuffled
-    to one task, sorted there (spilling as needed) and streamed through the hash batch by batch.
+    A digest of one ordered byte stream cannot be split, so each shard's lines are shuffled to
+    one task, sorted there (spilling as needed) and streamed through the hash batch by batch.
     """
-    ship_package(records.sparkSession)
-    ordered = (complete_records(records).select("shard_key", "record_seq", "record")
-               .repartition("shard_key").sortWithinPartitions("shard_key", "record_seq"))
+    ship_package(lines.sparkSession)
+    ordered = (lines.select("shard_key", *order_cols, "record")
+               .repartition("shard_key").sortWithinPartitions("shard_key", *order_cols))
     return ordered.mapInPandas(_sha256_per_shard,
                                "shard_key string, n_records long, sha256 string")
+
+
+def shard_checksums(records: DataFrame) -> DataFrame:
+    """SHA-256 of each shard's published bytes: complete records in order, each plus LF."""
+    return line_digests(complete_records(records), ["record_seq"])

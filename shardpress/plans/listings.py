@@ -262,3 +262,11 @@ def request_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manifest_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard keys of the manifest."""
     return _manifest(spark, tables_dir).select(shard_key(F.col("name")).alias("shard_key"))
+
+
+def shard_size_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shards whose listed size changed between listings or differs from what was fetched."""
+    responses = tables.index_pages(spark, tables_dir)
+    entries = listing.extract_manifest(listing.listing_lines(responses))
+    return attempts.size_drift(entries, listing.discover_manifest(responses),
+                               tables.fetch_log(spark, tables_dir))

@@ -7,9 +7,10 @@ store read back, so the answer describes the files actually written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shardpress.operators import framing
-from shardpress.operators.records import DEFAULT_MAX_RECORDS
+from shardpress.operators.records import DEFAULT_MAX_RECORDS, line_digests, shard_checksums
 from shardpress.session import scratch_path
 from shardpress.sources import store, tables
 
@@ -41,3 +42,21 @@ def records_to_table(spark: SparkSession, tables_dir: str, root: str | None = No
     root = root or scratch_path(spark, "records")
     store.write_record_table(framing.frame_records(tables.dump_lines(spark, tables_dir)), root)
     return store.read_record_table(spark, root)
+
+
+def part_file_audit(spark: SparkSession, tables_dir: str, max_records: int = DEFAULT_MAX_RECORDS,
+                    root: str | None = None) -> DataFrame:
+    """Publish records, read the store back, and check per shard that the published lines are
+    exactly the complete records in order: counts and SHA-256 of both sides."""
+    root = root or scratch_path(spark, "store")
+    records = framing.frame_records(tables.dump_lines(spark, tables_dir))
+    store.publish_records(records, root, max_records)
+    published = line_digests(store.read_store(spark, root), ["part_no", "line_in_part"])
+    expected = shard_checksums(records)
+    both = published.alias("p").join(expected.alias("e"), "shard_key", "full_outer")
+    return both.select(
+        "shard_key",
+        F.coalesce(F.col("p.n_records"), F.lit(0)).cast("long").alias("n_published"),
+        F.coalesce(F.col("e.n_records"), F.lit(0)).cast("long").alias("n_expected"),
+        F.col("p.sha256").alias("published_sha256"), F.col("e.sha256").alias("expected_sha256"),
+        F.coalesce(F.col("p.sha256") == F.col("e.sha256"), F.lit(False)).alias("ok"))

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose answer plain SQL can state, one ``.sql`` file each.
+"""Answer SQL for the queries whose answer plain SQL can state, one ``.sql`` file each.
 
 The files run on DuckDB over the loader's tables, registered as views under their table
 names; the tests compare each Spark query with its SQL. A line ``-- include: NAME`` is
@@ -19,7 +19,7 @@ def _read(name: str) -> str:
         return fh.read()
 
 
-def reference_sql() -> dict[str, str]:
+def answer_sql() -> dict[str, str]:
     """Query name to SQL text."""
     out = {}
     for name in sorted(os.listdir(_HERE)):

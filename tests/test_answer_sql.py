@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows as that SQL run on DuckDB."""
+"""Each query with answer SQL gives the same rows as that SQL run on DuckDB."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from shardpress.plans import keyed, landed, listings, publish
-from shardpress.plans.sql import reference_sql
+from shardpress.plans.sql import answer_sql
 from shardpress.streaming import jobs as streaming
 from tests.helpers import assert_same, normalize, rows_of
 
@@ -43,12 +43,12 @@ def duck_rows(tables_dir, sql):
     return cols, Counter(tuple(normalize(v) for v in row) for row in cur.fetchall())
 
 
-CASES = sorted(n for n in reference_sql() if n not in BUILT_INPUT)
+CASES = sorted(n for n in answer_sql() if n not in BUILT_INPUT)
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_query_matches_reference_sql(spark, tables_dir, name):
-    cols, expected = duck_rows(tables_dir, reference_sql()[name])
+def test_query_matches_answer_sql(spark, tables_dir, name):
+    cols, expected = duck_rows(tables_dir, answer_sql()[name])
     got_df = query_function(name)(spark, tables_dir)
     assert cols == got_df.columns
     assert_same(rows_of(got_df, cols), expected)

@@ -60,10 +60,10 @@ def test_fetch_outcomes_stream_counts_once(spark, odd):
     root, checkpoint = scratch_path(spark, "out"), scratch_path(spark, "cp")
     jobs.stream_fetch_outcomes(spark, work, root=root, checkpoint=checkpoint)
     got = jobs.stream_fetch_outcomes(spark, work, root=root, checkpoint=checkpoint)
-    from shardpress.plans.sql import reference_sql
+    from shardpress.plans.sql import answer_sql
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW fetch_log AS SELECT * FROM read_parquet('{odd}/fetch_log.parquet')")
-    expected = {r[0]: (r[1], r[2]) for r in con.execute(reference_sql()["stream_fetch_outcomes"]).fetchall()}
+    expected = {r[0]: (r[1], r[2]) for r in con.execute(answer_sql()["stream_fetch_outcomes"]).fetchall()}
     assert {r.name: (r.n_attempts, r.accepted) for r in got.collect()} == expected
