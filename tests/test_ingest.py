@@ -65,3 +65,30 @@ def test_error_page_fails(spark):
         spark, manifest, scratch_path(spark, "l"), scratch_path(spark, "s"),
         ingest.replay_fetch(log), ingest.landed_from_table(lines), on_error="record").collect()}
     assert got == {"x.bz2": "failed", "y.bz2": "ok", "../z.bz2": "failed"}
+
+
+def test_ingest_dumps_matches_sql(spark, tables_dir):
+    import duckdb
+
+    from shardpress.plans.sql import answer_sql
+
+    sql = answer_sql()
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("dump_lines", "index_pages", "fetch_log", "run_ledger"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    con.execute(f"CREATE VIEW pending AS {sql['pending_by_ledger']}")
+    con.execute(f"CREATE VIEW counts AS {sql['shard_page_counts']}")
+    rows = con.execute("""
+        WITH fetched AS (
+          SELECT DISTINCT name FROM fetch_log
+          WHERE error IS NULL AND content_type = 'application/octet-stream' AND attempt BETWEEN 1 AND 3),
+        dumps AS (SELECT DISTINCT file_name AS name FROM dump_lines WHERE starts_with(line, '<mediawiki'))
+        SELECT p.name, p.shard_key,
+               CASE WHEN f.name IS NOT NULL AND d.name IS NOT NULL THEN 'ok' ELSE 'failed' END,
+               CASE WHEN f.name IS NOT NULL AND d.name IS NOT NULL THEN coalesce(c.n_complete, 0) END,
+               CASE WHEN f.name IS NOT NULL AND d.name IS NOT NULL THEN coalesce(c.n_parts, 0) END
+        FROM pending p LEFT JOIN fetched f USING (name) LEFT JOIN dumps d USING (name)
+        LEFT JOIN counts c ON c.file_name = p.name""").fetchall()
+    got = ingest.ingest_dumps(spark, tables_dir).drop("elapsed_ms")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
