@@ -248,3 +248,9 @@ def framing_anomalies(lines: DataFrame, markers: Markers = Markers(),
     return (counts.join(final_marker, "file_name")
             .select("file_name", "nested_starts", "stray_ends", "near_markers",
                     unclosed.alias("unclosed"), "crlf_lines"))
+
+
+def flatten_lines(lines):
+    """One record's text from an array of its lines: each trimmed of U+0000..U+0020, joined
+    by single spaces. Inner spaces and blank lines survive; entities stay escaped."""
+    return F.array_join(F.transform(lines, trim_controls), " ")

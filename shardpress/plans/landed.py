@@ -7,7 +7,6 @@ DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shardpress.operators import framing, landed, pages, records
 from shardpress.sources import tables
@@ -124,8 +123,3 @@ def file_site_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-delivered line rows per file, and whether repeats are exact copies."""
     return landed.line_repeats(_lines(spark, tables_dir))
-
-
-def complete_record_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete records only, as published."""
-    return _records(spark, tables_dir).where(F.col("complete"))

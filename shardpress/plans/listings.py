@@ -7,9 +7,7 @@ DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shardpress.functions.names import shard_key
 from shardpress.operators import attempts, buckets, ledger, listing, requests, store
 from shardpress.sources import tables
 
@@ -259,11 +257,6 @@ def request_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.request_queue(resolved, tables.run_ledger(spark, tables_dir))
 
 
-def manifest_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard keys of the manifest."""
-    return _manifest(spark, tables_dir).select(shard_key(F.col("name")).alias("shard_key"))
-
-
 def shard_size_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shards whose listed size changed between listings or differs from what was fetched."""
     responses = tables.index_pages(spark, tables_dir)

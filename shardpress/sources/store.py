@@ -94,3 +94,30 @@ def write_record_table(records: DataFrame, root: str, rows_per_file: int = 1_000
 
 def read_record_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).select("shard_key", "record_seq", "record")
+
+
+def list_store(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
+    """Files of a store folder as (path, file_name, length, modified), without reading them.
+
+    Uses the binaryFile source with its content column pruned, so only file metadata is read.
+    Like every Spark file source it skips names starting with ``_`` or ``.``, and it lists
+    files inside ``key=value`` folders, so non-recursive listings keep only files whose parent
+    is ``root`` itself. A missing folder lists as empty.
+    """
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    try:
+        files = reader.load(root).select("path", "length", F.col("modificationTime").alias("modified"))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], "path string, file_name string, length bigint, "
+                                             "modified timestamp")
+        raise
+    name = F.substring_index("path", "/", -1)
+    out = files.select("path", name.alias("file_name"), "length", "modified")
+    if not recursive:
+        parent = F.expr("substring(path, 1, length(path) - length(file_name) - 1)")
+        out = out.where(F.regexp_replace(parent, r"^file:", "").endswith(root.rstrip("/")
+                                                                            .split(":", 1)[-1]))
+    return out

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from shardpress import schemas
 from shardpress.operators import framing, store as store_ops
-from shardpress.session import scratch_path
+from shardpress.session import local_path, scratch_path
 from shardpress.sources import store
 from tests.helpers import lines_df
 
@@ -88,3 +90,25 @@ def test_record_table_overwrites_only_written_shards(spark):
     store.write_record_table(framing.frame_records(_records(spark, "a", 1)), root)
     got = sorted((r.shard_key, r.record_seq) for r in store.read_record_table(spark, root).collect())
     assert got == [("a", 0), ("b", 0), ("b", 1)]
+
+
+def test_list_store_reads_metadata_only(spark):
+    root = local_path(scratch_path(spark, "listing"))
+    os.makedirs(os.path.join(root, "sub"))
+    for name, body in (("k", b"hellohello"), ("k-part-00001", b"hellohello"), ("_tmp", b"x"),
+                       (".k.crc", b"x")):
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(body)
+    with open(os.path.join(root, "sub", "k"), "wb") as fh:
+        fh.write(b"hellohello")
+    got = sorted((r.file_name, r.length) for r in store.list_store(spark, root).collect())
+    assert got == [("k", 10), ("k-part-00001", 10)]
+    deep = sorted(r.file_name for r in store.list_store(spark, root, recursive=True).collect())
+    assert deep == ["k", "k", "k-part-00001"]
+    assert store.list_store(spark, root + "-missing").count() == 0
+
+
+def test_flatten_lines(spark):
+    df = spark.createDataFrame([(["  <page>", "\ta  b ", "", "c", "  </page>"],)],
+                               "lines array<string>")
+    assert df.select(framing.flatten_lines(F.col("lines"))).first()[0] == "<page> a  b  c </page>"
