@@ -40,6 +40,7 @@ START_MARKER = "  <page>"
 END_MARKER = "  </page>"
 
 DEFAULT_CHUNK_LINES = 1 << 16
+DEFAULT_CARRY_GROUP = 1 << 12
 
 _START, _END = 1, 2
 
@@ -119,25 +120,58 @@ def _chunk_summary_from_markers(lines: DataFrame, markers: Markers,
             .fillna(0, ["local_opens"]))
 
 
-def _chunk_carry(summary: DataFrame) -> DataFrame:
+def _chunk_carry(summary: DataFrame, group: int = DEFAULT_CARRY_GROUP) -> DataFrame:
     """Per chunk: whether a record is open on entry, whether its first marker opens one, and
-    how many records were opened in earlier chunks of the file."""
-    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(
+    how many records were opened in earlier chunks of the file.
+
+    The carry is a prefix scan over a file's chunks, done in two levels so that no window
+    holds all chunks of a file: chunks are grouped ``group`` at a time, each group is scanned
+    for both possible entry states (a record open or not), and a scan over the groups, with one
+    row per group, picks the real entry state and the opening count before each group.
+    """
+    grouped = summary.withColumn("grp", F.expr(f"chunk div {int(group)}"))
+    in_group = Window.partitionBy("file_name", "grp").orderBy("chunk")
+    before_in_group = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.last("last_marker", ignorenulls=True).over(before_in_group)
+    level1 = grouped.withColumn("seen", seen)
+    starts = F.coalesce(F.col("first_marker") == _START, F.lit(False))
+    for state, entry in (("o", True), ("c", False)):
+        carry_open = F.coalesce(F.col("seen") == _START, F.lit(entry))
+        level1 = (level1.withColumn(f"carry_{state}", carry_open)
+                  .withColumn(f"opens_{state}", F.col("local_opens")
+                              + (starts & ~F.col(f"carry_{state}")).cast("long")))
+        level1 = level1.withColumn(f"before_{state}", F.coalesce(
+            F.sum(f"opens_{state}").over(before_in_group), F.lit(0)))
+    groups = level1.groupBy("file_name", "grp").agg(
+        F.max_by("last_marker", F.when(F.col("last_marker").isNotNull(), F.col("chunk")))
+        .alias("grp_last"),
+        F.sum("opens_o").alias("grp_opens_o"),
+        F.sum("opens_c").alias("grp_opens_c"))
+    earlier = Window.partitionBy("file_name").orderBy("grp").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry_open = F.coalesce(F.last("last_marker", ignorenulls=True).over(earlier) == _START,
-                            F.lit(False))
-    summary = summary.withColumn("carry_open", carry_open)
-    first_opens = F.coalesce((F.col("first_marker") == _START) & ~F.col("carry_open"), F.lit(False))
-    summary = (summary.withColumn("first_opens", first_opens)
-               .withColumn("chunk_opens", F.col("local_opens") + F.col("first_opens").cast("long")))
-    base = F.coalesce(F.sum("chunk_opens").over(earlier), F.lit(0)).cast("long")
-    return summary.select("file_name", "chunk", "carry_open", "first_opens",
-                          "last_marker", "chunk_opens", base.alias("opens_before"))
+    groups = groups.withColumn("grp_open", F.coalesce(
+        F.last("grp_last", ignorenulls=True).over(earlier) == _START, F.lit(False)))
+    groups = groups.withColumn("grp_opens", F.when(F.col("grp_open"), F.col("grp_opens_o"))
+                               .otherwise(F.col("grp_opens_c")))
+    groups = groups.withColumn("grp_base", F.coalesce(F.sum("grp_opens").over(earlier),
+                                                      F.lit(0)))
+    joined = level1.join(groups.select("file_name", "grp", "grp_open", "grp_base"),
+                         ["file_name", "grp"])
+    def pick(name: str):
+        return F.when(F.col("grp_open"), F.col(f"{name}_o")).otherwise(F.col(f"{name}_c"))
+
+    carry_open = pick("carry")
+    return joined.select(
+        "file_name", "chunk", carry_open.alias("carry_open"),
+        (starts & ~carry_open).alias("first_opens"),
+        "last_marker", pick("opens").alias("chunk_opens"),
+        (F.col("grp_base") + pick("before")).cast("long").alias("opens_before"))
 
 
 def tag_lines(lines: DataFrame, markers: Markers = Markers(),
               chunk_lines: int = DEFAULT_CHUNK_LINES,
-              carry_from: str = "markers") -> tuple[DataFrame, DataFrame]:
+              carry_from: str = "markers",
+              carry_group: int = DEFAULT_CARRY_GROUP) -> tuple[DataFrame, DataFrame]:
     """Every distinct line with its framing state, and the per-chunk carry table.
 
     Line columns: file_name, chunk, line_no, line, had_cr, marker (1 start, 2 end, else null),
@@ -166,7 +200,7 @@ def tag_lines(lines: DataFrame, markers: Markers = Markers(),
         summary = _chunk_summary_from_lines(local)
     else:
         raise ValueError("carry_from must be 'markers' or 'lines'")
-    carry = _chunk_carry(summary)
+    carry = _chunk_carry(summary, carry_group)
     joined = local.join(carry.select("file_name", "chunk", "carry_open", "first_opens",
                                      "opens_before"), ["file_name", "chunk"])
     open_before = F.coalesce(F.col("prev_marker") == _START, F.col("carry_open"))
@@ -207,9 +241,10 @@ def assemble_records(tagged: DataFrame) -> DataFrame:
 
 
 def frame_records(lines: DataFrame, markers: Markers = Markers(),
-                  chunk_lines: int = DEFAULT_CHUNK_LINES, carry_from: str = "markers") -> DataFrame:
+                  chunk_lines: int = DEFAULT_CHUNK_LINES, carry_from: str = "markers",
+                  carry_group: int = DEFAULT_CARRY_GROUP) -> DataFrame:
     """Records of a line table: file_name, shard_key, record_seq, record, complete, n_lines."""
-    tagged, _ = tag_lines(lines, markers, chunk_lines, carry_from)
+    tagged, _ = tag_lines(lines, markers, chunk_lines, carry_from, carry_group)
     return assemble_records(tagged)
 
 

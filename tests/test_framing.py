@@ -32,7 +32,8 @@ LITERAL_CASES = [
 @pytest.mark.parametrize("chunk_lines", [1, 2, 1 << 16])
 def test_literal_cases(spark, label, lines, expected, chunk_lines):
     df = lines_df(spark, [("k.bz2", i, line) for i, line in enumerate(lines)])
-    got = framing.frame_records(df, chunk_lines=chunk_lines).orderBy("record_seq").collect()
+    got = framing.frame_records(df, chunk_lines=chunk_lines, carry_group=2).orderBy(
+        "record_seq").collect()
     assert [(r.record, r.complete) for r in got] == expected
     assert [r.record_seq for r in got] == list(range(len(expected)))
     assert all(r.shard_key == "k" for r in got)
@@ -50,12 +51,14 @@ def test_gaps_in_line_numbers(spark):
     assert [(r.record, r.complete) for r in got] == [("<page> a </page>", True)]
 
 
-@pytest.mark.parametrize("chunk_lines", [7, 100, 1 << 16])
-def test_matches_sequential_framer(spark, tables_dir, chunk_lines):
+@pytest.mark.parametrize("chunk_lines,carry_group", [(7, 3), (100, 1 << 12), (1 << 16, 2)])
+@pytest.mark.parametrize("carry_from", ["markers", "lines"])
+def test_matches_sequential_framer(spark, tables_dir, chunk_lines, carry_group, carry_from):
     lines = tables.dump_lines(spark, tables_dir)
     expected = seq.frame([tuple(r) for r in lines.collect()])
     got = {(r.file_name, r.record_seq): (r.record, r.complete, r.n_lines)
-           for r in framing.frame_records(lines, chunk_lines=chunk_lines).collect()}
+           for r in framing.frame_records(lines, chunk_lines=chunk_lines, carry_from=carry_from,
+                                          carry_group=carry_group).collect()}
     assert got == expected
 
 
@@ -72,13 +75,14 @@ line_choice = st.sampled_from([S, E, "a", " b ", "", S + " ", "<page>", "\t" + E
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(files=st.lists(st.lists(line_choice, max_size=12), min_size=1, max_size=3),
-       chunk=st.integers(min_value=1, max_value=5))
-def test_random_files(spark, files, chunk):
+       chunk=st.integers(min_value=1, max_value=5), group=st.integers(min_value=1, max_value=3))
+def test_random_files(spark, files, chunk, group):
     rows = [(f"f{i}.bz2", n * 3, line) for i, lines in enumerate(files)
             for n, line in enumerate(lines)]
     expected = seq.frame(rows)
     got = {(r.file_name, r.record_seq): (r.record, r.complete, r.n_lines)
-           for r in framing.frame_records(lines_df(spark, rows), chunk_lines=chunk).collect()}
+           for r in framing.frame_records(lines_df(spark, rows), chunk_lines=chunk,
+                                          carry_group=group).collect()}
     assert got == expected
 
 
