@@ -80,7 +80,9 @@ def mirror_health(log: DataFrame, mirrors: DataFrame,
     Mirrors without attempts give one row with a null day."""
     a = distinct_attempts(log).withColumn(
         "accepted", is_accepted(F.col("error"), F.col("content_type"), content_types))
-    daily = a.groupBy("mirror_id", F.to_date("started_at").alias("day")).agg(
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("started_at") / F.lit(86_400_000_000))
+                                    .cast("int"))
+    daily = a.groupBy("mirror_id", utc_day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.count_if("accepted").cast("long").alias("n_accepted"),
         F.count_if(F.col("error").isNotNull()).cast("long").alias("n_errors"),

@@ -123,7 +123,7 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
         store.write_parts(parted, store_root, max_records)
         counts = parted.groupBy(F.col("file_name").alias("name")).agg(
             F.count(F.lit(1)).alias("n_records"))
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        finished = dt.datetime.now(dt.timezone.utc)
         elapsed = int((time.monotonic() - t0) * 1000)
         ok = good.select("name").withColumn("is_ok", F.lit(True))
         n_records = F.coalesce(F.col("n_records"), F.lit(0)).cast("long")
