@@ -36,7 +36,7 @@ from shardpress.operators import framing, landed, ledger, listing
 from shardpress.operators.landed import parts_needed
 from shardpress.operators.records import DEFAULT_MAX_RECORDS, assign_parts
 from shardpress.session import scratch_path
-from shardpress.sources import store, tables
+from shardpress.sources import dumpfiles, store, tables, transport
 
 Fetch = Callable[[DataFrame], DataFrame]
 Landed = Callable[[DataFrame], DataFrame]
@@ -85,6 +85,32 @@ def landed_from_table(lines: DataFrame) -> Landed:
     return landed_lines
 
 
+def mirror_fetch(manifest: DataFrame, mirrors: DataFrame, landing: str, max_attempts: int = 3,
+                 wait_s: tuple[float, float] = (300.0, 300.0), timeout_s: float = 60.0,
+                 content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES,
+                 slots: int | None = None) -> Fetch:
+    """A fetch step that downloads pending shards from the mirror that listed them."""
+    def fetch(pending: DataFrame) -> DataFrame:
+        rows = manifest.join(pending.select("name"), "name", "left_semi")
+        return transport.fetch_shards(transport.shard_targets(rows, mirrors), landing,
+                                      max_attempts=max_attempts, wait_s=wait_s,
+                                      timeout_s=timeout_s, content_types=content_types,
+                                      slots=slots)
+    return fetch
+
+
+def landed_from_files(spark: SparkSession, landing: str) -> Landed:
+    """Landed files read from the landing folder: only the given shards' files are scanned.
+    Their paths are built on the driver from the names, one short string per shard."""
+    def landed_lines(names: DataFrame) -> DataFrame:
+        wanted = sorted(r.name for r in names.select("name").distinct().collect())
+        if not wanted:
+            return spark.createDataFrame([], schemas.DUMP_LINES)
+        paths = [f"{landing.rstrip('/')}/{name}" for name in wanted]
+        return dumpfiles.read_dump_lines_from(spark, paths)
+    return landed_lines
+
+
 def _next_run_id(current: DataFrame) -> int:
     top = current.agg(F.max("run_id")).first()[0]
     return 1 if top is None else int(top) + 1

@@ -15,14 +15,14 @@ from shardpress.operators import framing
 from shardpress.operators.ordinals import rank_in_blocks
 
 
-def scan_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def scan_lines(spark: SparkSession, path, recursive: bool = False) -> DataFrame:
     """Raw lines of every file under ``path``: file_name, chunk (start byte of the split the
     line was read from) and seq (increasing with file order within the split). Only LF ends a
     line; a CR before it stays on the line."""
     reader = spark.read.option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.text(path)
+    raw = reader.text(path if isinstance(path, str) else list(path))
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("chunk"),
@@ -46,3 +46,10 @@ def read_records(spark: SparkSession, path: str, markers: framing.Markers = fram
     and the record assembly take two shuffles and no per-file task."""
     raw = scan_lines(spark, path, recursive).withColumnRenamed("seq", "line_no")
     return framing.frame_records(raw, markers, carry_from="lines")
+
+
+def read_dump_lines_from(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``read_dump_lines`` over an explicit list of shard files."""
+    raw = scan_lines(spark, paths)
+    ranked = rank_in_blocks(raw, ["file_name"], "chunk", "seq", "line_no")
+    return ranked.select("file_name", "line_no", drop_one_cr(F.col("line")).alias("line"))

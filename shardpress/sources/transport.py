@@ -6,8 +6,10 @@ task never leaves a half-written shard under the final name. Attempts repeat unt
 response is accepted (nothing thrown, exact Content-Type) or ``max_attempts`` is reached, with
 a wait between attempts. Each attempt yields one row of ``schemas.ATTEMPTS``.
 
-Names come from remote listings, so a name holding ``/`` or ``..`` is refused. Landing paths
-are plain or ``file:`` paths here; other filesystems are reached through ``pyarrow.fs``.
+Names come from remote listings, so a name holding ``/`` or ``..`` is refused, and a ``.bz2``
+body that does not start with the bzip2 signature is not kept (it is recorded as an error).
+Landing paths are plain or ``file:`` paths here; other filesystems are reached through
+``pyarrow.fs``.
 """
 
 from __future__ import annotations
@@ -54,6 +56,11 @@ def _open_output(landing: str, name: str):
     return stream, commit, abort
 
 
+def has_bzip2_signature(first: bytes) -> bool:
+    """A bzip2 file starts with ``BZh``; an error page saved under a shard name does not."""
+    return first[:3] == b"BZh"
+
+
 def download_once(url: str, landing: str, name: str, timeout_s: float,
                   content_types: tuple[str, ...]) -> dict:
     """One attempt: stream ``url`` to the landing area; the file is kept only if accepted."""
@@ -70,15 +77,21 @@ def download_once(url: str, landing: str, name: str, timeout_s: float,
             row["content_type"] = resp.headers.get("Content-Type")
             stream, commit, abort = _open_output(landing, name)
             total = 0
+            first_bytes = b""
             while True:
                 block = resp.read(CHUNK_BYTES)
                 if not block:
                     break
+                if len(first_bytes) < 3:
+                    first_bytes += block[:3 - len(first_bytes)]
                 stream.write(block)
                 total += len(block)
             stream.close()
             row["bytes"] = total
         if row["content_type"] in content_types:
+            if name.endswith(".bz2") and not has_bzip2_signature(first_bytes):
+                abort()
+                raise ValueError("not a bzip2 file: signature BZh missing")
             row["path"] = commit()
         else:
             abort()

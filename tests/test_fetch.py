@@ -39,3 +39,43 @@ def test_fetch_lands_accepted_files_and_records_attempts(spark):
     assert all(r.error for r in by_name["qawiki-latest-pages-articles2.xml-p3p4.bz2"])
     assert "refused" in by_name["../escape.bz2"][0].error
     assert not any(name.endswith(".tmp") for name in os.listdir(landing))
+
+
+def test_ingest_from_mirrors_end_to_end(spark):
+    from pyspark.sql import functions as F
+
+    from shardpress.plans import ingest
+    from shardpress.sources import store
+
+    mirror = local_path(scratch_path(spark, "mirror"))
+    folder = os.path.join(mirror, "qawiki", "latest")
+    os.makedirs(folder)
+    pages = "".join(f"  <page>\n    <id>{i}</id>\n  </page>\n" for i in range(5))
+    good = "qawiki-latest-pages-articles1.xml-p1p5.bz2"
+    with open(os.path.join(folder, good), "wb") as fh:
+        fh.write(bz2.compress(f"<mediawiki>\n{pages}</mediawiki>\n".encode()))
+    # made up for the test: an HTML error page saved under a shard name
+    fake = "qawiki-latest-pages-articles2.xml-p6p9.bz2"
+    with open(os.path.join(folder, fake), "wb") as fh:
+        fh.write(b"<html><body>502 Bad Gateway</body></html>\n")
+    base = f"file://{mirror}/"
+    manifest = spark.createDataFrame([(good, f"{base}qawiki/latest/"), (fake, f"{base}qawiki/latest/")],
+                                     "name string, url string")
+    mirrors = spark.createDataFrame([(1, base, "local", None, 2, True)],
+                                    "mirror_id long, base_url string, label string, region string, "
+                                    "max_parallel int, enabled boolean")
+    landing = local_path(scratch_path(spark, "landing"))
+    ledger_root, store_root = scratch_path(spark, "ledger"), scratch_path(spark, "store")
+    fetch = ingest.mirror_fetch(manifest, mirrors, landing, max_attempts=2, wait_s=(0.0, 0.0),
+                                timeout_s=5, content_types=("text/plain",))
+    result = ingest.ingest(spark, manifest, ledger_root, store_root, fetch,
+                           ingest.landed_from_files(spark, landing), max_records=2,
+                           content_types=("text/plain",), on_error="record")
+    got = {r.name: (r.status, r.n_records, r.n_parts) for r in result.collect()}
+    assert got == {good: ("ok", 5, 3), fake: ("failed", None, None)}
+    parts = store.written_parts(spark, store_root).where(F.col("shard_key") == good[:-4])
+    assert sorted(r.n_records for r in parts.collect()) == [1, 2, 2]
+    again = ingest.ingest(spark, manifest, ledger_root, store_root, fetch,
+                          ingest.landed_from_files(spark, landing), max_records=2,
+                          content_types=("text/plain",), on_error="record")
+    assert {r.name for r in again.collect()} == {fake}
