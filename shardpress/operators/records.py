@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shardpress.functions.names import part_name
 from shardpress.functions.text import code_points, utf8_bytes
-from shardpress.operators.ordinals import rank_within
 from shardpress.session import ship_package
 
 DEFAULT_MAX_RECORDS = 1_000_000
@@ -26,9 +25,15 @@ def complete_records(records: DataFrame) -> DataFrame:
 
 def assign_parts(records: DataFrame, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
     """Complete records with ``complete_seq`` (rank among the file's complete records) and
-    ``part_no`` = complete_seq div max_records."""
-    ranked = rank_within(complete_records(records), ["file_name"], "record_seq", "complete_seq")
-    return ranked.withColumn("part_no", F.expr(f"complete_seq div {int(max_records)}"))
+    ``part_no`` = complete_seq div max_records.
+
+    A record stays open only when its file ends, so the one incomplete record a file can have
+    is its last: the complete records are exactly record_seq 0, 1, 2, ... and their rank is
+    their record_seq. No shuffle is needed to number them.
+    """
+    return (complete_records(records)
+            .withColumn("complete_seq", F.col("record_seq"))
+            .withColumn("part_no", F.expr(f"record_seq div {int(max_records)}")))
 
 
 def part_summary(parted: DataFrame) -> DataFrame:

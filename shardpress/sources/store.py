@@ -13,6 +13,7 @@ published name of a part is the bare key for a one-part shard, else ``<key>-part
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,17 +24,28 @@ _FILE_ORDER = r"part-([0-9]+)-.*\.c([0-9]+)"
 
 
 def write_parts(parted: DataFrame, root: str, max_records: int = DEFAULT_MAX_RECORDS) -> None:
-    """Write (shard_key, part_no, complete_seq, record) rows as text parts under ``root``."""
-    (parted.select("shard_key", "part_no", "complete_seq", "record")
-     .repartitionByRange("shard_key", "part_no")
-     .sortWithinPartitions("shard_key", "part_no", "complete_seq")
-     .select("shard_key", "record")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", int(max_records))
-     .option("lineSep", "\n")
-     .partitionBy("shard_key")
-     .text(root))
+    """Write (shard_key, part_no, complete_seq, record) rows as text parts under ``root``.
+
+    The range partitioning samples its input before the shuffle, so the input is persisted
+    for the write (unless the caller already did) and the framing upstream runs once.
+    """
+    rows = parted.select("shard_key", "part_no", "complete_seq", "record")
+    cached_here = not parted.is_cached
+    if cached_here:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (rows.repartitionByRange("shard_key", "part_no")
+         .sortWithinPartitions("shard_key", "part_no", "complete_seq")
+         .select("shard_key", "record")
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", int(max_records))
+         .option("lineSep", "\n")
+         .partitionBy("shard_key")
+         .text(root))
+    finally:
+        if cached_here:
+            rows.unpersist()
 
 
 def publish_records(records: DataFrame, root: str,
