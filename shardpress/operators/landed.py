@@ -59,14 +59,15 @@ def file_site_check(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
 
 def line_repeats(lines: DataFrame) -> DataFrame:
     """Per file: rows, distinct positions, repeats, positions holding different lines, and
-    the highest line number."""
+    the highest line number. A position holds different lines exactly when its smallest and
+    largest line differ, which aggregates partially before the shuffle."""
     per_position = lines.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("line").alias("n_distinct"))
+        F.count(F.lit(1)).alias("n"), F.min("line").alias("lo"), F.max("line").alias("hi"))
     return per_position.groupBy("file_name").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_positions"),
         (F.sum("n") - F.count(F.lit(1))).alias("n_repeats"),
-        F.count_if(F.col("n_distinct") > 1).cast("long").alias("n_conflicts"),
+        F.count_if(F.col("lo") != F.col("hi")).cast("long").alias("n_conflicts"),
         F.max("line_no").alias("max_line_no"))
 
 
