@@ -51,3 +51,32 @@ def test_query_matches_answer_sql(spark, tables_dir, name):
     got_df = query_function(name)(spark, tables_dir)
     assert cols == got_df.columns
     assert_same(rows_of(got_df, cols), expected)
+
+
+def test_approximate_answers_within_tolerance(spark, tables_dir):
+    from shardpress.plans import landed as landed_jobs
+
+    _, exact_pages = duck_rows(tables_dir, """
+        WITH
+        """ + answer_sql()["page_catalog"].split("WITH", 1)[1].rsplit("SELECT", 1)[0] + """
+        SELECT wiki, count(DISTINCT page_id), count(*) FROM catalog WHERE page_id IS NOT NULL GROUP BY wiki""")
+    approx = {r.wiki: (r.approx_pages, r.n_records)
+              for r in landed_jobs.approx_distinct_pages(spark, tables_dir).collect()}
+    for (wiki, distinct, n), _count in exact_pages.items():
+        assert approx[wiki][1] == n
+        assert abs(approx[wiki][0] - distinct) <= 0.05 * distinct
+    _, lengths = duck_rows(tables_dir, """
+        WITH
+        """ + answer_sql()["record_length_stats"].split("WITH", 1)[1].rsplit("SELECT", 1)[0] + """
+        SELECT shard_key, length(record) FROM complete_records""")
+    by_shard = {}
+    for (key, length), times in lengths.items():
+        by_shard.setdefault(key, []).extend([length] * times)
+    for r in landed_jobs.approx_record_length_quantiles(spark, tables_dir).collect():
+        values = sorted(by_shard[r.shard_key])
+        n = len(values)
+        assert r.n_records == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            below = sum(v < got for v in values)
+            at_most = sum(v <= got for v in values)
+            assert below - 0.01 * n <= q * n <= at_most + 0.01 * n, (r.shard_key, q, got)

@@ -92,3 +92,23 @@ def test_ingest_dumps_matches_sql(spark, tables_dir):
         LEFT JOIN counts c ON c.file_name = p.name""").fetchall()
     got = ingest.ingest_dumps(spark, tables_dir).drop("elapsed_ms")
     assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+
+
+def test_ingest_until_complete_matches_first_good_try(spark, small):
+    from shardpress.operators import attempts, landed, ledger
+
+    manifest = listing.discover_manifest(tables.index_pages(spark, small))
+    start = {r.name for r in ledger.pending_by_ledger(manifest, tables.run_ledger(spark, small))
+             .select("name").collect()}
+    dumps = {r.file_name for r in landed.dump_files(tables.dump_lines(spark, small)).collect()}
+    outcomes = {}
+    for r in attempts.try_outcomes(tables.fetch_log(spark, small)).collect():
+        outcomes.setdefault(r.name, {})[r.try_no] = r.accepted
+    expected = {}
+    for name in start:
+        tries = outcomes.get(name, {})
+        good = [k for k in sorted(tries) if tries[k] and name in dumps]
+        expected[name] = (good[0], "ok") if good else (max(tries, default=0), "failed")
+    got = {r.name: (r.runs_needed, r.final_status)
+           for r in ingest.ingest_until_complete(spark, small).collect()}
+    assert got == expected
