@@ -112,3 +112,32 @@ def test_ingest_until_complete_matches_first_good_try(spark, small):
     got = {r.name: (r.runs_needed, r.final_status)
            for r in ingest.ingest_until_complete(spark, small).collect()}
     assert got == expected
+
+
+def test_ingest_named_shards_matches_sql(spark, tables_dir):
+    import duckdb
+
+    from shardpress.plans.sql import answer_sql
+
+    con = duckdb.connect()
+    for t in ("dump_lines", "fetch_log", "run_ledger", "shard_requests"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    con.execute(f"CREATE VIEW counts AS {answer_sql()['shard_page_counts']}")
+    rows = con.execute(r"""
+        WITH names AS (
+          SELECT DISTINCT regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name
+          FROM shard_requests WHERE name IS NOT NULL),
+        pending AS (
+          SELECT name, left(name, length(name) - 4) AS shard_key FROM names
+          WHERE name <> '' AND NOT EXISTS (SELECT 1 FROM run_ledger r
+                WHERE r.status = 'ok' AND r.shard_key = left(names.name, length(names.name) - 4))),
+        fetched AS (
+          SELECT DISTINCT name FROM fetch_log
+          WHERE error IS NULL AND content_type = 'application/octet-stream' AND attempt BETWEEN 1 AND 3),
+        dumps AS (SELECT DISTINCT file_name AS name FROM dump_lines WHERE starts_with(line, '<mediawiki'))
+        SELECT p.name, p.shard_key,
+               CASE WHEN f.name IS NOT NULL AND d.name IS NOT NULL AND NOT contains(p.name, '/')
+                         AND NOT contains(p.name, '..') THEN 'ok' ELSE 'failed' END AS status
+        FROM pending p LEFT JOIN fetched f USING (name) LEFT JOIN dumps d USING (name)""").fetchall()
+    got = ingest.ingest_named_shards(spark, tables_dir).select("name", "shard_key", "status")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
