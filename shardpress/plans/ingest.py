@@ -101,13 +101,15 @@ def mirror_fetch(manifest: DataFrame, mirrors: DataFrame, landing: str, max_atte
 
 def landed_from_files(spark: SparkSession, landing: str) -> Landed:
     """Landed files read from the landing folder: only the given shards' files are scanned.
-    Their paths are built on the driver from the names, one short string per shard."""
+    Their paths are built on the driver from the names, one short string per shard. Lines come
+    with their split as ``chunk`` and a split-ordered ``line_no``, which is all framing needs;
+    pair this with ``carry_from="lines"`` so the files are decompressed once."""
     def landed_lines(names: DataFrame) -> DataFrame:
         wanted = sorted(r.name for r in names.select("name").distinct().collect())
         if not wanted:
             return spark.createDataFrame([], schemas.DUMP_LINES)
         paths = [f"{landing.rstrip('/')}/{name}" for name in wanted]
-        return dumpfiles.read_dump_lines_from(spark, paths)
+        return dumpfiles.scan_lines(spark, paths).withColumnRenamed("seq", "line_no")
     return landed_lines
 
 
@@ -119,9 +121,10 @@ def _next_run_id(current: DataFrame) -> int:
 def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_root: str,
            fetch: Fetch, landed_lines: Landed, max_records: int = DEFAULT_MAX_RECORDS,
            max_attempts: int = 3, content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES,
-           on_error: str = "raise") -> DataFrame:
+           on_error: str = "raise", carry_from: str = "markers") -> DataFrame:
     """Run one incremental load and return its ledger rows (name, shard_key, status,
-    n_records, n_parts, elapsed_ms, run_id, finished_at)."""
+    n_records, n_parts, elapsed_ms, run_id, finished_at). ``carry_from`` is passed to the
+    framing: ``"markers"`` for line tables, ``"lines"`` for compressed landed files."""
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
     t0 = time.monotonic()
@@ -143,7 +146,8 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
     good = fetched.join(landed.dump_files(lines).withColumnRenamed("file_name", "name"), "name")
     good_lines = lines.join(good.select(F.col("name").alias("file_name")), "file_name",
                             "left_semi")
-    parted = assign_parts(framing.frame_records(good_lines), max_records).persist(
+    parted = assign_parts(framing.frame_records(good_lines, carry_from=carry_from),
+                          max_records).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_parts(parted, store_root, max_records)

@@ -70,7 +70,8 @@ def test_ingest_from_mirrors_end_to_end(spark):
                                 timeout_s=5, content_types=("text/plain",))
     result = ingest.ingest(spark, manifest, ledger_root, store_root, fetch,
                            ingest.landed_from_files(spark, landing), max_records=2,
-                           content_types=("text/plain",), on_error="record")
+                           content_types=("text/plain",), on_error="record",
+                           carry_from="lines")
     got = {r.name: (r.status, r.n_records, r.n_parts) for r in result.collect()}
     assert got == {good: ("ok", 5, 3), fake: ("failed", None, None)}
     parts = store.written_parts(spark, store_root).where(F.col("shard_key") == good[:-4])
