@@ -137,15 +137,6 @@ def verify_sizes(log: DataFrame, manifest: DataFrame,
             .select("attempt_id", "name", "bytes", "listed_size", verdict.alias("verdict")))
 
 
-def fetch_outcomes(log: DataFrame, max_attempts: int = MAX_ATTEMPTS,
-                   content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES) -> DataFrame:
-    """Per name: whether some attempt numbered 1 to ``max_attempts`` was accepted."""
-    a = distinct_attempts(log).withColumn(
-        "accepted", is_accepted(F.col("error"), F.col("content_type"), content_types)
-        & F.col("attempt").between(1, max_attempts))
-    return a.groupBy("name").agg(F.bool_or("accepted").alias("fetched"))
-
-
 def size_drift(entries: DataFrame, manifest: DataFrame, log: DataFrame,
                content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES) -> DataFrame:
     """Per listed shard: how its listed size moved across listings, and whether accepted

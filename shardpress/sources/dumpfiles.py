@@ -46,10 +46,3 @@ def read_records(spark: SparkSession, path: str, markers: framing.Markers = fram
     and the record assembly take two shuffles and no per-file task."""
     raw = scan_lines(spark, path, recursive).withColumnRenamed("seq", "line_no")
     return framing.frame_records(raw, markers, carry_from="lines")
-
-
-def read_dump_lines_from(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``read_dump_lines`` over an explicit list of shard files."""
-    raw = scan_lines(spark, paths)
-    ranked = rank_in_blocks(raw, ["file_name"], "chunk", "seq", "line_no")
-    return ranked.select("file_name", "line_no", drop_one_cr(F.col("line")).alias("line"))

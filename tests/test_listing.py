@@ -73,3 +73,14 @@ def test_charset_report(spark):
                            (502, "text/html", b"")])
     got = sorted(tuple(r) for r in listing.charset_report(df).collect())
     assert got == [("(none)", 200, 1, 1), ("(none)", 502, 1, 1), ("utf-8", 200, 1, 1)]
+
+
+def test_names_to_manifest_keeps_order_and_flags_invalid(spark):
+    from shardpress.operators import requests
+
+    names = [" qawiki-latest-pages-articles1.xml-p1p2.bz2 ", "", "../x.bz2",
+             "QAWIKI-latest-pages-articles2.xml-p3p4.bz2"]
+    got = [tuple(r) for r in requests.names_to_manifest(spark, names).orderBy("ordinal").collect()]
+    assert got == [("qawiki-latest-pages-articles1.xml-p1p2.bz2", 0, None, True),
+                   ("../x.bz2", 2, None, False),
+                   ("QAWIKI-latest-pages-articles2.xml-p3p4.bz2", 3, None, False)]
