@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardpress.session import stored
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -46,18 +48,15 @@ def global_order(df: DataFrame, order_cols: Sequence, sums: Sequence[str] = ())
     for each column in ``sums``, ``<col>_before`` (the sum over all earlier rows) and
     ``<col>_total``.
 
-    The rows are range-partitioned by a sort; each sorted partition is numbered locally, and
-    offsets come from a table with one row per partition, which is broadcast because its size
-    is bounded by the partition count, not by the data. ``order_cols`` must give a total order.
+    The sorted rows are written once, each with its partition and its place there. Positions
+    and partition offsets both come from that copy: sorting twice could cut the range at
+    different values, and positions would repeat. The offsets table has one row per
+    partition, so it may be broadcast. ``order_cols`` must give a total order.
     """
-    ordered = (df.orderBy(*order_cols)
-               .withColumn("_go_id", F.monotonically_increasing_id())
-               .withColumn("_go_part", F.expr("_go_id div 8589934592")))
-    local = Window.partitionBy("_go_part").orderBy("_go_id")
-    upto = local.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = ordered.withColumn("_go_local", F.row_number().over(local) - 1)
-    for col in sums:
-        numbered = numbered.withColumn(f"_go_run_{col}", F.coalesce(F.sum(col).over(upto), F.lit(0)))
+    ordered = stored(df.orderBy(*order_cols)
+                     .withColumn("_go_id", F.monotonically_increasing_id()), "ordered")
+    ordered = (ordered.withColumn("_go_part", F.shiftright("_go_id", 33))
+               .withColumn("_go_local", F.col("_go_id").bitwiseAND((1 << 33) - 1)))
     totals = ordered.groupBy("_go_part").agg(
         F.count(F.lit(1)).alias("_go_n"),
         *[F.coalesce(F.sum(col), F.lit(0)).alias(f"_go_sum_{col}") for col in sums])
@@ -70,14 +69,15 @@ def global_order(df: DataFrame, order_cols: Sequence, sums: Sequence[str] = ())
         *[F.coalesce(F.sum(f"_go_sum_{col}").over(earlier), F.lit(0)).alias(f"_go_base_{col}")
           for col in sums],
         *[F.sum(f"_go_sum_{col}").over(everything).alias(f"{col}_total") for col in sums])
-    out = numbered.join(F.broadcast(offsets), "_go_part").withColumn(
+    out = ordered.join(F.broadcast(offsets), "_go_part").withColumn(
         "position", (F.col("_go_base") + F.col("_go_local")).cast("long"))
-    for col in sums:
-        out = out.withColumn(f"{col}_before",
-                             F.col(f"_go_base_{col}") + F.col(f"_go_run_{col}")
-                             - F.coalesce(F.col(col), F.lit(0)))
-    helper = [c for c in out.columns if c.startswith("_go_")]
-    return out.drop(*helper)
+    if sums:
+        before = (Window.partitionBy("_go_part").orderBy("_go_id")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        for col in sums:
+            out = out.withColumn(f"{col}_before", F.col(f"_go_base_{col}")
+                                 + F.coalesce(F.sum(col).over(before), F.lit(0)))
+    return out.drop(*[c for c in out.columns if c.startswith("_go_")])
 
 
 def rank_in_blocks(df: DataFrame, keys: Sequence[str], block_col: str, order_col: str,

@@ -72,3 +72,13 @@ def test_interval_overlaps_match_all_pairs(spark, spans):
                 lo, hi = sorted([a[1], b[1]])
                 expected.add((a[0], lo, hi, max(a[2], b[2]), min(a[3], b[3])))
     assert got == expected
+
+
+def test_global_order_numbers_two_million_wide_rows_once(spark):
+    n = 2_000_000
+    df = spark.range(n).select((F.xxhash64("id")).alias("key"), "id",
+                               F.sha2(F.col("id").cast("string"), 256).alias("wide"))
+    got = ordinals.global_order(df, ["key", "id"])
+    low, high, distinct, rows = got.agg(
+        F.min("position"), F.max("position"), F.countDistinct("position"), F.count("*")).first()
+    assert (low, high, distinct, rows) == (0, n - 1, n, n)
