@@ -23,8 +23,11 @@ MIN_WORDS_NEAR = 10
 #: Tables of up to this many narrow rows are sent to every executor, larger ones are shuffled.
 BROADCAST_ROWS = 300_000
 
-DOC_KEY = [F.xxhash64("doc_id", "text").alias("doc_a"),
-           F.xxhash64(F.lit(1), "text", "doc_id").alias("doc_b")]
+
+def _doc_key() -> list[Column]:
+    """Two hashes that tell documents apart, whatever their ids."""
+    return [F.xxhash64("doc_id", "text").alias("doc_a"),
+            F.xxhash64(F.lit(1), "text", "doc_id").alias("doc_b")]
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def _half_keys(line: Column, words: Column, of_words: Column) -> list[Column]:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines of enough words, with their place and a 128-bit identity: the hashes of both halves."""
-    lines = (docs.select(*DOC_KEY, "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = (docs.select(*_doc_key(), "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .withColumn("line", F.trim("line"))
              .withColumn("words", F.octet_length("line") + 1
                          - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))))
@@ -109,7 +112,7 @@ def within_one_word(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Numbers of the lines to remove, one row per document that has any: ``doc_a`` and
-    ``doc_b`` (see ``DOC_KEY``) and ``removed``, an array of 0-based line numbers."""
+    ``doc_b`` (see ``_doc_key``) and ``removed``, an array of 0-based line numbers."""
     lines = _lines(docs)
     short = _half_keys(F.col("line"), F.col("words"), F.col("words") - 1)
     places = stored(lines.select("doc_id", "doc_a", "doc_b", "line_no", "words", "first", "second",
@@ -145,7 +148,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         document = document.withField("n_chars", F.when(
             F.col("removed").isNull(), F.col("document.n_chars")).otherwise(
             F.length(kept).cast(docs.schema["n_chars"].dataType)))
-    return (docs.select(F.struct("*").alias("document"), *DOC_KEY)
+    return (docs.select(F.struct("*").alias("document"), *_doc_key())
             .join(removed, ["doc_a", "doc_b"], "left")
             .select(document.alias("document"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
                     F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias("n_removed")))
