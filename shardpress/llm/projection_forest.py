@@ -28,6 +28,8 @@ LEAF_VECTORS = 128
 #: A query's walk ends once the leaves it has reached hold this share of all vectors, counted over
 #: all trees. Vectors without clusters need a high share; clustered ones are found with less.
 SEARCH_SHARE = 0.8
+#: It also goes on until they hold this many, so a small table is searched whole.
+SEARCH_VECTORS = 12_000
 #: The trees are fitted on at most this many distinct vectors.
 SAMPLE_VECTORS = 20_000
 #: Distances to this many of them bound how far a query's answers can lie.
@@ -124,6 +126,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS,
     rng = np.random.default_rng(7)
     leaf = LEAF_VECTORS * len(data) / max(total, 1)
     forest = spark.sparkContext.broadcast([Tree(data, leaf, rng) for _ in range(TREES)])
+    wanted = max(search_share, SEARCH_VECTORS / max(total, 1))
     near_sample = spark.sparkContext.broadcast(data[:RADIUS_VECTORS])
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +141,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS,
     def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for point, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                number, leaf = zip(*search(forest.value, np.array(vector), search_share))
+                number, leaf = zip(*search(forest.value, np.array(vector), wanted))
                 distances = np.sort(np.sqrt(((near_sample.value - vector) ** 2).sum(axis=1)))
                 radius = distances[keep - 1] if len(distances) >= keep else np.inf
                 yield pa.RecordBatch.from_arrays(
