@@ -39,17 +39,25 @@ def tokenizer_path(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter by which a byte-level model knows each byte, as the library itself maps them."""
+    from tokenizers import pre_tokenizers
+
+    level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    every_byte = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x400), *range(0xE000, 0x110000, 0x8000)]))
+    return dict(zip(every_byte.encode(), level.pre_tokenize_str(every_byte)[0][0]))
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering the pieces it has met."""
 
     def __init__(self, path: str, split: str):
-        from tokenizers import Tokenizer, normalizers
+        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._normalizer = self._tokenizer.normalizer
-        self._tokenizer.normalizer = normalizers.Sequence([])
-        self._tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_file(path)
+        self._normalizer = tokenizer.normalizer
+        self._tokenize = tokenizer.model.tokenize
+        self._letters = _byte_letters()
         self._split = regex.compile(split)
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
@@ -65,9 +73,9 @@ class PieceEncoder:
         if len(self._words) + len(new) > CACHE_ENTRIES:
             self._words.clear()
             new = list(words)
-        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(
-                new, add_special_tokens=False)):
-            self._words[word] = array("I", encoded.ids).tobytes()
+        for word in new:
+            tokens = self._tokenize(word.encode().decode("latin-1").translate(self._letters))
+            self._words[word] = array("I", [token.id for token in tokens]).tobytes()
 
     def _learn_pieces(self, new: list[str]) -> None:
         cut = [self._cut(piece) for piece in new]
