@@ -94,13 +94,15 @@ def co_train(labelled: list[np.ndarray], labels: np.ndarray, unlabelled: list[np
              rounds: int = ROUNDS) -> CoTrained:
     """Fit both views. Each argument list has one feature matrix per view, rows aligned.
 
-    Every fourth labelled document is held back for calibration. With fewer than 20 labelled
-    documents, or labels of one kind only, the score is that kind's share for every document.
+    Every fourth labelled document of either kind is held back for calibration. With fewer than
+    20 labelled documents, or fewer than four of a kind, there is nothing to learn from: every
+    document scores near 1, so none is rejected.
     """
-    held = np.arange(len(labels)) % 4 == 3
-    if len(labels) < 20 or any(len(set(labels[part])) < 2 for part in (held, ~held)):
-        share = labels.mean() if len(labels) else 1.0
-        bias = float(_log_odds([np.array([share])])[0, 0])
+    held = np.zeros(len(labels), bool)
+    for kind in (0, 1):
+        held[np.flatnonzero(labels == kind)[3::4]] = True
+    if len(labels) < 20 or len(set(labels[held])) < 2:
+        bias = float(_log_odds([np.array([1.0])])[0, 0])
         return CoTrained([np.append(np.zeros(x.shape[1]), bias) for x in labelled],
                          np.array([0.5, 0.5, 0.0]))
     pools = [(x[~held], labels[~held]) for x in labelled]
@@ -146,7 +148,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> list[dic
                  *(pa.array([v[k].tobytes() for v in views], pa.binary()) for k in (0, 1))],
                 names=["doc_id", "label", "words", "page"])
 
-    return (docs.join(sample, F.col("doc_id") == F.col("label_id"))
+    return (docs.select("doc_id", "text", "lang", "source").join(sample, F.col("doc_id") == F.col("label_id"))
             .select("doc_id", "label", "text", "lang", "source").dropDuplicates(["doc_id"])
             .mapInArrow(featurised, "doc_id long, label int, words binary, page binary")
             .toPandas().sort_values("doc_id", kind="stable").to_dict("list"))

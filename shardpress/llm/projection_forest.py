@@ -34,6 +34,8 @@ SEARCH_VECTORS = 12_000
 SAMPLE_VECTORS = 20_000
 #: Distances to this many of them bound how far a query's answers can lie.
 RADIUS_VECTORS = 5_000
+#: So many times the wanted number lie within the bound, so that a walk that misses some has enough.
+RADIUS_RANK = 4
 
 
 class Tree:
@@ -122,7 +124,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS,
                     .withColumn("point", F.col("ids")[0]), "points")
     total = points.count()
     sample = points.select("embedding").orderBy(F.xxhash64("point"), "point").limit(SAMPLE_VECTORS).toPandas()
-    data = np.array(sample["embedding"].tolist(), np.float64).reshape(len(sample), -1)
+    data = np.array(sample["embedding"].tolist() or np.zeros((0, 1)), np.float64)
     rng = np.random.default_rng(7)
     leaf = LEAF_VECTORS * len(data) / max(total, 1)
     forest = spark.sparkContext.broadcast([Tree(data, leaf, rng) for _ in range(TREES)])
@@ -143,7 +145,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS,
             for point, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 number, leaf = zip(*search(forest.value, np.array(vector), wanted))
                 distances = np.sort(np.sqrt(((near_sample.value - vector) ** 2).sum(axis=1)))
-                radius = distances[keep - 1] if len(distances) >= keep else np.inf
+                radius = distances[RADIUS_RANK * keep] if len(distances) > RADIUS_RANK * keep else np.inf
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(number, pa.int64()), pa.array(leaf, pa.int64()), pa.array([point] * len(leaf)),
                      pa.array([vector] * len(leaf), pa.list_(pa.float64())),

@@ -21,6 +21,8 @@ WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 CACHE_ENTRIES = 600_000
 SPACE_RUN = re.compile(r"\s\s")
+#: Beyond these characters, what is a letter depends on the Unicode version a library was built with.
+UNSETTLED = re.compile("[^\\0-\u052f\u2000-\u206f]")
 #: White space before a word, and the word. Python calls four control characters white space
 #: that the tokenizers do not.
 SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -55,6 +57,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        self._library = tokenizer
         self._normalizer = tokenizer.normalizer
         self._tokenize = tokenizer.model.tokenize
         self._letters = _byte_letters()
@@ -78,6 +82,9 @@ class PieceEncoder:
             self._words[word] = array("I", [token.id for token in tokens]).tobytes()
 
     def _learn_pieces(self, new: list[str]) -> None:
+        for piece in filter(UNSETTLED.search, new):
+            self._pieces[piece] = array("I", self._library.encode(piece, add_special_tokens=False).ids).tobytes()
+        new = [piece for piece in new if piece not in self._pieces]
         cut = [self._cut(piece) for piece in new]
         self._learn_words({word for words in cut for word in words})
         for piece, words in zip(new, cut):
