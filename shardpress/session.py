@@ -62,15 +62,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/shardpress/{purpose}-{uuid.uuid4().hex}"
 
 
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once under the shared scratch folder and return the written table.
 
     Later uses read the same rows, however often they are read and whichever executors are
-    lost meanwhile, because nothing has to be computed again.
+    lost meanwhile, because nothing has to be computed again. For the same reason the shuffle
+    files behind the table are of no more use, and are removed as soon as it is written.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_path(path: str) -> str | None:
