@@ -18,11 +18,13 @@ much is compared, never what is found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardpress.llm.components import components
@@ -143,8 +145,9 @@ def _signed(docs: DataFrame) -> DataFrame:
         signed, "doc_id long, text_hash long, node long, n_shingles long, signatures array<long>")
 
 
-def _sets(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The shingles of one document of each node in ``pairs``."""
+def _texts(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The compressed text of one document of each node in ``pairs``. It is a third of the size
+    of its shingles, which are hashed again where two texts meet."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = (signed.select("node", "doc_id", "text_hash").join(nodes, "node", "left_semi").groupBy("node")
               .agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
@@ -152,21 +155,22 @@ def _sets(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
     chosen = stored(chosen, "compared-nodes")
     chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
-                [shingles(text).tobytes() for text in batch.column(1).to_pylist()], pa.binary())],
-                names=["node", "shingles"])
+                [compress(text.encode()) for text in batch.column(1).to_pylist()], pa.binary())],
+                names=["node", "packed"])
 
     texts = docs.select("doc_id", "text").join(
         chosen, F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.xxhash64("text") == F.col("one_hash")))
-    return stored(texts.select("node", "text").mapInArrow(hashed, "node long, shingles binary")
-                  .dropDuplicates(["node"]), "shingle-sets")
+    return stored(texts.select("node", "text").mapInArrow(packed, "node long, packed binary")
+                  .dropDuplicates(["node"]), "compared-texts")
 
 
-def _overlap(a: bytes, b: bytes) -> bool:
-    """Whether two stored sets overlap by at least 80 in 100."""
-    both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
+def overlap_enough(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets overlap by at least 80 in 100."""
+    both = np.concatenate([a, b])
     both.sort(kind="stable")
     shared = int((both[1:] == both[:-1]).sum())
     return 100 * shared >= 80 * (len(both) - shared)
@@ -174,15 +178,25 @@ def _overlap(a: bytes, b: bytes) -> bool:
 
 def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of nodes whose sets are similar."""
-    sets = _sets(docs, signed, pairs)
+    texts = _texts(docs, signed, pairs)
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(map(_overlap, a, b), dtype=bool)
+        unpack = zstandard.ZstdDecompressor().decompress
+        known = lru_cache(maxsize=16)(lambda packed: shingles(unpack(packed).decode()))  # rows are sorted by b
+        return pd.Series([overlap_enough(known(x), known(y)) for x, y in zip(a, b)], dtype=bool)
 
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                  .filter(similar("a_set", "b_set")).select("a", "b"), "similar-pairs")
+    side = lambda name: texts.select(F.col("node").alias(name), F.col("packed").alias(f"{name}_text"))
+    return stored(pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+                  .filter(similar("a_text", "b_text")).select("a", "b"), "similar-pairs")
+
+
+def _still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that ``links`` do not connect yet."""
+    found = components(links)
+    side = lambda name: found.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
+    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .filter(F.coalesce("a_component", "a") != F.coalesce("b_component", "b")).select("a", "b"))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -193,9 +207,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
     but name no component unless all of its ids are null. Words are runs of characters other
     than ASCII white space, with A to Z in lower case. Other columns of ``docs`` are not read.
 
-    Copies and near copies form groups in which almost all pairs are similar. So each document
-    is first compared with one member of each signature's group only. Then the pairs
-    that could still join two components are compared, all of them.
+    Copies and near copies form groups in which almost all pairs are similar. So each signature's
+    group has a leader, and each document is first compared with the leader it meets most often,
+    then with its others. Then the pairs that could still join two components are compared, all
+    of them.
     """
     ship_package(docs.sparkSession)
     signed = stored(_signed(docs), "signatures")
@@ -213,11 +228,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
     met = stored(met.drop("holders").join(leaders, "signature"), "led")
 
     alike = lambda x, y: 100 * F.least(x, y) >= 80 * F.greatest(x, y)
-    first = stored(met.filter((F.col("node") != F.col("leader.node"))
-                              & alike(F.col("n_shingles"), F.col("leader.n_shingles")))
-                   .select(F.least("leader.node", "node").alias("a"),
-                           F.greatest("leader.node", "node").alias("b")).distinct(), "first-pairs")
-    links = _links(docs, signed, first)
+    most_met = Window.partitionBy("a").orderBy(F.desc("times"), "b")
+    led = stored(met.filter((F.col("node") != F.col("leader.node"))
+                            & alike(F.col("n_shingles"), F.col("leader.n_shingles")))
+                 .groupBy(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+                 .agg(F.count(F.lit(1)).alias("times"))
+                 .withColumn("choice", F.row_number().over(most_met)), "leader-pairs")
+    links = _links(docs, signed, led.filter("choice = 1"))
+    other_leaders = stored(_still_apart(led.filter("choice > 1"), links), "other-leaders")
+    links = links.unionByName(_links(docs, signed, other_leaders))
     labelled = stored(met.join(components(links), "node", "left").select(
         "signature", "node", "n_shingles", F.coalesce("component", "node").alias("component")), "labelled")
     groups = labelled.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -232,7 +251,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
                   .filter((F.col("component") != F.col("x_component"))
                           & alike(F.col("n_shingles"), F.col("x_size")))
                   .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-                  .join(first, ["a", "b"], "left_anti"), "other-pairs")
+                  .join(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"],
+                        "left_anti"), "other-pairs")
     found = components(links.unionByName(_links(docs, signed, rest)))
     member = signed.select("doc_id", "n_shingles", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
