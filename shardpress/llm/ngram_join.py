@@ -88,8 +88,8 @@ def signatures(ordered: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 def frequent_slots(docs: DataFrame) -> np.ndarray:
     """Which slots of the sketch hold a shingle that many documents have.
 
-    Every task counts its documents' shingles by slot. Slots far above the mean are frequent:
-    chance alone does not fill them so.
+    Every task counts its documents' shingles by slot. Slots well above the mean are frequent:
+    chance alone seldom fills them so.
     """
     slots = 1 << SLOT_BITS
 
@@ -117,7 +117,7 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
     for row in rows:
         counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
     mean = counts.mean()
-    return counts.ravel() > mean + 8 * np.sqrt(mean) + 20
+    return counts.ravel() > mean + 3 * np.sqrt(mean) + 4
 
 
 def _signed(docs: DataFrame) -> DataFrame:
