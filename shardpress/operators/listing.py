@@ -63,7 +63,7 @@ def extract_manifest(listing: DataFrame, match: str = "full",
 def describe_manifest(manifest: DataFrame) -> DataFrame:
     """Add shard_key (name less ``.bz2``) and size_mib (whole MiB, rounded down)."""
     return (manifest.withColumn("shard_key", shard_key(F.col("name")))
-            .withColumn("size_mib", F.floor(F.col("size_bytes") / F.lit(MIB)).cast("long")))
+            .withColumn("size_mib", F.expr(f"size_bytes div {MIB}")))
 
 
 def latest_per_name(entries: DataFrame) -> DataFrame:

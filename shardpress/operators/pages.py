@@ -45,7 +45,7 @@ def page_catalog(records: DataFrame) -> DataFrame:
         _digits(page_id, "bigint").alias("page_id"),
         unescape_xml(title).alias("title"),
         _digits(ns, "int").alias("ns"),
-        r.rlike(r"<redirect[\s/>]").alias("is_redirect"),
+        r.contains("<redirect ").alias("is_redirect"),
         _digits(rev_id, "bigint").alias("rev_id"),
         F.try_to_timestamp(rev_ts).alias("rev_ts"),
         _digits(text_bytes, "bigint").alias("text_bytes")))
@@ -72,8 +72,9 @@ def pages_outside_range(catalog: DataFrame) -> DataFrame:
 _NEWEST = ["rev_ts", "rev_id", "shard_key", "record_seq"]
 
 
-def latest_revisions(catalog: DataFrame) -> DataFrame:
-    """One row per (wiki, page_id): the copy with the newest revision and the copy count.
+def latest_revisions(catalog: DataFrame, *within: str) -> DataFrame:
+    """One row per (wiki, page_id), and per value of the columns ``within``: the copy with the
+    newest revision and the copy count.
 
     Newest is greatest rev_ts, then rev_id, shard_key, record_seq, with nulls lowest. Copies
     of one page are few, and the reduction is partial before the shuffle.
@@ -81,19 +82,22 @@ def latest_revisions(catalog: DataFrame) -> DataFrame:
     row = F.struct("shard_key", "record_seq", "rev_id", "rev_ts", "title")
     newest = F.struct(*_NEWEST)
     return (catalog.where(F.col("page_id").isNotNull())
-            .groupBy("wiki", "page_id")
+            .groupBy("wiki", "page_id", *(F.col(c).alias(f"within_{c}") for c in within))
             .agg(F.max_by(row, newest).alias("w"), F.count(F.lit(1)).alias("n_copies"))
             .select("wiki", "page_id", "w.shard_key", "w.record_seq", "w.rev_id", "w.rev_ts",
                     "w.title", "n_copies"))
 
 
 def merge_latest_revisions(table: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert: pages of ``incoming`` (latest_revisions rows) replace older revisions in
-    ``table``; copy counts add up. The merge is associative, so batches may come in any order."""
-    cols = ["wiki", "page_id", "shard_key", "record_seq", "rev_id", "rev_ts", "title", "n_copies"]
-    both = table.select(*cols).unionByName(incoming.select(*cols))
+    """``table`` with the shards of ``incoming`` replaced, both with one row per page and shard.
+    Merging a shard again changes nothing, and batches may come in any order."""
+    return table.join(incoming.select("shard_key").distinct(), "shard_key", "left_anti").unionByName(incoming)
+
+
+def latest_over_shards(table: DataFrame) -> DataFrame:
+    """One row per page from rows per page and shard: the newest revision, and all copies."""
     row = F.struct("shard_key", "record_seq", "rev_id", "rev_ts", "title")
-    return (both.groupBy("wiki", "page_id")
+    return (table.groupBy("wiki", "page_id")
             .agg(F.max_by(row, F.struct(*_NEWEST)).alias("w"),
                  F.sum("n_copies").alias("n_copies"))
             .select("wiki", "page_id", "w.shard_key", "w.record_seq", "w.rev_id", "w.rev_ts",

@@ -35,7 +35,7 @@ from shardpress.operators import attempts as attempt_ops
 from shardpress.operators import framing, landed, ledger, listing
 from shardpress.operators.landed import parts_needed
 from shardpress.operators.records import DEFAULT_MAX_RECORDS, assign_parts
-from shardpress.session import scratch_path
+from shardpress.session import scratch_path, stored
 from shardpress.sources import dumpfiles, store, tables, transport
 
 Fetch = Callable[[DataFrame], DataFrame]
@@ -99,6 +99,11 @@ def mirror_fetch(manifest: DataFrame, mirrors: DataFrame, landing: str, max_atte
     return fetch
 
 
+def sound_files(landing: str) -> Landed:
+    """The ``readable`` step for files in a landing folder."""
+    return lambda names: transport.readable_shards(names, landing)
+
+
 def landed_from_files(spark: SparkSession, landing: str) -> Landed:
     """Landed files read from the landing folder: only the given shards' files are scanned.
     Their paths are built on the driver from the names, one short string per shard. Lines come
@@ -121,10 +126,14 @@ def _next_run_id(current: DataFrame) -> int:
 def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_root: str,
            fetch: Fetch, landed_lines: Landed, max_records: int = DEFAULT_MAX_RECORDS,
            max_attempts: int = 3, content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES,
-           on_error: str = "raise", carry_from: str = "markers") -> DataFrame:
+           on_error: str = "raise", carry_from: str = "markers",
+           readable: Landed | None = None) -> DataFrame:
     """Run one incremental load and return its ledger rows (name, shard_key, status,
     n_records, n_parts, elapsed_ms, run_id, finished_at). ``carry_from`` is passed to the
-    framing: ``"markers"`` for line tables, ``"lines"`` for compressed landed files."""
+    framing: ``"markers"`` for line tables, ``"lines"`` for compressed landed files.
+
+    One damaged file would make the whole scan fail. ``readable`` picks the names whose files are
+    sound before it; the others are recorded as failed, and the rest is loaded."""
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
     t0 = time.monotonic()
@@ -142,6 +151,21 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
                           & F.col("attempt").between(1, max_attempts))
                .select("name").distinct())
 
+    if readable is not None:
+        fetched = stored(readable(fetched), "readable")
+    _load(run_id, fetched, pending, ledger_root, store_root, landed_lines, max_records, carry_from, t0)
+    written = read_ledger(spark, ledger_root).where(F.col("run_id") == run_id)
+    if on_error == "raise":
+        failed = written.where(F.col("status") == "failed").count()
+        if failed:
+            raise IngestError(f"{failed} shard(s) failed in run {run_id}; see the ledger")
+    return written.select("name", "shard_key", "status", "n_records", "n_parts", "elapsed_ms",
+                          "run_id", "finished_at")
+
+
+def _load(run_id: int, fetched: DataFrame, pending: DataFrame, ledger_root: str, store_root: str,
+          landed_lines: Landed, max_records: int, carry_from: str, t0: float) -> None:
+    """Publish the records of the ``fetched`` names, then add a ledger row per ``pending`` shard."""
     lines = landed_lines(fetched)
     good = fetched.join(landed.dump_files(lines).withColumnRenamed("file_name", "name"), "name")
     good_lines = lines.join(good.select(F.col("name").alias("file_name")), "file_name",
@@ -150,7 +174,8 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
                           max_records).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write_parts(parted, store_root, max_records)
+        store.write_parts(parted, store_root, max_records,
+                          good.select(shard_key(F.col("name")).alias("shard_key")))
         counts = parted.groupBy(F.col("file_name").alias("name")).agg(
             F.count(F.lit(1)).alias("n_records"))
         finished = dt.datetime.now(dt.timezone.utc)
@@ -170,13 +195,6 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
         rows.write.mode("append").parquet(ledger_root)
     finally:
         parted.unpersist()
-    written = read_ledger(spark, ledger_root).where(F.col("run_id") == run_id)
-    if on_error == "raise":
-        failed = written.where(F.col("status") == "failed").count()
-        if failed:
-            raise IngestError(f"{failed} shard(s) failed in run {run_id}; see the ledger")
-    return written.select("name", "shard_key", "status", "n_records", "n_parts", "elapsed_ms",
-                          "run_id", "finished_at")
 
 
 def _fresh_ledger(spark: SparkSession, tables_dir: str) -> str:

@@ -14,6 +14,7 @@ published name of a part is the bare key for a one-part shard, else ``<key>-part
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,17 +24,42 @@ from shardpress.operators.records import DEFAULT_MAX_RECORDS, assign_parts
 _FILE_ORDER = r"part-([0-9]+)-.*\.c([0-9]+)"
 
 
-def write_parts(parted: DataFrame, root: str, max_records: int = DEFAULT_MAX_RECORDS) -> None:
+def _emptied(spark: SparkSession, root: str, shards: DataFrame, filled: DataFrame) -> DataFrame | None:
+    """Keys of ``shards`` that have output under ``root`` but no row in ``filled``; None if the
+    store has no output at all. Only file names are read from the store."""
+    try:
+        files = spark.read.format("binaryFile").load(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if "shard_key" not in files.columns:
+        return None
+    return (files.select(F.col("shard_key").cast("string")).distinct()
+            .join(shards.select("shard_key"), "shard_key", "left_semi")
+            .join(filled.select("shard_key"), "shard_key", "left_anti"))
+
+
+def write_parts(parted: DataFrame, root: str, max_records: int = DEFAULT_MAX_RECORDS,
+                shards: DataFrame | None = None) -> None:
     """Write (shard_key, part_no, complete_seq, record) rows as text parts under ``root``.
 
+    ``shards`` names all shards of this run. One of them that has output from before, but no
+    record now, gets one blank line in place of its old parts; readers skip blank lines.
+
     The range partitioning samples its input before the shuffle, so the input is persisted
     for the write (unless the caller already did) and the framing upstream runs once.
     """
     rows = parted.select("shard_key", "part_no", "complete_seq", "record")
     cached_here = not parted.is_cached
     if cached_here:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        emptied = None if shards is None else _emptied(parted.sparkSession, root, shards, rows)
+        if emptied is not None:
+            rows = rows.unionByName(emptied.select("shard_key", F.lit(0).cast("long").alias("part_no"),
+                                                   F.lit(0).cast("long").alias("complete_seq"),
+                                                   F.lit("").alias("record")))
         (rows.repartitionByRange("shard_key", "part_no")
          .sortWithinPartitions("shard_key", "part_no", "complete_seq")
          .select("shard_key", "record")
@@ -45,14 +71,14 @@ def write_parts(parted: DataFrame, root: str, max_records: int = DEFAULT_MAX_REC
          .text(root))
     finally:
         if cached_here:
-            rows.unpersist()
+            cached.unpersist()
 
 
 def publish_records(records: DataFrame, root: str,
                     max_records: int = DEFAULT_MAX_RECORDS) -> None:
     """Publish the complete records of framed shards as parts of at most ``max_records`` lines,
     replacing each written shard's earlier output. Incomplete records are not published."""
-    write_parts(assign_parts(records, max_records), root, max_records)
+    write_parts(assign_parts(records, max_records), root, max_records, records)
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
@@ -69,6 +95,7 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
                    F.col("value").alias("record")))
     in_file = Window.partitionBy("shard_key", "file").orderBy("block", "seq")
     lines = raw.withColumn("line_in_part", (F.row_number().over(in_file) - 1).cast("long"))
+    lines = lines.where("record <> ''")
     listing = (spark.read.format("binaryFile").load(root)
                .select("shard_key", F.substring_index("path", "/", -1).alias("file")))
     files = listing.select(
@@ -95,8 +122,13 @@ def written_parts(spark: SparkSession, root: str) -> DataFrame:
 def write_record_table(records: DataFrame, root: str, rows_per_file: int = 1_000_000) -> None:
     """Write complete records as Parquet partitioned by shard_key, replacing only the shards
     present in ``records``. Each task writes a run of at most ``rows_per_file`` consecutive
-    records of one shard, so a large shard is written by many tasks."""
-    (records.where(F.col("complete")).select("shard_key", "record_seq", "record")
+    records of one shard, so a large shard is written by many tasks. A shard that had records
+    before and has none now keeps one row of nulls, which ``read_record_table`` leaves out."""
+    rows = records.where(F.col("complete")).select("shard_key", "record_seq", "record")
+    emptied = _emptied(records.sparkSession, root, records, rows)
+    if emptied is not None:
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    (rows
      .repartition("shard_key", F.expr(f"record_seq div {int(rows_per_file)}"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
@@ -105,7 +137,8 @@ def write_record_table(records: DataFrame, root: str, rows_per_file: int = 1_000
 
 
 def read_record_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(root).select("shard_key", "record_seq", "record")
+    return (spark.read.parquet(root).where("record IS NOT NULL")
+            .select("shard_key", "record_seq", "record"))
 
 
 def list_store(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ Landing paths are plain or ``file:`` paths here; other filesystems are reached t
 
 from __future__ import annotations
 
+import bz2
 import datetime as dt
 import os
 import random
@@ -56,6 +57,32 @@ def _open_output(landing: str, name: str):
     return stream, commit, abort
 
 
+def _unpacks(landing: str, name: str) -> bool:
+    """Whether a landed bzip2 file can be decompressed to its end, read block by block."""
+    import pyarrow.fs as pafs
+
+    fs, base = pafs.FileSystem.from_uri(landing) if "://" in landing else (
+        pafs.LocalFileSystem(), os.path.abspath(landing))
+    try:
+        with fs.open_input_stream(f"{base}/{name}", compression=None) as raw, bz2.open(raw) as lines:
+            while lines.read(CHUNK_BYTES):
+                pass
+        return True
+    except (OSError, EOFError):
+        return False
+
+
+def readable_shards(names: DataFrame, landing: str) -> DataFrame:
+    """The rows of ``names`` (one column, name) whose landed file is a whole bzip2 file."""
+    ship_package(names.sparkSession)
+
+    def check(batches):
+        for pdf in batches:
+            yield pdf[[_unpacks(landing, name) for name in pdf["name"]]]
+
+    return names.select("name").repartition("name").mapInPandas(check, "name string")
+
+
 def has_bzip2_signature(first: bytes) -> bool:
     """A bzip2 file starts with ``BZh``; an error page saved under a shard name does not."""
     return first[:3] == b"BZh"
@@ -88,6 +115,9 @@ def download_once(url: str, landing: str, name: str, timeout_s: float,
                 total += len(block)
             stream.close()
             row["bytes"] = total
+            announced = resp.headers.get("Content-Length")
+            if announced is not None and total != int(announced):
+                raise ValueError(f"the body ended after {total} of {announced} bytes")
         if row["content_type"] in content_types:
             if name.endswith(".bz2") and not has_bzip2_signature(first_bytes):
                 abort()

@@ -17,7 +17,7 @@ from shardpress import schemas
 from shardpress.functions.fetch import is_accepted
 from shardpress.operators import listing
 from shardpress.session import local_path, scratch_path
-from shardpress.streaming import framing_state
+from shardpress.streaming.framed import framed_records, reframe
 from shardpress.streaming.upsert import read_result, versioned_upsert
 
 
@@ -107,27 +107,15 @@ def stream_new_shards(spark: SparkSession, tables_dir: str, root: str | None = N
     return read_result(spark, root, NEW_SHARDS_SCHEMA)
 
 
-DUMP_RECORDS_SCHEMA = "file_name string, shard_key string, record string"
-
-
 def stream_dump_records(spark: SparkSession, tables_dir: str, root: str | None = None,
                         checkpoint: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Complete page records framed from dump lines as they arrive, each emitted once.
+    """Complete page records framed from dump lines as they arrive, in whatever order.
 
-    Framing state per file (the open record so far and the last line seen) lives in the
-    streaming state store; records go to an append-only Parquet sink, which with the
-    checkpoint is exactly-once.
+    After each delivery the result holds exactly the complete records of all lines so far.
     """
     root = root or scratch_path(spark, "stream-records")
     checkpoint = checkpoint or scratch_path(spark, "checkpoint")
     lines = read_stream(spark, tables_dir, "dump_lines", max_files_per_trigger)
-    records = framing_state.frame_stream(lines)
-    _run(records.writeStream.outputMode("append").format("parquet").option("path", root),
-         checkpoint)
-    try:
-        return spark.read.schema(DUMP_RECORDS_SCHEMA).parquet(root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], DUMP_RECORDS_SCHEMA)
-        raise
+    _run(lines.writeStream.foreachBatch(reframe(root)), checkpoint)
+    return framed_records(spark, root)

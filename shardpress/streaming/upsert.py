@@ -11,19 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardpress.session import local_path
-
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
     """The newest batch folder of the table at ``root`` (below batch ``below``), or None."""
-    local = local_path(root)
-    if local is not None and not os.path.isdir(local):
-        return None
     try:
         versions = spark.read.parquet(root)
     except Exception as exc:

@@ -80,3 +80,27 @@ def test_ingest_from_mirrors_end_to_end(spark):
                           ingest.landed_from_files(spark, landing), max_records=2,
                           content_types=("text/plain",), on_error="record")
     assert {r.name for r in again.collect()} == {fake}
+
+
+def test_a_damaged_archive_fails_alone(spark):
+    from shardpress.plans import ingest
+    from shardpress.sources import store
+
+    landing = local_path(scratch_path(spark, "landing"))
+    os.makedirs(landing)
+    pages = "".join(f"  <page>\n    <id>{i}</id>\n    <n>{i * 7919 % 10007}</n>\n  </page>\n" for i in range(900))
+    whole = bz2.compress(f"<mediawiki>\n{pages}</mediawiki>\n".encode())
+    good, cut = "qawiki-latest-pages-articles1.xml-p1p5.bz2", "qawiki-latest-pages-articles2.xml-p6p9.bz2"
+    for name, data in ((good, whole), (cut, whole[:len(whole) // 2])):  # cut off for the test
+        with open(os.path.join(landing, name), "wb") as file:
+            file.write(data)
+    manifest = spark.createDataFrame([(good,), (cut,)], "name string")
+    log = spark.createDataFrame([(1, good, 1, None, "application/octet-stream"), (2, cut, 1, None, "application/octet-stream")],
+                                "attempt_id long, name string, attempt int, error string, content_type string")
+    ledger_root, store_root = scratch_path(spark, "ledger"), scratch_path(spark, "store")
+    result = ingest.ingest(spark, manifest, ledger_root, store_root, ingest.replay_fetch(log),
+                           ingest.landed_from_files(spark, landing), on_error="record",
+                           carry_from="lines", readable=ingest.sound_files(landing))
+    assert {r.name: (r.status, r.n_records) for r in result.collect()} == {good: ("ok", 900), cut: ("failed", None)}
+    assert ingest.read_ledger(spark, ledger_root).count() == 2
+    assert [r.n_records for r in store.written_parts(spark, store_root).collect()] == [900]

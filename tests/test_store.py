@@ -112,3 +112,14 @@ def test_flatten_lines(spark):
     df = spark.createDataFrame([(["  <page>", "\ta  b ", "", "c", "  </page>"],)],
                                "lines array<string>")
     assert df.select(framing.flatten_lines(F.col("lines"))).first()[0] == "<page> a  b  c </page>"
+
+
+def test_a_shard_left_without_records_loses_its_old_parts(spark):
+    root, table = scratch_path(spark, "test-store"), scratch_path(spark, "test-table")
+    before = framing.frame_records(_records(spark, "a", 3).unionByName(_records(spark, "b", 2)))
+    now = framing.frame_records(_records(spark, "a", 0, truncated=True))
+    for records in (before, now):
+        store.publish_records(records, root, max_records=2)
+        store.write_record_table(records, table)
+    assert [tuple(r) for r in store.written_parts(spark, root).collect()] == [("b", 0, "b", 2)]
+    assert {r.shard_key for r in store.read_record_table(spark, table).collect()} == {"b"}

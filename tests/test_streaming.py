@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import shutil
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from shardpress.operators import framing
 from shardpress.plans import listings
@@ -18,7 +20,9 @@ from tests.helpers import assert_same, rows_of
 def _split_table(src_dir, name, dest_dir, pieces, order=None):
     """Copy one table into ``pieces`` files, as if it had arrived in several deliveries."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
-    if order:
+    if order == ["shuffled"]:
+        table = table.take(np.random.default_rng(4).permutation(table.num_rows))
+    elif order:
         table = table.sort_by([(c, "ascending") for c in order])
     folder = os.path.join(dest_dir, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
@@ -31,9 +35,10 @@ def _split_table(src_dir, name, dest_dir, pieces, order=None):
     return folder, paths
 
 
-def test_dump_records_resume_without_repeats(spark, odd):
-    work = local_path(scratch_path(spark, "stream-input"))
-    folder, paths = _split_table(odd, "dump_lines", work, 3, order=["file_name", "line_no"])
+@pytest.mark.parametrize("order", [["file_name", "line_no"], ["shuffled"]])
+def test_dump_records_resume_in_any_order(spark, tables_dir, order):
+    odd, work = tables_dir, local_path(scratch_path(spark, "stream-input"))
+    folder, paths = _split_table(odd, "dump_lines", work, 3, order=order)
     held = os.path.join(work, "held.parquet")
     shutil.move(paths[-1], held)
     root, checkpoint = scratch_path(spark, "out"), scratch_path(spark, "cp")
