@@ -7,7 +7,7 @@
                    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&') END AS title,
          CASE WHEN regexp_matches(regexp_extract(record, '<ns>(.*?)</ns>', 1), '^[0-9]+$') AND regexp_matches(record, '<ns>(.*?)</ns>')
               THEN TRY_CAST(regexp_extract(record, '<ns>(.*?)</ns>', 1) AS INTEGER) END AS ns,
-         regexp_matches(record, '<redirect[\s/>]') AS is_redirect,
+         contains(record, '<redirect ') AS is_redirect,
          CASE WHEN regexp_matches(regexp_extract(record, '<revision>.*?<id>(.*?)</id>', 1), '^[0-9]+$') AND regexp_matches(record, '<revision>.*?<id>(.*?)</id>')
               THEN TRY_CAST(regexp_extract(record, '<revision>.*?<id>(.*?)</id>', 1) AS BIGINT) END AS rev_id,
          timezone('UTC', TRY_CAST(regexp_extract(record, '<timestamp>(.*?)</timestamp>', 1) AS TIMESTAMPTZ)) AS rev_ts,
