@@ -112,8 +112,7 @@ def _chunk_summary_from_markers(lines: DataFrame, markers: Markers,
         F.max_by("marker", "line_no").alias("last_marker"),
         F.count_if((F.col("marker") == _START) & (F.col("prev") == _END)).cast("long")
         .alias("local_opens"))
-    every_chunk = (lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
-                               & F.col("line").isNotNull())
+    every_chunk = (lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull())
                    .select("file_name", chunk.alias("chunk")).where(F.col("chunk").isNotNull())
                    .distinct())
     return (every_chunk.join(with_markers, ["file_name", "chunk"], "left")
@@ -248,6 +247,19 @@ def frame_records(lines: DataFrame, markers: Markers = Markers(),
     return assemble_records(tagged)
 
 
+def count_records(lines: DataFrame, markers: Markers = Markers(),
+                  chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Per file: ``n_complete`` and ``n_incomplete`` records, counted from marker lines alone,
+    so no page text is read or shuffled. A file whose last marker is a start ends in a record
+    that was never closed."""
+    carry = _chunk_carry(_chunk_summary_from_markers(lines, markers, chunk_lines))
+    last = F.max_by("last_marker", F.when(F.col("last_marker").isNotNull(), F.col("chunk")))
+    cut_off = F.when(F.col("last") == _START, F.lit(1)).otherwise(F.lit(0)).cast("long")
+    return (carry.groupBy("file_name").agg(F.sum("chunk_opens").alias("opened"), last.alias("last"))
+            .select("file_name", (F.col("opened") - cut_off).alias("n_complete"),
+                    cut_off.alias("n_incomplete")))
+
+
 def record_lines(lines: DataFrame, markers: Markers = Markers(),
                  chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Lines inside records, in place: file_name, line_no, record_seq, line, is_start, is_end."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shardpress.functions.names import shard_key, wiki_of
 from shardpress.functions.text import trim_controls
-from shardpress.operators.framing import DEFAULT_CHUNK_LINES, clean_lines
+from shardpress.operators.framing import DEFAULT_CHUNK_LINES, clean_lines, count_records
 from shardpress.operators.records import DEFAULT_MAX_RECORDS
 
 DUMP_ROOT_PREFIX = "<mediawiki"
@@ -71,22 +71,28 @@ def line_repeats(lines: DataFrame) -> DataFrame:
         F.max("line_no").alias("max_line_no"))
 
 
-def shard_page_counts(lines: DataFrame, records: DataFrame,
-                      max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
+def shard_page_counts(lines: DataFrame, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
     """Per landed file: complete and cut-off records and the parts it would publish."""
     files = lines.select("file_name").distinct()
-    counts = records.groupBy("file_name").agg(
-        F.count_if(F.col("complete")).cast("long").alias("n_complete"),
-        F.count_if(~F.col("complete")).cast("long").alias("n_incomplete"))
     n_complete = F.coalesce(F.col("n_complete"), F.lit(0)).cast("long")
-    return (files.join(counts, "file_name", "left")
+    return (files.join(count_records(lines), "file_name", "left")
             .select("file_name", shard_key(F.col("file_name")).alias("shard_key"),
                     n_complete.alias("n_complete"),
                     F.coalesce(F.col("n_incomplete"), F.lit(0)).cast("long").alias("n_incomplete"),
                     parts_needed(n_complete, max_records).alias("n_parts")))
 
 
-def parts_needed(n_records, max_records: int = DEFAULT_MAX_RECORDS):
+def part_counts(page_counts: DataFrame, max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
+    """Records of each part that the files of ``shard_page_counts`` would publish: all parts
+    are full but the last."""
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_parts") - 1)).alias("part_no")
+    left = F.col("n_complete") - F.col("part_no") * int(max_records)
+    return (page_counts.where(F.col("n_parts") > 0).select("shard_key", "n_complete", part)
+            .groupBy("shard_key", "part_no")
+            .agg(F.sum(F.least(left, F.lit(int(max_records)))).alias("n_records")))
+
+
+def parts_needed(n_records,max_records: int = DEFAULT_MAX_RECORDS):
     """ceil(n_records / max_records); 0 for no records."""
     m = int(max_records)
     return F.floor((n_records + F.lit(m - 1)) / F.lit(m)).cast("long")

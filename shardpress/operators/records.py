@@ -38,9 +38,13 @@ def assign_parts(records: DataFrame, max_records: int = DEFAULT_MAX_RECORDS) ->
 
 def part_summary(parted: DataFrame) -> DataFrame:
     """One row per (shard_key, part_no): n_records, the shard's n_parts and the part's name."""
-    parts = parted.groupBy("shard_key", "part_no").agg(
+    return name_parts(parted.groupBy("shard_key", "part_no").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.sum(utf8_bytes(F.col("record")) + 1).alias("bytes"))
+        F.sum(utf8_bytes(F.col("record")) + 1).alias("bytes")))
+
+
+def name_parts(parts: DataFrame) -> DataFrame:
+    """One row per part, with the number of its shard's parts and its published name added."""
     per_shard = Window.partitionBy("shard_key")
     return (parts.withColumn("n_parts", F.count(F.lit(1)).over(per_shard))
             .withColumn("part_name", part_name(F.col("shard_key"), F.col("part_no"), F.col("n_parts"))))

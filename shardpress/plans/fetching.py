@@ -15,11 +15,10 @@ def fetch_shards(spark: SparkSession, tables_dir: str, landing: str | None = Non
     the attempt rows, written once to the landing area's log folder and read back."""
     landing = landing or scratch_path(spark, "landing")
     manifest = listing.discover_manifest(tables.index_pages(spark, tables_dir))
-    targets = transport.shard_targets(manifest, tables.mirrors(spark, tables_dir))
-    slots = tables.mirrors(spark, tables_dir).agg({"max_parallel": "sum"}).first()[0]
-    attempts = transport.fetch_shards(targets, landing, max_attempts=max_attempts,
-                                      wait_s=(0.0, 0.0), timeout_s=timeout_s,
-                                      slots=int(slots or 1))
+    mirrors = tables.mirrors(spark, tables_dir)
+    attempts = transport.fetch_shards(transport.shard_targets(manifest, mirrors), landing,
+                                      max_attempts=max_attempts, wait_s=(0.0, 0.0),
+                                      timeout_s=timeout_s, slots=transport.download_slots(mirrors))
     log_root = f"{landing}/_attempts"
     attempts.write.parquet(log_root)
     return spark.read.parquet(log_root)

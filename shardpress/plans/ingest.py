@@ -95,7 +95,7 @@ def mirror_fetch(manifest: DataFrame, mirrors: DataFrame, landing: str, max_atte
         return transport.fetch_shards(transport.shard_targets(rows, mirrors), landing,
                                       max_attempts=max_attempts, wait_s=wait_s,
                                       timeout_s=timeout_s, content_types=content_types,
-                                      slots=slots)
+                                      slots=slots or transport.download_slots(mirrors))
     return fetch
 
 
@@ -136,7 +136,6 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
     sound before it; the others are recorded as failed, and the rest is loaded."""
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
-    t0 = time.monotonic()
     current = read_ledger(spark, ledger_root)
     run_id = _next_run_id(current)
     names = manifest.select("name", shard_key(F.col("name")).alias("shard_key")).dropDuplicates(
@@ -153,7 +152,11 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
 
     if readable is not None:
         fetched = stored(readable(fetched), "readable")
-    _load(run_id, fetched, pending, ledger_root, store_root, landed_lines, max_records, carry_from, t0)
+    took = F.sum("elapsed_ms") if "elapsed_ms" in made.columns else F.lit(0)
+    fetch_ms = (made.where(F.col("attempt").between(1, max_attempts)).groupBy("name")
+                .agg(took.alias("fetch_ms")))
+    _load(run_id, fetched, pending, fetch_ms, ledger_root, store_root, landed_lines, max_records,
+          carry_from)
     written = read_ledger(spark, ledger_root).where(F.col("run_id") == run_id)
     if on_error == "raise":
         failed = written.where(F.col("status") == "failed").count()
@@ -163,9 +166,14 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
                           "run_id", "finished_at")
 
 
-def _load(run_id: int, fetched: DataFrame, pending: DataFrame, ledger_root: str, store_root: str,
-          landed_lines: Landed, max_records: int, carry_from: str, t0: float) -> None:
-    """Publish the records of the ``fetched`` names, then add a ledger row per ``pending`` shard."""
+def _load(run_id: int, fetched: DataFrame, pending: DataFrame, fetch_ms: DataFrame,
+          ledger_root: str, store_root: str, landed_lines: Landed, max_records: int,
+          carry_from: str) -> None:
+    """Publish the records of the ``fetched`` names, then add a ledger row per ``pending`` shard.
+
+    Shards are published together, so a shard's time is that of its attempts and, by its share
+    of the records, a part of the time that publishing took."""
+    t0 = time.monotonic()
     lines = landed_lines(fetched)
     good = fetched.join(landed.dump_files(lines).withColumnRenamed("file_name", "name"), "name")
     good_lines = lines.join(good.select(F.col("name").alias("file_name")), "file_name",
@@ -178,11 +186,14 @@ def _load(run_id: int, fetched: DataFrame, pending: DataFrame, ledger_root: str,
                           good.select(shard_key(F.col("name")).alias("shard_key")))
         counts = parted.groupBy(F.col("file_name").alias("name")).agg(
             F.count(F.lit(1)).alias("n_records"))
+        published = counts.agg(F.sum("n_records")).first()[0] or 1
         finished = dt.datetime.now(dt.timezone.utc)
-        elapsed = int((time.monotonic() - t0) * 1000)
+        ms_per_record = (time.monotonic() - t0) * 1000 / published
         ok = good.select("name").withColumn("is_ok", F.lit(True))
         n_records = F.coalesce(F.col("n_records"), F.lit(0)).cast("long")
+        elapsed = F.coalesce("fetch_ms", F.lit(0)) + n_records * F.lit(ms_per_record)
         rows = (pending.join(ok, "name", "left").join(counts, "name", "left")
+                .join(fetch_ms, "name", "left")
                 .select(F.lit(run_id).cast("long").alias("run_id"),
                         F.lit(finished).cast("timestamp").alias("finished_at"),
                         "name", "shard_key",
@@ -191,7 +202,7 @@ def _load(run_id: int, fetched: DataFrame, pending: DataFrame, ledger_root: str,
                         F.when(F.col("is_ok"), n_records).alias("n_records"),
                         F.when(F.col("is_ok"), parts_needed(n_records, max_records))
                         .alias("n_parts"),
-                        F.lit(elapsed).cast("long").alias("elapsed_ms")))
+                        elapsed.cast("long").alias("elapsed_ms")))
         rows.write.mode("append").parquet(ledger_root)
     finally:
         parted.unpersist()

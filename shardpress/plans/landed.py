@@ -44,8 +44,7 @@ def framing_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shard_page_counts(spark: SparkSession, tables_dir: str,
                       max_records: int = records.DEFAULT_MAX_RECORDS) -> DataFrame:
     """Complete and cut-off pages per landed file, and the parts it would publish."""
-    lines = _lines(spark, tables_dir)
-    return landed.shard_page_counts(lines, framing.frame_records(lines), max_records)
+    return landed.shard_page_counts(_lines(spark, tables_dir), max_records)
 
 
 def assign_parts(spark: SparkSession, tables_dir: str,
@@ -58,9 +57,9 @@ def assign_parts(spark: SparkSession, tables_dir: str,
 def part_summary(spark: SparkSession, tables_dir: str,
                  max_records: int = records.DEFAULT_MAX_RECORDS) -> DataFrame:
     """Records per part, parts per shard and each part's published name."""
-    parted = records.assign_parts(_records(spark, tables_dir), max_records)
-    return records.part_summary(parted).select("shard_key", "part_no", "n_records", "n_parts",
-                                               "part_name")
+    counts = shard_page_counts(spark, tables_dir, max_records)
+    return records.name_parts(landed.part_counts(counts, max_records)).select(
+        "shard_key", "part_no", "n_records", "n_parts", "part_name")
 
 
 def part_sizes(spark: SparkSession, tables_dir: str,

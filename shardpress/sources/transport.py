@@ -99,6 +99,8 @@ def download_once(url: str, landing: str, name: str, timeout_s: float,
     try:
         if "/" in name or ".." in name:
             raise ValueError(f"refused shard name: {name!r}")
+        if url is None:
+            raise LookupError("no enabled mirror lists this shard")
         with urllib.request.urlopen(url, timeout=timeout_s) as resp:
             row["status_code"] = getattr(resp, "status", None)
             row["content_type"] = resp.headers.get("Content-Type")
@@ -143,7 +145,7 @@ def _fetch_batches(landing: str, max_attempts: int, wait_s: tuple[float, float],
                     row = download_once(url, landing, name, timeout_s, content_types)
                     row.update(name=name, mirror_id=mirror_id, attempt=attempt)
                     out.append(row)
-                    if row["error"] is None and row["content_type"] in content_types:
+                    if url is None or row["error"] is None and row["content_type"] in content_types:
                         break
                     if attempt < max_attempts and max(wait_s) > 0:
                         time.sleep(random.uniform(*wait_s))
@@ -155,23 +157,34 @@ def fetch_shards(targets: DataFrame, landing: str, max_attempts: int = 3,
                  wait_s: tuple[float, float] = (300.0, 300.0), timeout_s: float = 60.0,
                  content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES,
                  slots: int | None = None) -> DataFrame:
-    """Download every (name, url, mirror_id) row into ``landing``; one row per attempt.
+    """Download every (name, url, mirror_id, lane) row into ``landing``; one row per attempt. A
+    row without a url was listed by no enabled mirror, and its one attempt says so.
 
-    ``slots`` bounds how many downloads run at once (the number of tasks). The result has
-    side effects, so callers write it out once before using it more than once.
+    ``slots`` bounds how many downloads run at once (the number of tasks). Rows of one mirror's
+    lane share a task, so no mirror serves more downloads at once than it has lanes. The result
+    has side effects, so callers write it out once before using it more than once.
     """
     ship_package(targets.sparkSession)
-    rows = targets.select("name", "url", F.col("mirror_id").cast("long"))
+    rows = targets.select("name", "url", F.col("mirror_id").cast("long"), "lane")
     if slots:
-        rows = rows.repartition(int(slots))
-    return rows.mapInPandas(_fetch_batches(landing, max_attempts, wait_s, timeout_s,
+        rows = rows.repartition(int(slots), "mirror_id", "lane")
+    return rows.drop("lane").mapInPandas(_fetch_batches(landing, max_attempts, wait_s, timeout_s,
                                            content_types), schemas.ATTEMPTS)
 
 
 def shard_targets(manifest: DataFrame, mirrors: DataFrame) -> DataFrame:
-    """Download targets: each manifest name under the enabled mirror whose listing named it.
+    """Download targets: each manifest name under the enabled mirror whose listing named it, in
+    one of the mirror's ``max_parallel`` lanes. Without such a mirror, ``url`` is null.
     The listing url is ``<mirror base><wiki>/latest/``; the shard sits beside the listing."""
     base = F.regexp_extract("url", r"^(.*/)[^/]+/latest/$", 1)
-    enabled = mirrors.where(F.col("enabled")).select(F.col("base_url").alias("base"), "mirror_id")
-    return (manifest.withColumn("base", base).join(enabled, "base")
-            .select("name", F.concat(F.col("url"), F.col("name")).alias("url"), "mirror_id"))
+    enabled = mirrors.where(F.col("enabled")).select(
+        F.col("base_url").alias("base"), "mirror_id", F.greatest("max_parallel", F.lit(1)).alias("lanes"))
+    url = F.when(F.col("lanes").isNotNull(), F.concat(F.col("url"), F.col("name")))
+    return (manifest.withColumn("base", base).join(enabled, "base", "left")
+            .select("name", url.alias("url"), "mirror_id",
+                    F.pmod(F.xxhash64("name"), F.coalesce("lanes", F.lit(1))).alias("lane")))
+
+
+def download_slots(mirrors: DataFrame) -> int:
+    """How many downloads the enabled mirrors allow at once, together; at least one."""
+    return int(mirrors.where(F.col("enabled")).agg(F.sum(F.greatest("max_parallel", F.lit(1)))).first()[0] or 1)

@@ -41,6 +41,21 @@ def test_fetch_lands_accepted_files_and_records_attempts(spark):
     assert not any(name.endswith(".tmp") for name in os.listdir(landing))
 
 
+def test_shards_of_disabled_mirrors_are_reported(spark):
+    manifest = spark.createDataFrame(
+        [("a.bz2", "file:///none/on/qawiki/latest/"), ("b.bz2", "file:///none/off/qawiki/latest/"),
+         ("c.bz2", "file:///none/unknown/qawiki/latest/")], "name string, url string")
+    mirrors = spark.createDataFrame([(1, "file:///none/on/", 3, True), (2, "file:///none/off/", 50, False)],
+                                    "mirror_id long, base_url string, max_parallel int, enabled boolean")
+    assert transport.download_slots(mirrors) == 3
+    rows = transport.fetch_shards(transport.shard_targets(manifest, mirrors),
+                                  local_path(scratch_path(spark, "landing")), max_attempts=2,
+                                  wait_s=(0.0, 0.0), slots=3).collect()
+    got = sorted((r.name, r.mirror_id, r.attempt, "no enabled mirror" in r.error) for r in rows)
+    assert got == [("a.bz2", 1, 1, False), ("a.bz2", 1, 2, False), ("b.bz2", None, 1, True),
+                   ("c.bz2", None, 1, True)]
+
+
 def test_ingest_from_mirrors_end_to_end(spark):
     from pyspark.sql import functions as F
 

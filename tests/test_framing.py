@@ -84,6 +84,18 @@ def test_random_files(spark, files, chunk, group):
            for r in framing.frame_records(lines_df(spark, rows), chunk_lines=chunk,
                                           carry_group=group).collect()}
     assert got == expected
+    counts = {r.file_name: (r.n_complete, r.n_incomplete)
+              for r in framing.count_records(lines_df(spark, rows), chunk_lines=chunk).collect()}
+    assert counts == {name: tuple(sum(f == name and ok == complete for (f, _), (_, ok, _) in expected.items())
+                                  for complete in (True, False)) for name, _, _ in rows}
+
+
+def test_counting_reads_marker_lines_only(spark, small):
+    from shardpress.plans import landed
+
+    plan = landed.shard_page_counts(spark, small)._jdf.queryExecution().executedPlan().toString()
+    scans = [part for part in plan.split("FileScan parquet")[1:] if "line:string" in part]
+    assert scans and all("In(line, [" in part for part in scans)
 
 
 def test_anomaly_counts(spark):
