@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from shardpress.session import stored
 
-#: Shorter lines say too little to be called repeats.
-MIN_WORDS = 5
 #: Shorter lines are removed as exact repeats only: one word is too large a part of them.
 MIN_WORDS_NEAR = 10
+#: A line with a character other than white space, of any script.
+NOT_BLANK = r"[^\s\p{Z}]"
 #: Tables of up to this many narrow rows are sent to every executor, larger ones are shuffled.
 BROADCAST_ROWS = 300_000
 
@@ -44,14 +44,17 @@ def _half_keys(line: Column, words: Column, of_words: Column) -> list[Column]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Lines of enough words, with their place and a 128-bit identity: the hashes of both halves."""
+    """Lines that are not blank, with their place and a 128-bit identity: the hashes of both halves.
+
+    A single word, which can be a whole line of a script without spaces, is hashed twice instead.
+    """
     lines = (docs.select(*_doc_key(), "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("line", F.trim("line"))
+             .withColumn("line", F.trim("line")).filter(F.col("line").rlike(NOT_BLANK))
              .withColumn("words", F.octet_length("line") + 1
-                         - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))))
-             .filter(F.col("words") >= MIN_WORDS))
+                         - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))))
     first, second = _half_keys(F.col("line"), F.col("words"), F.col("words"))
-    return lines.withColumn("first", first).withColumn("second", second)
+    return lines.withColumn("first", F.when(F.col("words") > 1, first).otherwise(
+        F.xxhash64(F.lit(2), "line"))).withColumn("second", second)
 
 
 def _near_candidates(unique: DataFrame) -> DataFrame:
@@ -133,9 +136,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` as one struct column ``document`` whose text has lost its repeated lines, with
     ``n_lines`` and ``n_removed``.
 
-    A line goes if an earlier one, by document id and then line number, equals it or is within
-    one word of it. Null ids come first. Words are the parts between single spaces; lines are
-    compared without spaces at their ends, and those under ``MIN_WORDS`` words are never touched.
+    A line goes if an earlier one, by document id and then line number, equals it, however short
+    it is, or is within one word of it. Null ids come first. Words are the parts between single
+    spaces; lines are compared without spaces at their ends, and blank ones are never touched.
     Rows repeated whole are one document: they keep the same lines. Null texts stay null, and an
     empty table gives no rows. ``n_chars``, if there, is counted anew.
     """
@@ -156,7 +159,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, and without the documents that were nothing else."""
-    return (dedup_lines(docs).filter((F.col("n_removed") == 0) | (F.trim("document.text") != ""))
+    return (dedup_lines(docs).filter((F.col("n_removed") == 0) | F.col("document.text").rlike(NOT_BLANK))
             .select("document.*"))
 
 

@@ -123,7 +123,7 @@ def without_repeats(texts):
         kept = []
         for line in texts[doc_id].split("\n"):
             words = line.strip(" ").split(" ")
-            if len(words) < line_dedup.MIN_WORDS:
+            if not line.strip():
                 kept.append(line)
                 continue
             near = any(words == e or min(len(words), len(e)) >= line_dedup.MIN_WORDS_NEAR
@@ -162,6 +162,13 @@ def test_line_dedup_of_odd_documents(odd_documents, no_documents):
     assert line_dedup.dedup_lines(no_documents).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_go_as_exact_repeats(make_documents):
+    text = "Contact us\n\n東京都は日本の首都であり、人口が最も多い都市です。\n \t\nHome"
+    docs = make_documents({1: text, 2: text, 3: "Home\n\nHome page\n東京都は日本の首都です。"})
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: text, 3: "\nHome page\n東京都は日本の首都です。"}
+
+
 def test_documents_of_repeats_alone_go(spark, make_documents):
     line = "this very line says the same thing in each document"
     docs = make_documents({1: line, 2: line, 3: f"{line}\nshort"})
