@@ -2,8 +2,9 @@
 
 Each document is measured once on its whole text. The hashes of its normalised lines go into a
 stored table; from it, lines are counted per host over distinct texts, so that copies of one
-document do not make its own lines look like boilerplate. Lines above the limit are taken out,
-and a document that loses most of its words that way is rejected.
+document do not make its own lines look like boilerplate. The limit is a share of the host's
+texts, so that a host is judged alike however much of it was collected. Lines above the limit are
+taken out, and a document that loses most of its words that way is rejected.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from shardpress.session import ship_package, stored
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-#: A line found in more distinct texts of one host than this is boilerplate.
-MAX_TEXTS_PER_LINE = 100
+#: A line found in more than this share of a host's distinct texts is boilerplate,
+MAX_TEXTS_PERCENT = 2
+#: unless no more texts than this have it, which on a small host can be chance.
+MAX_TEXTS_PER_LINE = 5
 #: A document must keep at least this share of its words once boilerplate lines are gone.
 MIN_KEPT_PERCENT = 30
 
@@ -81,7 +84,8 @@ def measure(text: str) -> tuple:
 
 
 def judge(docs: DataFrame, max_texts_per_line: int = MAX_TEXTS_PER_LINE,
-          min_kept_percent: int = MIN_KEPT_PERCENT) -> DataFrame:
+          min_kept_percent: int = MIN_KEPT_PERCENT,
+          max_texts_percent: float = MAX_TEXTS_PERCENT) -> DataFrame:
     """One row per document: its counts, ``boilerplate_words``, ``base_failed`` and ``kept``.
 
     ``source`` is the host; documents without one share the null host. A null text has no words
@@ -103,9 +107,13 @@ def judge(docs: DataFrame, max_texts_per_line: int = MAX_TEXTS_PER_LINE,
     documents = stored(docs.select("doc_id", "source", "text").mapInArrow(measured, MEASURES_DDL)
                        .withColumn("row", F.monotonically_increasing_id()), "line-hashes")
     lines = documents.select("row", "host", "text_hash", F.inline("lines"))
+    hosts = (documents.select("host", "text_hash").distinct()
+             .groupBy(F.col("host").alias("of_host")).agg(F.count(F.lit(1)).alias("host_texts")))
     frequent = (lines.select("host", "hash", "text_hash").distinct()
                 .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("texts"))
                 .filter(F.col("texts") > max_texts_per_line)
+                .join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
+                .filter(100 * F.col("texts") > max_texts_percent * F.col("host_texts"))
                 .select(F.col("host").alias("frequent_host"), F.col("hash").alias("frequent_hash")))
     removed = (lines.join(frequent, F.col("host").eqNullSafe(F.col("frequent_host"))
                           & (F.col("hash") == F.col("frequent_hash")), "left_semi")

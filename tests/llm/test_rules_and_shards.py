@@ -53,6 +53,23 @@ def test_boilerplate_is_counted_per_host_over_distinct_texts(make_documents):
     assert {r.doc_id for r in rows if not r.kept} == set(range(6))
 
 
+def test_boilerplate_is_found_alike_on_hosts_of_any_size(make_documents):
+    notice = " ".join(f"notice{k}" for k in range(60))
+    rare = " ".join(f"rare{k}" for k in range(60))
+    letters = str.maketrans("0123456789", "abcdefghij")  # digits do not tell lines apart
+    own = lambda i: " ".join(f"word{i}x{k}" for k in range(20)).translate(letters)
+
+    def host(first, size, source):
+        """A tenth of the texts have the notice, and one in a hundred has the rare line."""
+        start = lambda i: f"{notice}\n" if i % 10 == 0 else f"{rare}\n" if i % 100 == 1 else ""
+        return make_documents({first + i: start(i) + own(first + i) for i in range(size)}, source=source)
+
+    rows = line_frequency.judge(host(0, 100, "small").union(host(1000, 900, None))).collect()
+    with_notice = {*range(0, 100, 10), *range(1000, 1900, 10)}
+    assert {r.doc_id for r in rows if r.boilerplate_words} == with_notice
+    assert {r.doc_id for r in rows if not r.kept} == with_notice
+
+
 def test_every_document_has_a_shard_and_slot(spark, corpus):
     folder, texts = corpus
     rows = sharding.sharded_documents(spark, folder).collect()
