@@ -4,7 +4,8 @@ Three patterns find the secrets that announce themselves. The rest are found by
 look: a window slides along each candidate string, the counts of its characters are updated by
 the one that leaves and the one that enters, and the window's Shannon entropy follows from
 them. Each character class has its own threshold, because a random string of few symbols has
-less entropy. Strings on the allow-list, such as placeholders, are left out.
+less entropy. Strings on the allow-list, such as placeholders, are left out, and so are file
+paths: a slash is a base64 character too, so a path is told by its parts, which are words.
 """
 
 from __future__ import annotations
@@ -20,13 +21,22 @@ HEX = "[0-9a-f]{24,}"
 
 WINDOW_CHARS = 20
 #: Character classes: name, candidate strings (a digit and a letter at least), bits per character.
+#: At most one in a hundred random strings of ``WINDOW_CHARS`` characters has less than these.
 ENTROPY_CLASSES = (
-    ("entropy_hex", r"\b(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}\b", 3.0),
+    ("entropy_hex", r"\b(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{20,}\b", 2.9),
     ("entropy_base64", r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])(?=[A-Za-z+/_-]*[0-9])"
-                       r"[A-Za-z0-9+/_-]{20,}", 3.9),
+                       r"[A-Za-z0-9+/_-]{20,}", 3.64),
 )
-#: Candidates that hold one of these are placeholders, alphabets or file paths, not secrets.
-ALLOWED = r"(?i)example|sample|dummy|placeholder|xxxx|0123456|1234567|abcdefg|/.*/.*/|(.)\1{5}"
+#: The same for base64 candidates with letters of one case only, which have 36 symbols.
+ONE_CASE_BITS = 3.4
+#: Names made of words are not random, so they must have more.
+WORDS_BITS = 3.9
+#: Candidates that hold one of these are placeholders or alphabets, not secrets.
+ALLOWED = r"(?i)example|sample|dummy|placeholder|xxxx|0123456|1234567|abcdefg|(.)\1{5}"
+#: What names are made of: words, the last with or without a number, numbers, and parts of up to
+#: three characters.
+WORD = (r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,})(?:[0-9]{1,4}(?![A-Za-z0-9]))?"
+        r"|(?<![A-Za-z0-9])(?:[0-9]+|[A-Za-z0-9]{1,3})(?![A-Za-z0-9])")
 
 KINDS = ("assign", "access", "hex", *(name for name, _, _ in ENTROPY_CLASSES))
 MASK = "[SECRET]"
@@ -61,15 +71,10 @@ def window_entropy(value: Column, window: int = WINDOW_CHARS) -> Column:
     With counts c of the window's w characters, the entropy is log2(w) - sum(c log2 c) / w. A
     step changes two counts, and so two terms of the sum. Strings shorter than the window give 0.
     """
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
     term = lambda c: F.when(c > 1, c * F.log2(F.greatest(c, F.lit(1)))).otherwise(0.0)
-    counts = F.transform(F.sequence(F.lit(0), F.lit(127)), lambda code: F.size(
-        F.filter(F.slice(codes, 1, window), lambda c: c == code)))
-    total = F.aggregate(counts, F.lit(0.0), lambda s, c: s + term(c))
-    first = F.struct(counts.alias("counts"), total.alias("total"), total.alias("least"))
 
-    def slide(state: Column, at: Column) -> Column:
-        leaving, entering = F.get(codes, at - 1), F.get(codes, at + window - 1)
+    def slide(state: Column, step: Column) -> Column:
+        leaving, entering = step["leaving"], step["entering"]
         old, new = F.get(state["counts"], leaving), F.get(state["counts"], entering)
         after = F.when(leaving == entering, state["total"]).otherwise(
             state["total"] - term(old) + term(old - 1) - term(new) + term(new + 1))
@@ -78,13 +83,31 @@ def window_entropy(value: Column, window: int = WINDOW_CHARS) -> Column:
         return F.struct(moved.alias("counts"), after.alias("total"),
                         F.least(state["least"], after).alias("least"))
 
-    steps = F.filter(F.sequence(F.lit(0), F.greatest(F.length(value) - window, F.lit(0))),
-                     lambda at: at > 0)
-    entropy = F.log2(F.lit(float(window))) - F.aggregate(
-        steps, first, slide, lambda s: s["least"]) / window
+    def least_total(codes: Column) -> Column:
+        counts = F.transform(F.sequence(F.lit(0), F.lit(127)), lambda code: F.size(
+            F.filter(F.slice(codes, 1, window), lambda c: c == code)))
+        total = F.aggregate(counts, F.lit(0.0), lambda s, c: s + term(c))
+        first = F.struct(counts.alias("counts"), total.alias("total"), total.alias("least"))
+        steps = F.arrays_zip(F.slice(codes, 1, F.size(codes) - window).alias("leaving"),
+                             F.slice(codes, window + 1, F.size(codes)).alias("entering"))
+        return F.aggregate(steps, first, slide, lambda s: s["least"])
+
+    # An array of one, so that the codes are computed once and not at every step.
+    codes = F.array(F.transform(F.split(value, ""), lambda c: F.ascii(c)))
+    entropy = F.log2(F.lit(float(window))) - F.get(F.transform(codes, least_total), F.lit(0)) / window
     return F.when(F.length(value) >= window, entropy).otherwise(0.0)
 
 
+def _is_random(kind: str, bits: float, value: Column) -> Column:
+    """Whether a candidate's entropy reaches the limit for its characters, and it is no path."""
+    if kind != "entropy_base64":
+        return window_entropy(value) >= bits
+    words = ~F.regexp_replace(value, WORD, "").rlike("[A-Za-z0-9]")
+    one_case = (F.lower(value) == value) | (F.upper(value) == value)
+    limit = F.when(words, WORDS_BITS).when(one_case, ONE_CASE_BITS).otherwise(bits)
+    return ~(words & value.rlike("/.*/.*/")) & (window_entropy(value) >= limit)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` as one struct column ``document``, with ``base`` and ``spans``: the secrets that
     the patterns found, and those with the random-looking strings added, sorted by place.
@@ -100,10 +123,13 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                                  _located(text, HEX, "hex")))
     apart = lambda span: ~F.exists(F.col("base"), lambda b: (b["start"] < span["end"])
                                    & (span["start"] < b["end"]))
-    added = [F.filter(F.filter(_located(text, pattern, kind),
-                               lambda s: apart(s) & ~s["value"].rlike(ALLOWED)),
-                      lambda s, bits=bits: window_entropy(s["value"]) >= bits)
-             for kind, pattern, bits in ENTROPY_CLASSES]
+
+    def random_looking(kind: str, pattern: str, bits: float) -> Column:
+        candidates = F.filter(_located(text, pattern, kind),
+                              lambda s: apart(s) & ~s["value"].rlike(ALLOWED))
+        return F.filter(candidates, lambda s: _is_random(kind, bits, s["value"]))
+
+    added = [random_looking(*of_class) for of_class in ENTROPY_CLASSES]
     return (docs.select(F.struct("*").alias("document")).withColumn("base", base)
             .withColumn("spans", F.array_sort(F.concat("base", *added))))
 

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -57,6 +58,21 @@ def test_made_up_secrets(make_documents):
     assert {i for i, kinds in added.items() if kinds} == {4}
 
 
+def test_random_keys_are_found_and_paths_are_not(make_documents):
+    # Random strings made up for the test, in the place of keys.
+    rng = random.Random(4)
+    base64 = string.ascii_letters + string.digits + "+/"
+    alphabets = {20: base64, 86: base64, 400: base64, 21: string.ascii_lowercase + string.digits}
+    keys = [f"key {''.join(rng.choices(letters, k=size))} end" for size, letters in alphabets.items() for _ in range(200)]
+    paths = ["/usr/lib/python3/dist-packages/yaml/reader", "src/main/java/org/apache/HttpClient4/impl/Utils",
+             "/var/log/2024/01/17/web-server-03/access"]
+    found = {r.document.doc_id: [s.kind for s in r.spans]
+             for r in secrets.find_secrets(make_documents(keys + paths)).collect()}
+    for at, size in enumerate(alphabets):
+        assert sum(found[i] == ["entropy_base64"] for i in range(200 * at, 200 * at + 200)) >= 192, size
+    assert not any(found[i] for i in range(len(keys), len(found)))
+
+
 def test_window_entropy(spark):
     rng = random.Random(1)
     values = ["".join(rng.choice("abcdef0123456789XYZ"[:rng.randrange(1, 19)]) for _ in range(rng.randrange(1, 70)))
