@@ -29,6 +29,17 @@ def accept_responses(log: DataFrame,
         rejection_reason(F.col("error"), F.col("content_type"), content_types).alias("reason"))
 
 
+def accepted_names(made: DataFrame, sizes: DataFrame | None = None,
+                   content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES) -> DataFrame:
+    """Names with an accepted attempt. With ``sizes`` (name, size_bytes), a body of another length
+    than listed is not accepted, unless either is unknown."""
+    good = made.where(is_accepted(F.col("error"), F.col("content_type"), content_types))
+    if sizes is not None:
+        listed = sizes.groupBy("name").agg(F.max("size_bytes").alias("listed"))
+        good = good.join(listed, "name", "left").where(F.coalesce(F.col("bytes") == F.col("listed"), F.lit(True)))
+    return good.select("name").distinct()
+
+
 def tries(log: DataFrame, content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES) -> DataFrame:
     """Attempts numbered into tries: adds try_no (from 1, null before a name's first
     ``attempt = 1`` row) and accepted. The window runs per shard name, whose attempts are few."""

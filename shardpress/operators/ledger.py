@@ -1,7 +1,8 @@
-"""The run ledger: one row per shard per loader run, ``ok`` or ``failed``.
+"""The run ledger: one row per shard per loader run, ``ok``, ``failed`` or ``retired``.
 
 The ledger, not the store listing, decides what is done: a shard is loaded when it has an
-``ok`` row, and its latest row is the one with the greatest finished_at, then run_id.
+``ok`` row and its output wasn't retired since. Its latest row is the one with the greatest
+finished_at, then run_id.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ def distinct_rows(ledger: DataFrame) -> DataFrame:
 
 
 def ok_keys(ledger: DataFrame) -> DataFrame:
-    """Shard keys with an ``ok`` row."""
-    return ledger.where(F.col("status") == "ok").select("shard_key").distinct()
+    """Shard keys with an ``ok`` row and no later ``retired`` one."""
+    when = F.struct("finished_at", "run_id")
+    last = lambda status: F.max(F.when(F.col("status") == status, when))
+    return (ledger.where(F.col("status").isin("ok", "retired")).groupBy("shard_key")
+            .agg(last("ok").alias("loaded"), last("retired").alias("retired"))
+            .where("loaded IS NOT NULL AND (retired IS NULL OR loaded > retired)").select("shard_key"))
 
 
 def _latest_struct(cols):

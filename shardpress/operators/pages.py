@@ -88,10 +88,13 @@ def latest_revisions(catalog: DataFrame, *within: str) -> DataFrame:
                     "w.title", "n_copies"))
 
 
-def merge_latest_revisions(table: DataFrame, incoming: DataFrame) -> DataFrame:
-    """``table`` with the shards of ``incoming`` replaced, both with one row per page and shard.
-    Merging a shard again changes nothing, and batches may come in any order."""
-    return table.join(incoming.select("shard_key").distinct(), "shard_key", "left_anti").unionByName(incoming)
+def merge_latest_revisions(table: DataFrame, incoming: DataFrame, shards: DataFrame | None = None) -> DataFrame:
+    """``table`` with the ``shards`` (shard_key) of ``incoming`` replaced, both with one row per page
+    and shard. By default these are the shards that have pages in ``incoming``; name them to drop
+    the old pages of one that has none now. Merging a shard again changes nothing, and batches may
+    come in any order."""
+    replaced = (incoming if shards is None else shards).select("shard_key").distinct()
+    return table.join(replaced, "shard_key", "left_anti").unionByName(incoming)
 
 
 def latest_over_shards(table: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardpress.functions.names import is_part_file, store_key
-from shardpress.operators.ledger import latest_ok, ok_keys
+from shardpress.operators.ledger import distinct_rows, latest_ok, ok_keys
 
 DEFAULT_STORE = "/data/dumps/store"
 
@@ -115,3 +115,26 @@ def restart_reasons(manifest: DataFrame, ledger: DataFrame, listing: DataFrame,
               .otherwise(F.lit("new")))
     return (pending.join(ran, "shard_key", "left").join(stored, "shard_key", "left")
             .select("name", "shard_key", reason.alias("reason")))
+
+
+def ledger_part_audit(ledger: DataFrame, listing: DataFrame, lines: DataFrame,
+                      root: str = DEFAULT_STORE) -> DataFrame:
+    """Each ``ok`` row of the ledger against the part files that its shard has in the store now.
+
+    ``lines`` has the line count of each path. ``n_lines`` is 0 without files and null when a file was
+    not counted. ``parts_ok`` and ``records_ok`` are null when a side is unknown. ``is_latest`` marks the
+    shard's last ``ok`` row: the output of earlier ones may have been replaced since."""
+    ok = distinct_rows(ledger).where("status = 'ok'")
+    files = (direct_files(listing, root).join(lines, "path", "left")
+             .groupBy(store_key(F.col("file_name")).alias("shard_key"))
+             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("counted"),
+                  F.bool_and(F.col("n_lines").isNotNull()).alias("all_counted")))
+    last = ok.groupBy("shard_key").agg(F.max(F.struct("finished_at", "run_id")).alias("last"))
+    n_lines = F.when(F.col("n_files").isNull(), 0).when(F.col("all_counted"), F.col("counted"))
+    return (ok.join(files, "shard_key", "left").join(last, "shard_key")
+            .withColumn("n_lines", n_lines.cast("long"))
+            .withColumn("n_files", F.coalesce("n_files", F.lit(0)).cast("long"))
+            .select("run_id", "name", "shard_key", "n_parts", "n_files",
+                    (F.col("n_files") == F.col("n_parts")).alias("parts_ok"), "n_records", "n_lines",
+                    (F.col("n_lines") == F.col("n_records")).alias("records_ok"),
+                    (F.struct("finished_at", "run_id") == F.col("last")).alias("is_latest")))

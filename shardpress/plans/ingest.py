@@ -23,20 +23,19 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardpress import schemas
-from shardpress.functions.fetch import ACCEPTED_CONTENT_TYPES, is_accepted
+from shardpress.functions.fetch import ACCEPTED_CONTENT_TYPES
 from shardpress.functions.names import shard_key
 from shardpress.functions.text import trim_controls
 from shardpress.operators import attempts as attempt_ops
 from shardpress.operators import framing, landed, ledger, listing
-from shardpress.operators.landed import parts_needed
-from shardpress.operators.records import DEFAULT_MAX_RECORDS, assign_parts
+from shardpress.operators.records import DEFAULT_MAX_RECORDS
 from shardpress.session import scratch_path, stored
-from shardpress.sources import dumpfiles, store, tables, transport
+from shardpress.sources import store, tables, transport
+from shardpress.sources.remote import claim
 
 Fetch = Callable[[DataFrame], DataFrame]
 Landed = Callable[[DataFrame], DataFrame]
@@ -99,45 +98,30 @@ def mirror_fetch(manifest: DataFrame, mirrors: DataFrame, landing: str, max_atte
     return fetch
 
 
-def sound_files(landing: str) -> Landed:
-    """The ``readable`` step for files in a landing folder."""
-    return lambda names: transport.readable_shards(names, landing)
+def landed_from_files(landing: str) -> Landed:
+    """Landed files read from the landing folder; damaged ones have no lines, so they fail alone."""
+    return lambda names: transport.landed_lines(names, landing)
 
 
-def landed_from_files(spark: SparkSession, landing: str) -> Landed:
-    """Landed files read from the landing folder: only the given shards' files are scanned.
-    Their paths are built on the driver from the names, one short string per shard. Lines come
-    with their split as ``chunk`` and a split-ordered ``line_no``, which is all framing needs;
-    pair this with ``carry_from="lines"`` so the files are decompressed once."""
-    def landed_lines(names: DataFrame) -> DataFrame:
-        wanted = sorted(r.name for r in names.select("name").distinct().collect())
-        if not wanted:
-            return spark.createDataFrame([], schemas.DUMP_LINES)
-        paths = [f"{landing.rstrip('/')}/{name}" for name in wanted]
-        return dumpfiles.scan_lines(spark, paths).withColumnRenamed("seq", "line_no")
-    return landed_lines
-
-
-def _next_run_id(current: DataFrame) -> int:
-    top = current.agg(F.max("run_id")).first()[0]
-    return 1 if top is None else int(top) + 1
+def claim_run(spark: SparkSession, ledger_root: str, current: DataFrame) -> int:
+    """The next run id. Loads that start at the same time get different ones."""
+    run_id = (current.agg(F.max("run_id")).first()[0] or 0) + 1
+    while not claim(spark, f"{ledger_root}/_runs/{run_id}"):
+        run_id += 1
+    return run_id
 
 
 def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_root: str,
            fetch: Fetch, landed_lines: Landed, max_records: int = DEFAULT_MAX_RECORDS,
            max_attempts: int = 3, content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES,
-           on_error: str = "raise", carry_from: str = "markers",
-           readable: Landed | None = None) -> DataFrame:
+           on_error: str = "raise", check_sizes: bool = False) -> DataFrame:
     """Run one incremental load and return its ledger rows (name, shard_key, status,
-    n_records, n_parts, elapsed_ms, run_id, finished_at). ``carry_from`` is passed to the
-    framing: ``"markers"`` for line tables, ``"lines"`` for compressed landed files.
-
-    One damaged file would make the whole scan fail. ``readable`` picks the names whose files are
-    sound before it; the others are recorded as failed, and the rest is loaded."""
+    n_records, n_parts, elapsed_ms, run_id, finished_at). With ``check_sizes``, a download counts
+    only if it has the ``size_bytes`` that the manifest lists, where both are known."""
     if on_error not in ("raise", "record"):
         raise ValueError("on_error must be 'raise' or 'record'")
     current = read_ledger(spark, ledger_root)
-    run_id = _next_run_id(current)
+    run_id = claim_run(spark, ledger_root, current)
     names = manifest.select("name", shard_key(F.col("name")).alias("shard_key")).dropDuplicates(
         ["name"])
     pending = names.join(ledger.ok_keys(current), "shard_key", "left_anti")
@@ -146,17 +130,12 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
     attempts_root = scratch_path(spark, "attempts")
     fetch(safe).write.parquet(attempts_root)
     made = spark.read.parquet(attempts_root)
-    fetched = (made.where(is_accepted(F.col("error"), F.col("content_type"), content_types)
-                          & F.col("attempt").between(1, max_attempts))
-               .select("name").distinct())
-
-    if readable is not None:
-        fetched = stored(readable(fetched), "readable")
+    fetched = (attempt_ops.accepted_names(made.where(F.col("attempt").between(1, max_attempts)),
+                                          manifest if check_sizes else None, content_types))
     took = F.sum("elapsed_ms") if "elapsed_ms" in made.columns else F.lit(0)
     fetch_ms = (made.where(F.col("attempt").between(1, max_attempts)).groupBy("name")
                 .agg(took.alias("fetch_ms")))
-    _load(run_id, fetched, pending, fetch_ms, ledger_root, store_root, landed_lines, max_records,
-          carry_from)
+    load_shards(run_id, fetched, pending, fetch_ms, ledger_root, store_root, landed_lines, max_records)
     written = read_ledger(spark, ledger_root).where(F.col("run_id") == run_id)
     if on_error == "raise":
         failed = written.where(F.col("status") == "failed").count()
@@ -166,46 +145,29 @@ def ingest(spark: SparkSession, manifest: DataFrame, ledger_root: str, store_roo
                           "run_id", "finished_at")
 
 
-def _load(run_id: int, fetched: DataFrame, pending: DataFrame, fetch_ms: DataFrame,
-          ledger_root: str, store_root: str, landed_lines: Landed, max_records: int,
-          carry_from: str) -> None:
+def load_shards(run_id: int, fetched: DataFrame, pending: DataFrame, fetch_ms: DataFrame, ledger_root: str,
+                store_root: str, landed_lines: Landed, max_records: int = DEFAULT_MAX_RECORDS) -> None:
     """Publish the records of the ``fetched`` names, then add a ledger row per ``pending`` shard.
 
     Shards are published together, so a shard's time is that of its attempts and, by its share
     of the records, a part of the time that publishing took."""
     t0 = time.monotonic()
     lines = landed_lines(fetched)
-    good = fetched.join(landed.dump_files(lines).withColumnRenamed("file_name", "name"), "name")
-    good_lines = lines.join(good.select(F.col("name").alias("file_name")), "file_name",
-                            "left_semi")
-    parted = assign_parts(framing.frame_records(good_lines, carry_from=carry_from),
-                          max_records).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write_parts(parted, store_root, max_records,
-                          good.select(shard_key(F.col("name")).alias("shard_key")))
-        counts = parted.groupBy(F.col("file_name").alias("name")).agg(
-            F.count(F.lit(1)).alias("n_records"))
-        published = counts.agg(F.sum("n_records")).first()[0] or 1
-        finished = dt.datetime.now(dt.timezone.utc)
-        ms_per_record = (time.monotonic() - t0) * 1000 / published
-        ok = good.select("name").withColumn("is_ok", F.lit(True))
-        n_records = F.coalesce(F.col("n_records"), F.lit(0)).cast("long")
-        elapsed = F.coalesce("fetch_ms", F.lit(0)) + n_records * F.lit(ms_per_record)
-        rows = (pending.join(ok, "name", "left").join(counts, "name", "left")
-                .join(fetch_ms, "name", "left")
-                .select(F.lit(run_id).cast("long").alias("run_id"),
-                        F.lit(finished).cast("timestamp").alias("finished_at"),
-                        "name", "shard_key",
-                        F.when(F.col("is_ok"), F.lit("ok")).otherwise(F.lit("failed"))
-                        .alias("status"),
-                        F.when(F.col("is_ok"), n_records).alias("n_records"),
-                        F.when(F.col("is_ok"), parts_needed(n_records, max_records))
-                        .alias("n_parts"),
-                        elapsed.cast("long").alias("elapsed_ms")))
-        rows.write.mode("append").parquet(ledger_root)
-    finally:
-        parted.unpersist()
+    good = stored(fetched.join(landed.dump_files(lines).withColumnRenamed("file_name", "name"), "name"), "dumps")
+    good_lines = lines.join(good.select(F.col("name").alias("file_name")), "file_name", "left_semi")
+    counts = stored(landed.shard_page_counts(good_lines, max_records), "page-counts")
+    store.publish_records(framing.frame_records(good_lines), store_root, max_records, counts)
+    published = counts.agg(F.sum("n_complete")).first()[0] or 1
+    finished = dt.datetime.now(dt.timezone.utc)
+    ms_per_record = (time.monotonic() - t0) * 1000 / published
+    elapsed = F.coalesce("fetch_ms", F.lit(0)) + F.coalesce("n_complete", F.lit(0)) * F.lit(ms_per_record)
+    rows = (pending.join(counts.select(F.col("file_name").alias("name"), "n_complete", "n_parts"), "name", "left")
+            .join(fetch_ms, "name", "left")
+            .select(F.lit(run_id).cast("long").alias("run_id"),
+                    F.lit(finished).cast("timestamp").alias("finished_at"), "name", "shard_key",
+                    F.when(F.col("n_complete").isNotNull(), "ok").otherwise("failed").alias("status"),
+                    F.col("n_complete").alias("n_records"), "n_parts", elapsed.cast("long").alias("elapsed_ms")))
+    rows.write.mode("append").parquet(ledger_root)
 
 
 def _fresh_ledger(spark: SparkSession, tables_dir: str) -> str:
@@ -265,7 +227,7 @@ def ingest_until_complete(spark: SparkSession, tables_dir: str,
     start_root = scratch_path(spark, "start")
     start.write.parquet(start_root)
     start = spark.read.parquet(start_root)
-    seeded_max = _next_run_id(read_ledger(spark, ledger_root)) - 1
+    seeded_max = read_ledger(spark, ledger_root).agg(F.max("run_id")).first()[0] or 0
     numbered = attempt_ops.tries(log).where(F.col("try_no").isNotNull())
     try_counts = numbered.groupBy("name").agg(F.max("try_no").alias("n_tries"))
     landed_lines = landed_from_table(tables.dump_lines(spark, tables_dir))

@@ -263,3 +263,9 @@ def shard_size_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = listing.extract_manifest(listing.listing_lines(responses))
     return attempts.size_drift(entries, listing.discover_manifest(responses),
                                tables.fetch_log(spark, tables_dir))
+
+
+def ledger_part_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the store holds the part files and lines that each successful run reported."""
+    return store.ledger_part_audit(tables.run_ledger(spark, tables_dir), tables.store_files(spark, tables_dir),
+                                   tables.store_lines(spark, tables_dir))

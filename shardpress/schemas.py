@@ -50,6 +50,11 @@ STORE_FILES = T.StructType([
     T.StructField("modified", T.TimestampType()),
 ])
 
+STORE_LINES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("n_lines", T.LongType()),
+])
+
 SHARD_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),
@@ -73,6 +78,7 @@ TABLES = {
     "fetch_log": FETCH_LOG,
     "run_ledger": RUN_LEDGER,
     "store_files": STORE_FILES,
+    "store_lines": STORE_LINES,
     "shard_requests": SHARD_REQUESTS,
     "mirrors": MIRRORS,
 }

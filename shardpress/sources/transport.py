@@ -8,8 +8,11 @@ a wait between attempts. Each attempt yields one row of ``schemas.ATTEMPTS``.
 
 Names come from remote listings, so a name holding ``/`` or ``..`` is refused, and a ``.bz2``
 body that does not start with the bzip2 signature is not kept (it is recorded as an error).
-Landing paths are plain or ``file:`` paths here; other filesystems are reached through
-``pyarrow.fs``.
+The landing folder is found as Spark finds it, so a path without a scheme means the cluster's
+default filesystem and not each machine's own disk.
+
+A load reaches mirrors only through a transport: an object that turns requests for listings and
+shards into replies, table by table. ``HttpTransport`` is the one for live mirrors.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import datetime as dt
 import os
 import random
 import time
+import urllib.error
 import urllib.request
 import uuid
 
@@ -28,21 +32,19 @@ from pyspark.sql import functions as F
 
 from shardpress import schemas
 from shardpress.functions.fetch import ACCEPTED_CONTENT_TYPES
-from shardpress.session import ship_package
+from shardpress.session import ship_package, stored
+from shardpress.sources import dumpfiles
+from shardpress.sources.remote import full_address, open_folder
 
 CHUNK_BYTES = 1 << 20
 
 
 def _open_output(landing: str, name: str):
     """A writable stream for a temporary file beside ``<landing>/<name>``, and a commit step."""
-    import pyarrow.fs as pafs
-
-    fs, base = pafs.FileSystem.from_uri(landing) if "://" in landing else (
-        pafs.LocalFileSystem(), os.path.abspath(landing))
-    fs.create_dir(base, recursive=True)
+    fs, base = open_folder(landing, create=True)
     final = f"{base}/{name}"
     temp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-    stream = fs.open_output_stream(temp)
+    stream = fs.open_output_stream(temp, compression=None)
 
     def commit():
         fs.move(temp, final)
@@ -59,10 +61,7 @@ def _open_output(landing: str, name: str):
 
 def _unpacks(landing: str, name: str) -> bool:
     """Whether a landed bzip2 file can be decompressed to its end, read block by block."""
-    import pyarrow.fs as pafs
-
-    fs, base = pafs.FileSystem.from_uri(landing) if "://" in landing else (
-        pafs.LocalFileSystem(), os.path.abspath(landing))
+    fs, base = open_folder(landing)
     try:
         with fs.open_input_stream(f"{base}/{name}", compression=None) as raw, bz2.open(raw) as lines:
             while lines.read(CHUNK_BYTES):
@@ -75,10 +74,11 @@ def _unpacks(landing: str, name: str) -> bool:
 def readable_shards(names: DataFrame, landing: str) -> DataFrame:
     """The rows of ``names`` (one column, name) whose landed file is a whole bzip2 file."""
     ship_package(names.sparkSession)
+    address = full_address(names.sparkSession, landing)
 
     def check(batches):
         for pdf in batches:
-            yield pdf[[_unpacks(landing, name) for name in pdf["name"]]]
+            yield pdf[[_unpacks(address, name) for name in pdf["name"]]]
 
     return names.select("name").repartition("name").mapInPandas(check, "name string")
 
@@ -168,8 +168,9 @@ def fetch_shards(targets: DataFrame, landing: str, max_attempts: int = 3,
     rows = targets.select("name", "url", F.col("mirror_id").cast("long"), "lane")
     if slots:
         rows = rows.repartition(int(slots), "mirror_id", "lane")
-    return rows.drop("lane").mapInPandas(_fetch_batches(landing, max_attempts, wait_s, timeout_s,
-                                           content_types), schemas.ATTEMPTS)
+    return rows.drop("lane").mapInPandas(
+        _fetch_batches(full_address(targets.sparkSession, landing), max_attempts, wait_s, timeout_s, content_types),
+        schemas.ATTEMPTS)
 
 
 def shard_targets(manifest: DataFrame, mirrors: DataFrame) -> DataFrame:
@@ -188,3 +189,58 @@ def shard_targets(manifest: DataFrame, mirrors: DataFrame) -> DataFrame:
 def download_slots(mirrors: DataFrame) -> int:
     """How many downloads the enabled mirrors allow at once, together; at least one."""
     return int(mirrors.where(F.col("enabled")).agg(F.sum(F.greatest("max_parallel", F.lit(1)))).first()[0] or 1)
+
+
+def _fetch_page(url: str, timeout_s: float) -> tuple:
+    """One listing as a row of ``schemas.INDEX_PAGES``. Without any reply the status is 0."""
+    fetched_at = dt.datetime.now(dt.timezone.utc)
+    try:
+        with urllib.request.urlopen(url, timeout=timeout_s) as reply:
+            return url, fetched_at, reply.status or 200, reply.headers.get("Content-Type"), reply.read()
+    except urllib.error.HTTPError as error:
+        return url, fetched_at, error.code, error.headers.get("Content-Type"), error.read()
+    except Exception as error:
+        return url, fetched_at, 0, None, f"{type(error).__name__}: {error}".encode()
+
+
+def landed_lines(names: DataFrame, landing: str) -> DataFrame:
+    """Lines of the named shards' files in the landing folder, those of damaged archives left out.
+
+    Every archive is unpacked twice: to check it, since one damaged file would end the whole scan,
+    and to store its lines, which all later steps read. The files' paths are built from the names,
+    one short string per shard. A split is a ``chunk``, within which ``line_no`` follows file order.
+    """
+    spark = names.sparkSession
+    sound = sorted(r.name for r in readable_shards(names.select("name").distinct(), landing).collect())
+    if not sound:
+        return spark.createDataFrame([], schemas.DUMP_LINES)
+    lines = dumpfiles.scan_lines(spark, [f"{landing.rstrip('/')}/{name}" for name in sound])
+    return stored(lines.withColumnRenamed("seq", "line_no"), "landed-lines")
+
+
+class HttpTransport:
+    """Requests to live mirrors. Shards land in the folder ``landing``."""
+
+    def __init__(self, landing: str, slots: int, timeout_s: float = 60.0,
+                 content_types: tuple[str, ...] = ACCEPTED_CONTENT_TYPES):
+        self.landing, self.slots, self.timeout_s, self.content_types = landing, slots, timeout_s, content_types
+
+    def pages(self, urls: DataFrame) -> DataFrame:
+        """One request for each ``url``: a row of ``schemas.INDEX_PAGES``, failed or not."""
+        ship_package(urls.sparkSession)
+        timeout_s, columns = self.timeout_s, [f.name for f in schemas.INDEX_PAGES.fields]
+
+        def fetch(batches):
+            for pdf in batches:
+                for url in pdf["url"]:
+                    yield pd.DataFrame([_fetch_page(url, timeout_s)], columns=columns)
+
+        return urls.select("url").repartition(self.slots, "url").mapInPandas(fetch, schemas.INDEX_PAGES)
+
+    def shards(self, requests: DataFrame) -> DataFrame:
+        """One request for each row (name, url, mirror_id, lane): a row of ``schemas.ATTEMPTS``."""
+        return fetch_shards(requests, self.landing, 1, (0.0, 0.0), self.timeout_s, self.content_types, self.slots)
+
+    def lines(self, names: DataFrame) -> DataFrame:
+        """The lines of the named shards' landed files."""
+        return landed_lines(names, self.landing)

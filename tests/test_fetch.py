@@ -84,15 +84,14 @@ def test_ingest_from_mirrors_end_to_end(spark):
     fetch = ingest.mirror_fetch(manifest, mirrors, landing, max_attempts=2, wait_s=(0.0, 0.0),
                                 timeout_s=5, content_types=("text/plain",))
     result = ingest.ingest(spark, manifest, ledger_root, store_root, fetch,
-                           ingest.landed_from_files(spark, landing), max_records=2,
-                           content_types=("text/plain",), on_error="record",
-                           carry_from="lines")
+                           ingest.landed_from_files(landing), max_records=2,
+                           content_types=("text/plain",), on_error="record")
     got = {r.name: (r.status, r.n_records, r.n_parts) for r in result.collect()}
     assert got == {good: ("ok", 5, 3), fake: ("failed", None, None)}
     parts = store.written_parts(spark, store_root).where(F.col("shard_key") == good[:-4])
     assert sorted(r.n_records for r in parts.collect()) == [1, 2, 2]
     again = ingest.ingest(spark, manifest, ledger_root, store_root, fetch,
-                          ingest.landed_from_files(spark, landing), max_records=2,
+                          ingest.landed_from_files(landing), max_records=2,
                           content_types=("text/plain",), on_error="record")
     assert {r.name for r in again.collect()} == {fake}
 
@@ -114,8 +113,7 @@ def test_a_damaged_archive_fails_alone(spark):
                                 "attempt_id long, name string, attempt int, error string, content_type string")
     ledger_root, store_root = scratch_path(spark, "ledger"), scratch_path(spark, "store")
     result = ingest.ingest(spark, manifest, ledger_root, store_root, ingest.replay_fetch(log),
-                           ingest.landed_from_files(spark, landing), on_error="record",
-                           carry_from="lines", readable=ingest.sound_files(landing))
+                           ingest.landed_from_files(landing), on_error="record")
     assert {r.name: (r.status, r.n_records) for r in result.collect()} == {good: ("ok", 900), cut: ("failed", None)}
     assert ingest.read_ledger(spark, ledger_root).count() == 2
     assert [r.n_records for r in store.written_parts(spark, store_root).collect()] == [900]

@@ -57,9 +57,8 @@ def _records(spark, shard, n, truncated=False):
     return lines_df(spark, [(f"{shard}.bz2", i, line) for i, line in enumerate(lines)])
 
 
-def _files(root, shard):
-    folder = os.path.join(root, f"shard_key={shard}")
-    return sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
+def _files(spark, root, shard):
+    return sorted(r.path for r in store.stored_files(spark, root).collect() if r.file_name.split("-part-")[0] == shard)
 
 
 def test_publish_parts_and_replace_whole_shard(spark):
@@ -73,10 +72,10 @@ def test_publish_parts_and_replace_whole_shard(spark):
     lines = store.read_store(spark, root).where("shard_key = 'a'").orderBy("part_no", "line_in_part")
     assert [r.record for r in lines.collect()] == [
         f"<page> <id>{i}</id> </page>" for i in range(5)]
-    assert len(_files(root, "a")) == 3
+    assert len(_files(spark, root, "a")) == 3
     store.publish_records(framing.frame_records(_records(spark, "a", 1)), root, max_records=2)
-    assert len(_files(root, "a")) == 1
-    assert len(_files(root, "b")) == 1
+    assert len(_files(spark, root, "a")) == 1
+    assert len(_files(spark, root, "b")) == 1
     parts = sorted(tuple(r) for r in store.written_parts(spark, root).collect())
     assert parts == [("a", 0, "a", 1), ("b", 0, "b", 2)]
 
@@ -123,3 +122,48 @@ def test_a_shard_left_without_records_loses_its_old_parts(spark):
         store.write_record_table(records, table)
     assert [tuple(r) for r in store.written_parts(spark, root).collect()] == [("b", 0, "b", 2)]
     assert {r.shard_key for r in store.read_record_table(spark, table).collect()} == {"b"}
+
+
+def test_a_file_without_any_page_takes_the_place_of_its_shard(spark):
+    from shardpress.plans import keyed, publish
+
+    root, pages = scratch_path(spark, "test-store"), scratch_path(spark, "test-pages")
+    before = _records(spark, "a", 3).unionByName(_records(spark, "b", 2))
+    now = lines_df(spark, [("a.bz2", 0, "<mediawiki>"), ("a.bz2", 1, "</mediawiki>")])
+    for lines in (before, now):
+        publish.publish_lines(lines, root, max_records=2)
+        shards = lines.select(F.expr("left(file_name, 1)").alias("shard_key"))
+        table = keyed.upsert_latest_pages(spark, framing.frame_records(lines), pages, shards)
+    assert [tuple(r) for r in store.written_parts(spark, root).collect()] == [("b", 0, "b", 2)]
+    assert {r.shard_key for r in table.collect()} == {"b"}
+    assert {r.file_name for r in store.stored_files(spark, root).collect()} == {"b"}
+
+
+def test_files_of_another_loader_stay_until_their_shard_is_published(spark):
+    root = local_path(scratch_path(spark, "test-store"))
+    os.makedirs(root)
+    for name, body in (("a", b"old\n"), ("a-part-00000", b"old\n"), ("a.bz2", b"BZh"), ("b-part-00001", b""), ("c", b"1\n2\n")):
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(body)
+    listed = lambda: {(r.file_name, r.length, r.n_lines, r.from_load) for r in store.stored_files(spark, root).collect()}
+    assert listed() == {("a", 4, 1, False), ("a-part-00000", 4, 1, False), ("a.bz2", 3, None, False),
+                        ("b-part-00001", 0, 0, False), ("c", 4, 2, False)}
+    store.publish_records(framing.frame_records(_records(spark, "a", 3)), root, max_records=2)
+    size = len("<page> <id>0</id> </page>\n")
+    kept = {("a.bz2", 3, None, False), ("b-part-00001", 0, 0, False), ("c", 4, 2, False)}
+    assert listed() == kept | {("a-part-00000", 2 * size, 2, True), ("a-part-00001", size, 1, True)}
+    store.retire_shards(spark.createDataFrame([("a",), ("c",)], "shard_key string"), root)
+    assert listed() == kept - {("c", 4, 2, False)}
+    replaced = [os.path.basename(r.path) for r in store.replaced_files(spark, root).collect()]
+    assert len(replaced) == 5 and {"a", "a-part-00000", "c"} < set(replaced)
+    assert store.stored_files(spark, root + "-missing").count() == 0
+
+
+def test_every_part_is_one_file_in_order(spark):
+    root = scratch_path(spark, "test-store")
+    lines = _records(spark, "a", 50).unionByName(_records(spark, "b", 1))
+    store.publish_records(framing.frame_records(lines), root, max_records=7)
+    parts = store.stored_files(spark, root).collect()
+    assert sorted(r.n_lines for r in parts) == [1, 1] + [7] * 7
+    got = store.read_store(spark, root).where("shard_key = 'a'").orderBy("part_no", "line_in_part").collect()
+    assert [r.record for r in got] == [f"<page> <id>{i}</id> </page>" for i in range(50)]
