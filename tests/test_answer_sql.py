@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from shardpress.plans import keyed, landed, listings, publish, refresh
+from shardpress.plans import keyed, landed, listings, page_graph, publish, refresh
 from shardpress.plans.sql import answer_sql
 from shardpress.streaming import jobs as streaming
 from tests.helpers import assert_same, normalize, rows_of
@@ -24,7 +24,7 @@ OVERRIDES = {"ledger_latest": keyed.ledger_latest_table,
 def query_function(name):
     if name in OVERRIDES:
         return OVERRIDES[name]
-    for module in (landed, listings, publish, keyed, refresh, streaming):
+    for module in (landed, listings, publish, keyed, refresh, page_graph, streaming):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
