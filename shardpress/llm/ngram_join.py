@@ -11,8 +11,8 @@ sets must share a signature, so only documents with a common signature are compa
   differ by at most n / 4, and each difference breaks up at most two pairs.
 
 So a passage that thousands of documents quote brings none of them together by itself. What
-counts as frequent is read from a sketch of fixed size over all documents. It decides only how
-much is compared, never what is found.
+counts as frequent is read from a sketch over all documents, with about as many slots as they
+have words. It decides only how much is compared, never what is found.
 """
 
 from __future__ import annotations
@@ -31,9 +31,12 @@ from shardpress.llm.components import components
 from shardpress.session import ship_package, stored
 
 SHINGLE_WORDS = 5
-#: The sketch counts shingles in this many slots, stored in slices.
-SLOT_BITS = 22
+#: The sketch has two to this many slots, by the length of all texts, and is added up in slices.
+SLOT_BITS = (20, 26)
+WORD_BYTES = 6
 SLICES = 128
+#: Texts that a task turns into Python objects at a time.
+TEXTS = 512
 BROADCAST_ROWS = 300_000
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -85,57 +88,70 @@ def signatures(ordered: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate([rare, pairs])
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
 def frequent_slots(docs: DataFrame) -> np.ndarray:
-    """Which slots of the sketch hold a shingle that many documents have.
+    """Which slots of the sketch hold a shingle that many documents have, eight slots a byte.
 
     Every task counts its documents' shingles by slot. Slots well above the mean are frequent:
-    chance alone seldom fills them so.
+    chance alone seldom fills them so. The number of slots grows with the texts, so that the mean
+    stays near one and a few documents stand out in a corpus of any size; from two to the 26 slots
+    on, it takes more of them.
     """
-    slots = 1 << SLOT_BITS
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // WORD_BYTES).bit_length(), SLOT_BITS[0]), SLOT_BITS[1])
+    slots = 1 << bits
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.uint32)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(counts, (shingles(text) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), 1)
+        counts = np.zeros(slots, np.uint8)
+        for batch in _in_slices(batches):
+            found = [shingles(text) >> np.uint64(64 - bits) for text in batch.column(0).to_pylist()]
+            held, times = np.unique(np.concatenate(found), return_counts=True)
+            held = held.astype(np.int64)
+            counts[held] = np.minimum(counts[held] + times, 255)
         if counts.any():
-            slices = np.minimum(counts, 255).astype(np.uint8).reshape(SLICES, -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(SLICES), pa.int32()), pa.array([s.tobytes() for s in slices], pa.binary())],
-                names=["slice", "counts"])
+            compress = zstandard.ZstdCompressor(level=1).compress
+            for number, part in enumerate(counts.reshape(SLICES, -1)):
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([compress(part)], pa.binary())],
+                                                 names=["slice", "counts"])
 
     def summed(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(slots // SLICES, np.int64)
+        total, unpack = np.zeros(slots // SLICES, np.int64), zstandard.ZstdDecompressor().decompress
         for batch in batches:
             for counts in batch["counts"]:
-                total += np.frombuffer(counts, np.uint8)
-        yield pd.DataFrame({"slice": [key[0]], "counts": [total.tobytes()]})
+                total += np.frombuffer(unpack(counts), np.uint8)
+        mean = total.mean()
+        yield pd.DataFrame({"slice": [key[0]], "frequent": [np.packbits(total > mean + 3 * np.sqrt(mean) + 3).tobytes()]})
 
     rows = (docs.select("text").mapInArrow(counted, "slice int, counts binary").groupBy("slice")
-            .applyInPandas(summed, "slice int, counts binary").collect())  # SLICES rows of fixed size
-    counts = np.zeros((SLICES, slots // SLICES), np.int64)
+            .applyInPandas(summed, "slice int, frequent binary").collect())  # a bit per slot, 8 MB at most
+    frequent = np.zeros((SLICES, slots // SLICES // 8), np.uint8)
     for row in rows:
-        counts[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    mean = counts.mean()
-    return counts.ravel() > mean + 3 * np.sqrt(mean) + 4
+        frequent[row["slice"]] = np.frombuffer(row["frequent"], np.uint8)
+    return frequent.ravel()
 
 
 def _signed(docs: DataFrame) -> DataFrame:
     """Per document: ``node`` (a hash of its whole set, so equal sets share one), ``n_shingles``
     and ``signatures``. Documents without words have a null node."""
-    frequent = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent_slots(docs)))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_frequent = np.unpackbits(frequent.value).astype(bool)
-        for batch in batches:
+        bits = (len(frequent.value) * 8).bit_length() - 1
+        for batch in _in_slices(batches):
             rows = []
             for text in batch.column(1).to_pylist():
                 found = shingles(text)
-                slots = (found >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                slots = (found >> np.uint64(64 - bits)).astype(np.int64)
+                is_frequent = (frequent.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
                 node = _mixed(_mixed(found).sum(keepdims=True) + np.uint64(len(found)))
                 rows.append((int(node.view(np.int64)[0]) if len(found) else None, len(found),
-                             signatures(found, is_frequent[slots]).view(np.int64)))
-            nodes, sizes, signed = zip(*rows) if rows else ((), (), ())
+                             signatures(found, is_frequent).view(np.int64)))
+            nodes, sizes, signed = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(signed, pa.list_(pa.int64()))],
@@ -214,13 +230,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     signed = stored(_signed(docs), "signatures")
-    postings = (signed.filter("node IS NOT NULL")
+    postings = (signed.filter("node IS NOT NULL").dropDuplicates(["node"])  # copies would all meet in one task
                 .select("node", "n_shingles", F.explode("signatures").alias("signature"))
                 .repartition("signature"))
     shared = (postings.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                                 F.count(F.lit(1)).alias("holders"))
               .filter("low < high").select("signature", "holders"))
-    met = stored(postings.join(shared.hint("shuffle_hash"), "signature").distinct(), "met")
+    met = stored(postings.join(shared.hint("shuffle_hash"), "signature"), "met")
     # The text that near copies were made from has what most of them have, and so leads them.
     central = met.groupBy("node", "n_shingles").agg((F.sum("holders") / F.col("n_shingles")).alias("central"))
     leaders = (met.join(central.select("node", "central"), "node").groupBy("signature")
