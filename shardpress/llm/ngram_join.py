@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardpress.llm.components import components
@@ -88,6 +88,21 @@ def signatures(ordered: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate([rare, pairs])
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's shingles falls into each of 256 buckets, as four integers.
+
+    Two sets differ by at least as many shingles as they have buckets of different parity."""
+    odd = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(x: str, y: str) -> Column:
+    """Whether the parities of two sets allow an overlap of 80 in 100: such sets differ by at most a
+    ninth of their sizes' sum. ``x`` and ``y`` are structs of ``size`` and ``parity``."""
+    odd = [F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(4)]
+    return 9 * sum(odd[1:], odd[0]) <= F.col(f"{x}.size") + F.col(f"{y}.size")
+
+
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS):
@@ -136,8 +151,8 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """Per document: ``node`` (a hash of its whole set, so equal sets share one), ``n_shingles``
-    and ``signatures``. Documents without words have a null node."""
+    """Per document: ``node`` (a hash of its whole set, so equal sets share one), ``n_shingles``,
+    ``signatures`` and ``parity``. Documents without words have a null node."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,15 +165,15 @@ def _signed(docs: DataFrame) -> DataFrame:
                 is_frequent = (frequent.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
                 node = _mixed(_mixed(found).sum(keepdims=True) + np.uint64(len(found)))
                 rows.append((int(node.view(np.int64)[0]) if len(found) else None, len(found),
-                             signatures(found, is_frequent).view(np.int64)))
-            nodes, sizes, signed = zip(*rows)
+                             signatures(found, is_frequent).view(np.int64), parities(found)))
+            nodes, sizes, signed, parity = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(signed, pa.list_(pa.int64()))],
-                names=["doc_id", "text_hash", "node", "n_shingles", "signatures"])
+                 pa.array(signed, pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
+                names=["doc_id", "text_hash", "node", "n_shingles", "signatures", "parity"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        signed, "doc_id long, text_hash long, node long, n_shingles long, signatures array<long>")
+        signed, "doc_id long, text_hash long, node long, n_shingles long, signatures array<long>, parity array<long>")
 
 
 def _texts(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -226,7 +241,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     Copies and near copies form groups in which almost all pairs are similar. So each signature's
     group has a leader, and each document is first compared with the leader it meets most often,
     then with its others. Then the pairs that could still join two components are compared, all
-    of them.
+    that a sketch of either set doesn't rule out.
     """
     ship_package(docs.sparkSession)
     signed = stored(_signed(docs), "signatures")
@@ -255,17 +270,23 @@ def link_documents(docs: DataFrame) -> DataFrame:
     links = links.unionByName(_links(docs, signed, other_leaders))
     labelled = stored(met.join(components(links), "node", "left").select(
         "signature", "node", "n_shingles", F.coalesce("component", "node").alias("component")), "labelled")
-    groups = labelled.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
+    groups = labelled.groupBy("signature", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    # Texts with much in common share many signatures. Of those with the same holders, one will do.
     main = (groups.groupBy("signature").agg(F.max(F.struct("n", "component")).alias("largest"),
-                                            F.count(F.lit(1)).alias("groups"))
-            .filter("groups > 1").select("signature", F.col("largest.component").alias("main")))
-    mixed = labelled.join(main, "signature")
+                                            F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"),
+                                            F.bit_xor("members").alias("members"))
+            .filter("groups > 1").groupBy("members", "n", "largest").agg(F.min("signature").alias("signature"))
+            .select("signature", F.col("largest.component").alias("main")))
+    sets = signed.filter("node IS NOT NULL").select(
+        "node", F.struct(F.col("n_shingles").alias("size"), "parity").alias("set")).dropDuplicates(["node"])
+    mixed = stored(labelled.join(main, "signature").join(sets, "node")
+                   .select("signature", "node", "component", "main", "set"), "mixed")
     apart = mixed.filter("component <> main").select(
-        "signature", F.col("node").alias("x"), F.col("component").alias("x_component"),
-        F.col("n_shingles").alias("x_size"))
+        "signature", F.col("node").alias("x"), F.col("component").alias("x_component"), F.col("set").alias("x_set"))
     rest = stored(apart.join(mixed, "signature")
-                  .filter((F.col("component") != F.col("x_component"))
-                          & alike(F.col("n_shingles"), F.col("x_size")))
+                  .filter((F.col("component") != F.col("x_component")) & alike(F.col("set.size"), F.col("x_set.size"))
+                          & _may_be_similar("set", "x_set"))
                   .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
                   .join(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"],
                         "left_anti"), "other-pairs")

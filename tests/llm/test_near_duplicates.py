@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from shardpress.llm import line_dedup, ngram_join
@@ -175,3 +176,19 @@ def test_documents_of_repeats_alone_go(spark, make_documents):
     assert [(r.doc_id, r.text, r.n_chars) for r in line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [
         (1, line, len(line)), (3, "short", 5)]
     assert document(1, "x")[4] == 1
+
+
+def test_parities_never_rule_out_similar_sets(spark):
+    rng = np.random.default_rng(5)
+    rows, similar = [], []
+    for size in [1, 2, 5, 9, 30, 200, 3000] * 20:
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.concatenate([a[:size - int(rng.integers(0, size // 4 + 1))],
+                            rng.integers(0, 1 << 63, int(rng.integers(0, size // 4 + 1)), dtype=np.uint64)])
+        rows.append([(len(x), ngram_join.parities(x).tolist()) for x in (a, b)])
+        similar.append(ngram_join.overlap_enough(a, b))
+    pair = "struct<size: long, parity: array<long>>"
+    pairs = spark.createDataFrame(rows, f"a {pair}, b {pair}").coalesce(1)
+    kept = [r[0] for r in pairs.select(ngram_join._may_be_similar("a", "b")).collect()]
+    assert any(similar) and not all(kept)
+    assert all(keep for keep, alike in zip(kept, similar) if alike)
