@@ -19,6 +19,7 @@ from shardpress.functions.text import drop_one_cr
 SHARD_LINK_PATTERN = r'<a href="([a-z]+wiki-latest-pages-articles[0-9]+.xml-[0-9p]+.bz2)".*</a>.* (\d+)'
 
 MIB = 1_048_576
+LISTED_NUMBERS = 1_000_000
 
 
 def listing_lines(responses: DataFrame, default_charset: str = "utf-8") -> DataFrame:
@@ -155,7 +156,8 @@ def manifest_changes(responses: DataFrame) -> DataFrame:
 
 
 def shard_numbers(manifest: DataFrame) -> DataFrame:
-    """Per wiki: the highest shard number, distinct numbers, and numbers missing below it."""
+    """Per wiki: the highest shard number, distinct numbers, and numbers missing below it. Above
+    ``LISTED_NUMBERS``, which only a mistyped name has, ``missing`` is null."""
     number = F.regexp_extract("name", r"pages-articles([0-9]+)", 1).try_cast("bigint")
     per_wiki = (manifest.select(wiki_of(F.col("name")).alias("wiki"), number.alias("number"))
                 .where(F.col("number").isNotNull())
@@ -165,7 +167,7 @@ def shard_numbers(manifest: DataFrame) -> DataFrame:
                      F.collect_set("number").alias("present")))
     return per_wiki.select(
         "wiki", "max_number", "n_numbers",
-        F.when(F.col("max_number") >= 1, F.array_except(
+        F.when(F.col("max_number") > LISTED_NUMBERS, None).when(F.col("max_number") >= 1, F.array_except(
             F.sequence(F.lit(1).cast("bigint"), F.col("max_number")), F.col("present")))
         .otherwise(F.array().cast("array<bigint>")).alias("missing"))
 

@@ -84,3 +84,9 @@ def test_names_to_manifest_keeps_order_and_flags_invalid(spark):
     assert got == [("qawiki-latest-pages-articles1.xml-p1p2.bz2", 0, None, True),
                    ("../x.bz2", 2, None, False),
                    ("QAWIKI-latest-pages-articles2.xml-p3p4.bz2", 3, None, False)]
+
+
+def test_a_huge_shard_number_leaves_other_wikis_their_gaps(spark):
+    names = ["qawiki-latest-pages-articles99999999999.xml-p1p2.bz2", "qbwiki-latest-pages-articles3.xml-p1p2.bz2"]
+    rows = listing.shard_numbers(spark.createDataFrame([(n,) for n in names], "name string")).collect()
+    assert {r.wiki: r.missing for r in rows} == {"qawiki": None, "qbwiki": [1, 2]}
