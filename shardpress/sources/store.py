@@ -25,6 +25,7 @@ from shardpress.functions.names import part_name, store_key
 from shardpress.operators.landed import parts_needed
 from shardpress.operators.ordinals import global_order
 from shardpress.operators.records import DEFAULT_MAX_RECORDS, assign_parts
+from shardpress.session import stored
 from shardpress.sources import keyed
 from shardpress.sources.remote import list_files
 from shardpress.streaming.upsert import read_result
@@ -62,13 +63,14 @@ def publish_records(records: DataFrame, root: str, max_records: int = DEFAULT_MA
     spark = records.sparkSession
     if page_counts is None:
         page_counts = records.groupBy("shard_key").agg(F.count_if("complete").alias("n_complete"))
-    sizes = page_counts.select("shard_key", parts_needed(F.col("n_complete"), max_records).alias("n_parts"))
-    shards = global_order(sizes, ["shard_key"], sums=["n_parts"]).select(
-        "shard_key", F.lit(f"run-{uuid.uuid4().hex}").alias("folder"),
-        F.col("n_parts_before").cast("long").alias("first_part"), "n_parts")
+    sizes = stored(page_counts.select("shard_key", parts_needed(F.col("n_complete"), max_records).alias("n_parts")),
+                   "part-counts")  # sorting reads them twice
+    folder = f"run-{uuid.uuid4().hex}"
+    shards = stored(global_order(sizes, ["shard_key"], sums=["n_parts"]).select(
+        "shard_key", F.lit(folder).alias("folder"), F.col("n_parts_before").cast("long").alias("first_part"),
+        "n_parts"), "part-places")
     n_parts = shards.agg(F.max(F.col("first_part") + F.col("n_parts"))).first()[0]
     if n_parts:
-        folder = shards.select("folder").first()[0]
         part = (F.col("first_part") + F.col("part_no")).cast("int")
         (assign_parts(records, max_records).join(shards.select("shard_key", "first_part"), "shard_key")
          .select(part.alias("part"), "complete_seq", "record")
