@@ -2,9 +2,10 @@
 
 The text view sees what is written: how often each pair of neighbouring bytes occurs. The page
 view sees what the page is like: its source, language, length and the layout of its lines. Each
-view has a logistic regression. Over several rounds, each model labels the unlabelled documents
-it is surest about for the other one. At the end both are calibrated on labelled documents that
-neither has trained on, and their calibrated log-odds are combined into one score.
+view has a logistic regression. Over several rounds, each model scores all unlabelled documents
+and labels some of those it is sure about for the other one. At the end both are calibrated on
+labelled documents that neither has trained on, and their calibrated log-odds are combined into
+one score.
 """
 
 from __future__ import annotations
@@ -14,21 +15,24 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shardpress.session import ship_package
+from shardpress.session import ship_package, stored
 
-#: Training reads at most this many labelled and as many unlabelled documents, picked by hash.
+#: Training reads at most this many labelled documents, picked by hash.
 TRAINING_DOCUMENTS = 8_000
 ROUNDS = 4
-#: Of the unlabelled documents, the share that each view labels for the other in a round.
-EXCHANGED_SHARE = 0.05
+#: Each view labels at most this many documents for the other in a round, picked by hash from all
+#: those it is sure about. A fit happens in one process, so what it reads is bounded.
+EXCHANGED_DOCUMENTS = 400
 CONFIDENT = 0.95
 REJECT_BELOW = 0.5
 
 PAIR_BUCKETS = 512
 CATEGORY_BUCKETS = 32
+#: Number of features in each view.
+WIDTHS = {"words": PAIR_BUCKETS + 2, "page": 2 * CATEGORY_BUCKETS + 8}
 
 
 def text_view(data: bytes) -> np.ndarray:
@@ -90,83 +94,108 @@ def _log_odds(probabilities: list[np.ndarray]) -> np.ndarray:
     return np.log(clipped / (1 - clipped))
 
 
-def co_train(labelled: list[np.ndarray], labels: np.ndarray, unlabelled: list[np.ndarray],
-             rounds: int = ROUNDS) -> CoTrained:
-    """Fit both views. Each argument list has one feature matrix per view, rows aligned.
-
-    Every fourth labelled document of either kind is held back for calibration. With fewer than
-    20 labelled documents, or fewer than four of a kind, there is nothing to learn from: every
-    document scores near 1, so none is rejected.
-    """
-    held = np.zeros(len(labels), bool)
-    for kind in (0, 1):
-        held[np.flatnonzero(labels == kind)[3::4]] = True
-    if len(labels) < 20 or len(set(labels[held])) < 2:
-        bias = float(_log_odds([np.array([1.0])])[0, 0])
-        return CoTrained([np.append(np.zeros(x.shape[1]), bias) for x in labelled],
-                         np.array([0.5, 0.5, 0.0]))
-    pools = [(x[~held], labels[~held]) for x in labelled]
-    free = np.ones(len(unlabelled[0]), bool)
-    views = [fit(*pool) for pool in pools]
-    for _ in range(rounds):
-        quota = int(EXCHANGED_SHARE * len(free))
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = _probability(views[teacher], unlabelled[teacher])
-            sure = np.flatnonzero(free & (np.maximum(p, 1 - p) >= CONFIDENT))
-            sure = sure[np.argsort(-np.abs(p[sure] - 0.5), kind="stable")][:quota]
-            free[sure] = False
-            x, y = pools[pupil]
-            pools[pupil] = (np.vstack([x, unlabelled[pupil][sure]]), np.append(y, p[sure] > 0.5))
-        views = [fit(*pool) for pool in pools]
-    calibration = _log_odds([_probability(w, x[held]) for w, x in zip(views, labelled)])
-    return CoTrained(views, fit(calibration, labels[held]))
-
-
 def _features(text: str | None, lang: str | None, source: str | None) -> list[np.ndarray]:
     data = (text or "").encode()
     return [text_view(data), page_view(data, lang, source)]
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> list[dict]:
-    """Features of the sampled documents, each with its label or null."""
-    known = (labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)")
-             .groupBy("doc_id").agg(F.max("quality").alias("label"), F.min("quality").alias("low"))
-             .filter("label = low").select(F.col("doc_id").alias("label_id"), "label"))
-    ids = (docs.select("doc_id").filter("doc_id IS NOT NULL").distinct()
-           .join(known, F.col("doc_id") == F.col("label_id"), "left")
-           .select(F.col("doc_id").alias("label_id"), "label"))
-    picked = [ids.filter(kind).orderBy(F.xxhash64("label_id"), "label_id").limit(limit)
-              for kind in ("label IS NOT NULL", "label IS NULL")]
-    sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most twice ``limit`` rows
+def _matrices(columns: dict) -> list[np.ndarray]:
+    """One matrix per view from its stored features, a row per document."""
+    return [np.frombuffer(b"".join(columns[name]), np.float16).reshape(-1, width).astype(np.float32)
+            for name, width in WIDTHS.items()]
+
+
+def featurise(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``content`` (a hash that equal documents share) and both views' features."""
 
-    def featurised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, labels, *texts = (c.to_pylist() for c in batch.columns)
-            views = [_features(*row) for row in zip(*texts)]
+            rows = [_features(*row) for row in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(labels, pa.int32()),
-                 *(pa.array([v[k].tobytes() for v in views], pa.binary()) for k in (0, 1))],
-                names=["doc_id", "label", "words", "page"])
+                [*batch.columns[:2], *(pa.array([row[k].astype(np.float16).tobytes() for row in rows], pa.binary())
+                                       for k in (0, 1))], names=["doc_id", "content", *WIDTHS])
 
-    return (docs.select("doc_id", "text", "lang", "source").join(sample, F.col("doc_id") == F.col("label_id"))
-            .select("doc_id", "label", "text", "lang", "source").dropDuplicates(["doc_id"])
-            .mapInArrow(featurised, "doc_id long, label int, words binary, page binary")
-            .toPandas().sort_values("doc_id", kind="stable").to_dict("list"))
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text", "lang", "source").alias("content"),
+                       "text", "lang", "source").mapInArrow(
+        views, "doc_id long, content long, words binary, page binary")
 
 
-def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> CoTrained:
-    """Fit on at most ``limit`` labelled and ``limit`` unlabelled documents.
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents labelled 0 or 1, and never both."""
+    return (labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+            .agg(F.max("quality").cast("int").alias("label"), F.min("quality").alias("low"))
+            .filter("label = low").drop("low"))
 
-    Labels other than 0 and 1, and ids labelled both ways, are left out.
+
+def sure_documents(features: DataFrame, known: DataFrame, views: list[np.ndarray], taken: list[set[int]],
+                   number: int) -> DataFrame:
+    """Unlabelled documents that a view is sure about: ``teacher`` (the view), ``content``, ``label``
+    and both views' features.
+
+    Every unlabelled document is scored. Of the sure ones, a hash that differs between rounds
+    (``number``) picks up to ``EXCHANGED_DOCUMENTS`` for each view. Equal documents count once, and
+    those in ``taken`` were labelled by the view before.
+    """
+    earlier = [np.array(sorted(contents), np.int64) for contents in taken]
+
+    def taught(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            contents = batch.column("content").to_numpy()
+            by_view = _matrices({name: batch.column(name).to_pylist() for name in WIDTHS})
+            for teacher, (weights, matrix) in enumerate(zip(views, by_view)):
+                p = _probability(weights, matrix)
+                at = np.flatnonzero((np.maximum(p, 1 - p) >= CONFIDENT) & ~np.isin(contents, earlier[teacher]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(at)), pa.array(contents[at]),
+                     pa.array(np.full(len(at), teacher, np.int32)), pa.array((p[at] > 0.5).astype(np.int32))],
+                    names=["doc_id", "content", "teacher", "label"])
+
+    order = Window.partitionBy("teacher").orderBy(F.xxhash64(F.lit(number), "content"), "content")
+    chosen = (features.mapInArrow(taught, "doc_id long, content long, teacher int, label int")
+              .join(known, "doc_id", "left_anti").select("teacher", "content", "label")
+              .dropDuplicates(["teacher", "content"])
+              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= EXCHANGED_DOCUMENTS).drop("n"))
+    return (features.select("content", *WIDTHS).join(F.broadcast(chosen), "content")  # two views' picks
+            .dropDuplicates(["teacher", "content"]))
+
+
+def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS, rounds: int = ROUNDS) -> CoTrained:
+    """Fit both views on at most ``limit`` labelled documents and on what they label for each other.
+
+    Labels other than 0 and 1, and ids labelled both ways, are left out. Every fourth labelled
+    document of either kind is held back for calibration. With fewer than 20 labelled documents, or
+    fewer than four of a kind, there is nothing to learn from: every document scores near 1, so
+    none is rejected.
     """
     ship_package(docs.sparkSession)
-    sample = _training_sample(docs, labels, limit)
-    has_label = np.array([label == label and label is not None for label in sample["label"]], bool)
-    width = {"words": PAIR_BUCKETS + 2, "page": 2 * CATEGORY_BUCKETS + 8}
-    views = [np.frombuffer(b"".join(sample[name]), np.float32).reshape(-1, width[name])
-             for name in ("words", "page")]
-    known = np.array([label for label, has in zip(sample["label"], has_label) if has], np.float64)
-    return co_train([x[has_label] for x in views], known, [x[~has_label] for x in views])
+    known = known_labels(labels)
+    features = stored(featurise(docs), "features")
+    picked = (features.select("doc_id").distinct().join(known, "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    sample = (features.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])  # at most ``limit`` rows
+              .toPandas().sort_values("doc_id", kind="stable"))
+    labelled, kinds = _matrices(sample), sample["label"].to_numpy(np.float64)
+    held = np.zeros(len(kinds), bool)
+    for kind in (0, 1):
+        held[np.flatnonzero(kinds == kind)[3::4]] = True
+    if len(kinds) < 20 or len(set(kinds[held])) < 2:
+        bias = float(_log_odds([np.array([1.0])])[0, 0])
+        return CoTrained([np.append(np.zeros(width), bias) for width in WIDTHS.values()], np.array([0.5, 0.5, 0.0]))
+
+    pools = [(x[~held], kinds[~held]) for x in labelled]
+    views, taken = [fit(*pool) for pool in pools], [set(), set()]
+    for number in range(rounds):
+        sure = sure_documents(features, known, views, taken, number).toPandas().sort_values("content", kind="stable")
+        for teacher, pupil in ((0, 1), (1, 0)):
+            taught = sure[sure["teacher"] == teacher]
+            taken[teacher].update(taught["content"].tolist())
+            x, y = pools[pupil]
+            pools[pupil] = np.vstack([x, _matrices(taught)[pupil]]), np.append(y, taught["label"])
+        views = [fit(*pool) for pool in pools]
+    calibration = _log_odds([_probability(w, x[held]) for w, x in zip(views, labelled)])
+    return CoTrained(views, fit(calibration, kinds[held]))
 
 
 def score(docs: DataFrame, model: CoTrained) -> DataFrame:

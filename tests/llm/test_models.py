@@ -43,6 +43,25 @@ def test_accuracy_on_labels_left_out(spark, data_root):
     assert np.mean([(r.score >= 0.5) == bool(r.quality) for r in rows]) > 0.9
 
 
+def test_views_label_documents_from_the_whole_table(spark, make_documents, monkeypatch):
+    monkeypatch.setattr(cotraining, "EXCHANGED_DOCUMENTS", 60)
+    texts = good_and_bad(300) | {i: "the same text as many others" for i in range(300, 500)}
+    features = cotraining.featurise(make_documents(texts)).cache()
+    known = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, label int")
+    contents = {r.content: r.doc_id for r in features.collect()}
+    sure = [np.append(np.zeros(width), 9.0) for width in cotraining.WIDTHS.values()]
+    taken, found = [set(), set()], []
+    for number in range(6):
+        rows = cotraining.sure_documents(features, known, sure, taken, number).collect()
+        for r in rows:
+            assert r.label == 1 and r.content not in taken[r.teacher]
+        for teacher in (0, 1):
+            taken[teacher].update(r.content for r in rows if r.teacher == teacher)
+        found.append(len(rows))
+    assert found == [120, 120, 120, 120, 42, 0]  # 260 unlabelled texts and one that many share, for each view
+    assert {contents[c] for c in taken[0]} >= set(range(40, 300))
+
+
 def test_classifier_with_few_or_odd_rows(spark, odd_documents, no_documents):
     none = spark.createDataFrame([], LABELS)
     odd = spark.createDataFrame([(2, 1, 0, ""), (2, 0, 0, ""), (3, None, 0, ""), (None, 1, 0, ""), (4, 7, 0, "")], LABELS)
