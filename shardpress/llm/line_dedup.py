@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardpress.operators.ordinals import global_order
 from shardpress.session import stored
 
 #: Shorter lines are removed as exact repeats only: one word is too large a part of them.
@@ -70,37 +71,34 @@ def _near_repeats(lines: DataFrame, unique: DataFrame) -> DataFrame:
     wanted = _small(stored(_near_candidates(unique), "half-shared"))
     texts = lines.join(wanted, ["first", "second"], "left_semi").groupBy("first", "second").agg(
         F.min("line").alias("line"), F.min(F.struct("doc_id", "doc_a", "doc_b", "line_no")).alias("place"))
-    texts = stored(texts, "near-lines")
+    # One number stands for a line and for its place, so a variant's row is small.
+    texts = global_order(texts, ["place"]).select(
+        "first", "second", F.col("position").alias("number"), F.split("line", " ").alias("line_words"))
 
-    codes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+    codes = F.transform("line_words", lambda word: F.xxhash64(word))
     dropped = F.transform(F.sequence(F.lit(1), F.size("codes")), lambda at: F.struct(
         at.alias("at"), F.xxhash64(F.concat(F.slice("codes", 1, at - 1),
                                             F.slice("codes", at + 1, F.size("codes")))).alias("variant")))
     whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64("codes").alias("variant")))
     variants = stored(texts.withColumn("codes", codes).select(
-        "first", "second", "place", F.inline(F.concat(whole, dropped))), "variants")
+        "number", F.inline(F.concat(whole, dropped))), "variants")
 
     # Replaced word: both lines give the same variant at the same position.
     # Inserted word: a variant of the longer line is the whole of the shorter one.
-    witness = F.min(F.struct("place", "first", "second"))
     replaced = variants.filter("at > 0").groupBy("variant", "at").agg(
-        witness.alias("witness"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+        F.min("number").alias("witness"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     inserted = variants.groupBy("variant").agg(
-        F.min(F.when(F.col("at") == 0, F.struct("place", "first", "second"))).alias("short"),
-        F.min(F.when(F.col("at") > 0, F.struct("place", "first", "second"))).alias("long")
+        F.min(F.when(F.col("at") == 0, F.col("number"))).alias("short"),
+        F.min(F.when(F.col("at") > 0, F.col("number"))).alias("long")
     ).filter("short IS NOT NULL AND long IS NOT NULL")
     by_insertion = variants.join(inserted, "variant").withColumn(
         "witness", F.when(F.col("at") == 0, F.col("long")).otherwise(F.col("short")))
-    candidates = (variants.join(replaced, ["variant", "at"]).select("first", "second", "place", "witness")
-                  .unionByName(by_insertion.select("first", "second", "place", "witness"))
-                  .filter("witness.place < place")
-                  .groupBy("first", "second").agg(F.min("witness").alias("witness")))
-    earlier = texts.select(F.col("first").alias("w_first"), F.col("second").alias("w_second"),
-                           F.split("line", " ").alias("b"))
-    return (candidates.join(texts.select("first", "second", F.split("line", " ").alias("a")), ["first", "second"])
-            .join(earlier, (F.col("witness.first") == F.col("w_first"))
-                  & (F.col("witness.second") == F.col("w_second")))
-            .filter(within_one_word(F.col("a"), F.col("b"))).select("first", "second"))
+    candidates = (variants.join(replaced, ["variant", "at"]).select("number", "witness")
+                  .unionByName(by_insertion.select("number", "witness"))
+                  .filter("witness < number").groupBy("number").agg(F.min("witness").alias("witness")))
+    earlier = texts.select(F.col("number").alias("witness"), F.col("line_words").alias("earlier_words"))
+    return (candidates.join(texts, "number").join(earlier, "witness")
+            .filter(within_one_word(F.col("line_words"), F.col("earlier_words"))).select("first", "second"))
 
 
 def within_one_word(a: Column, b: Column) -> Column:
