@@ -77,8 +77,8 @@ def _near_repeats(lines: DataFrame, unique: DataFrame) -> DataFrame:
 
     codes = F.transform("line_words", lambda word: F.xxhash64(word))
     dropped = F.transform(F.sequence(F.lit(1), F.size("codes")), lambda at: F.struct(
-        at.alias("at"), F.xxhash64(F.concat(F.slice("codes", 1, at - 1),
-                                            F.slice("codes", at + 1, F.size("codes")))).alias("variant")))
+        at.alias("at"), F.xxhash64(F.slice("codes", 1, at - 1),  # as if hashed in one array
+                                   F.slice("codes", at + 1, F.size("codes"))).alias("variant")))
     whole = F.array(F.struct(F.lit(0).alias("at"), F.xxhash64("codes").alias("variant")))
     variants = stored(texts.withColumn("codes", codes).select(
         "number", F.inline(F.concat(whole, dropped))), "variants")
