@@ -31,6 +31,8 @@ REJECT_BELOW = 0.5
 
 PAIR_BUCKETS = 512
 CATEGORY_BUCKETS = 32
+#: Documents that a task turns into features at a time.
+SLICE_ROWS = 512
 #: Number of features in each view.
 WIDTHS = {"words": PAIR_BUCKETS + 2, "page": 2 * CATEGORY_BUCKETS + 8}
 
@@ -99,6 +101,13 @@ def _features(text: str | None, lang: str | None, source: str | None) -> list[np
     return [text_view(data), page_view(data, lang, source)]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that workers stay small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _matrices(columns: dict) -> list[np.ndarray]:
     """One matrix per view from its stored features, a row per document."""
     return [np.frombuffer(b"".join(columns[name]), np.float16).reshape(-1, width).astype(np.float32)
@@ -109,7 +118,7 @@ def featurise(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``content`` (a hash that equal documents share) and both views' features."""
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = [_features(*row) for row in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], *(pa.array([row[k].astype(np.float16).tobytes() for row in rows], pa.binary())
@@ -139,9 +148,7 @@ def sure_documents(features: DataFrame, known: DataFrame, views: list[np.ndarray
     earlier = [np.array(sorted(contents), np.int64) for contents in taken]
 
     def taught(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _slices(batches):
             contents = batch.column("content").to_numpy()
             by_view = _matrices({name: batch.column(name).to_pylist() for name in WIDTHS})
             for teacher, (weights, matrix) in enumerate(zip(views, by_view)):
@@ -205,15 +212,15 @@ def score(docs: DataFrame, model: CoTrained) -> DataFrame:
     """
     ship_package(docs.sparkSession)
 
-    @F.pandas_udf("score double, text_score double, page_score double")
-    def scored(text, lang, source):
-        import pandas as pd
+    names = ["score", "text_score", "page_score"]
 
-        views = [_features(*row) for row in zip(text, lang, source)]
-        stacked = [np.array([v[k] for v in views], np.float32).reshape(len(views), -1) for k in (0, 1)]
-        if not views:
-            return pd.DataFrame({"score": [], "text_score": [], "page_score": []}, dtype=float)
-        return pd.DataFrame(dict(zip(("score", "text_score", "page_score"), model.scores(stacked))))
+    @F.arrow_udf("score double, text_score double, page_score double")
+    def scored(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
+        columns = [np.zeros((3, 0))]
+        for part in _slices([pa.RecordBatch.from_arrays([text, lang, source], names=["text", "lang", "source"])]):
+            views = [_features(*row) for row in zip(*(c.to_pylist() for c in part.columns))]
+            columns.append(np.stack(model.scores([np.stack([v[k] for v in views]) for k in (0, 1)])))
+        return pa.StructArray.from_arrays([pa.array(c) for c in np.hstack(columns)], names=names)
 
     return (docs.select(F.struct("*").alias("document"), scored("text", "lang", "source").alias("s"))
             .select("document", "s.*"))
