@@ -72,6 +72,13 @@ MIRRORS = T.StructType([
     T.StructField("enabled", T.BooleanType()),
 ])
 
+WIKI_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("wiki", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
+
 TABLES = {
     "dump_lines": DUMP_LINES,
     "index_pages": INDEX_PAGES,
@@ -81,6 +88,7 @@ TABLES = {
     "store_lines": STORE_LINES,
     "shard_requests": SHARD_REQUESTS,
     "mirrors": MIRRORS,
+    "wiki_pages": WIKI_PAGES,
 }
 
 # One row per download attempt made by the fetch stage.

@@ -46,3 +46,7 @@ def shard_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mirrors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "mirrors")
+
+
+def wiki_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "wiki_pages")

@@ -6,13 +6,13 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from shardpress.plans import keyed, landed, listings, page_graph, publish, refresh
+from shardpress.plans import articles, keyed, landed, listings, page_graph, publish, refresh
 from shardpress.plans.sql import answer_sql
 from shardpress.streaming import jobs as streaming
 from tests.helpers import assert_same, normalize, rows_of
 
 TABLES = ["dump_lines", "index_pages", "fetch_log", "run_ledger", "store_files", "store_lines",
-          "shard_requests", "mirrors"]
+          "shard_requests", "mirrors", "wiki_pages"]
 
 # Queries whose input is built from the tables first are checked with that builder.
 BUILT_INPUT = {"read_records", "read_dump_lines"}
@@ -24,7 +24,7 @@ OVERRIDES = {"ledger_latest": keyed.ledger_latest_table,
 def query_function(name):
     if name in OVERRIDES:
         return OVERRIDES[name]
-    for module in (landed, listings, publish, keyed, refresh, page_graph, streaming):
+    for module in (landed, listings, publish, keyed, refresh, page_graph, articles, streaming):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
