@@ -45,11 +45,12 @@ def compress(ids: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         if len(symbols) < 2 or free <= 0:
             break
         pairs = symbols[:-1].astype(np.uint32) << np.uint32(16) | symbols[1:]
-        buckets = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS)
+        buckets = ((pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - HASH_BITS)).astype(np.intp)
         example = np.zeros(1 << HASH_BITS, np.uint32)
         example[buckets] = pairs
-        chosen = (example[buckets] == pairs) & ~doc_ends[:-1]
-        counts = np.bincount(buckets[chosen], minlength=1 << HASH_BITS)
+        chosen = np.flatnonzero((example[buckets] == pairs) & ~doc_ends[:-1])
+        buckets = buckets[chosen]
+        counts = np.bincount(buckets, minlength=1 << HASH_BITS)
         frequent = np.flatnonzero(counts >= MIN_PAIRS)
         if not len(frequent):
             break
@@ -57,11 +58,13 @@ def compress(ids: np.ndarray, doc_ends: np.ndarray) -> tuple[np.ndarray, np.ndar
             frequent = frequent[np.argsort(-counts[frequent], kind="stable")[:free]]
         number = np.zeros(1 << HASH_BITS, np.uint32)
         number[frequent] = FIRST_RULE + len(rules) + np.arange(len(frequent))
-        at = np.flatnonzero(chosen & (number[buckets] > 0))
+        numbers = number[buckets]
+        at, numbers = chosen[numbers > 0], numbers[numbers > 0]
         # Pairs that overlap form runs of neighbouring places: every second one is replaced.
         starts = np.concatenate([[True], np.diff(at) > 1])
-        at = at[(at - at[starts][np.cumsum(starts) - 1]) % 2 == 0]
-        symbols[at] = number[buckets[at]]
+        replaced = (at - at[starts][np.cumsum(starts) - 1]) % 2 == 0
+        at = at[replaced]
+        symbols[at] = numbers[replaced]
         rules = np.vstack([rules, np.stack([example[frequent] >> 16, example[frequent] & 0xFFFF],
                                            axis=1).astype(np.uint16)])
         kept = np.ones(len(symbols), bool)

@@ -2,7 +2,7 @@
 
 The library spends most of its time on words it has met before. A text is therefore cut where
 its tokenizer always cuts, before a space that follows a non-space, and the ids of each piece
-are remembered in the Python worker, up to ``CACHE_ENTRIES`` pieces. Joining the ids of the
+are remembered in the Python worker. Joining the ids of the
 pieces gives exactly the ids of the whole text.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import regex
@@ -50,6 +51,21 @@ def _byte_letters() -> dict[int, str]:
     return dict(zip(every_byte.encode(), level.pre_tokenize_str(every_byte)[0][0]))
 
 
+def _remembered(memory: dict[str, bytes], keys: list[str], compute: Callable[[str], bytes]) -> bytes:
+    """The joined ids of all ``keys``. New ones are computed and stay in ``memory``, a plain dictionary
+    of strings and bytes, because Python's garbage collector leaves such a one alone."""
+    try:
+        return b"".join(map(memory.__getitem__, keys))
+    except KeyError:
+        new = set(keys).difference(memory)
+    if len(memory) + len(new) > CACHE_ENTRIES:
+        memory.clear()
+        new = set(keys)
+    for key in new:
+        memory[key] = compute(key)
+    return b"".join(map(memory.__getitem__, keys))
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering the pieces it has met."""
 
@@ -63,43 +79,44 @@ class PieceEncoder:
         self._tokenize = tokenizer.model.tokenize
         self._letters = _byte_letters()
         self._split = regex.compile(split)
+        self._word_start = " a".index(self._split.findall(" a")[0])  # 0 if words keep the space before them
         self._words: dict[str, bytes] = {}
         self._pieces: dict[str, bytes] = {}
+        self._spaced: dict[str, bytes] = {}  # pieces by what follows their space
 
     def _cut(self, text: str) -> list[str]:
         if self._normalizer is not None:
             # For ASCII the normalizer only folds case; white space is dropped by the split.
             text = text.lower() if text.isascii() else self._normalizer.normalize_str(text)
+        if text[:1] == " " and text[1:].isalpha():  # most pieces; the pattern would find the same
+            return [text[self._word_start:]]
         return self._split.findall(text)
 
-    def _learn_words(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self._words]
-        if len(self._words) + len(new) > CACHE_ENTRIES:
+    def _word_ids(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():  # of these, only the space has another letter
+            letters = word.replace(" ", self._letters[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(self._letters)
+        if len(self._words) >= CACHE_ENTRIES:
             self._words.clear()
-            new = list(words)
-        for word in new:
-            tokens = self._tokenize(word.encode().decode("latin-1").translate(self._letters))
-            self._words[word] = array("I", [token.id for token in tokens]).tobytes()
-
-    def _learn_pieces(self, new: list[str]) -> None:
-        for piece in filter(UNSETTLED.search, new):
-            self._pieces[piece] = array("I", self._library.encode(piece, add_special_tokens=False).ids).tobytes()
-        new = [piece for piece in new if piece not in self._pieces]
-        cut = [self._cut(piece) for piece in new]
-        self._learn_words({word for words in cut for word in words})
-        for piece, words in zip(new, cut):
-            self._pieces[piece] = b"".join(map(self._words.__getitem__, words))
+        ids = self._words[word] = array("I", [token.id for token in self._tokenize(letters)]).tobytes()
+        return ids
+
+    def _piece_ids(self, piece: str) -> bytes:
+        if not piece.isascii() and UNSETTLED.search(piece):
+            return array("I", self._library.encode(piece, add_special_tokens=False).ids).tobytes()
+        return b"".join([self._words.get(word) or self._word_ids(word) for word in self._cut(piece)])
+
+    def _spaced_ids(self, piece: str) -> bytes:
+        return self._piece_ids(" " + piece)
 
     def encode(self, text: str) -> bytes:
         """The ids of one whole text."""
-        cut = pieces(text)
-        new = {piece for piece in cut if piece not in self._pieces}
-        if len(self._pieces) + len(new) > CACHE_ENTRIES:
-            self._pieces.clear()
-            new = set(cut)
-        if new:
-            self._learn_pieces(list(new))
-        return b"".join(map(self._pieces.__getitem__, cut))
+        if SPACE_RUN.search(text):
+            return _remembered(self._pieces, pieces(text), self._piece_ids)
+        first, *spaced = text.split(" ")
+        return (_remembered(self._pieces, [first], self._piece_ids)
+                + _remembered(self._spaced, spaced, self._spaced_ids))
 
 
 @lru_cache(maxsize=4)
