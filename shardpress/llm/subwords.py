@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 
 import regex
 
@@ -51,6 +52,13 @@ def _byte_letters() -> dict[int, str]:
     return dict(zip(every_byte.encode(), level.pre_tokenize_str(every_byte)[0][0]))
 
 
+def _make_room(memory: dict[str, bytes], wanted: int = 1) -> None:
+    """Forget the older half of a full memory."""
+    if len(memory) + wanted > CACHE_ENTRIES:
+        for key in list(islice(memory, len(memory) // 2)):
+            del memory[key]
+
+
 def _remembered(memory: dict[str, bytes], keys: list[str], compute: Callable[[str], bytes]) -> bytes:
     """The joined ids of all ``keys``. New ones are computed and stay in ``memory``, a plain dictionary
     of strings and bytes, because Python's garbage collector leaves such a one alone."""
@@ -58,12 +66,11 @@ def _remembered(memory: dict[str, bytes], keys: list[str], compute: Callable[[st
         return b"".join(map(memory.__getitem__, keys))
     except KeyError:
         new = set(keys).difference(memory)
-    if len(memory) + len(new) > CACHE_ENTRIES:
-        memory.clear()
-        new = set(keys)
-    for key in new:
-        memory[key] = compute(key)
-    return b"".join(map(memory.__getitem__, keys))
+    ids = {key: compute(key) for key in new}
+    encoded = b"".join([memory.get(key) or ids[key] for key in keys])
+    _make_room(memory, len(ids))
+    memory.update(ids)
+    return encoded
 
 
 class PieceEncoder:
@@ -97,8 +104,7 @@ class PieceEncoder:
             letters = word.replace(" ", self._letters[32])
         else:
             letters = word.encode().decode("latin-1").translate(self._letters)
-        if len(self._words) >= CACHE_ENTRIES:
-            self._words.clear()
+        _make_room(self._words)
         ids = self._words[word] = array("I", [token.id for token in self._tokenize(letters)]).tobytes()
         return ids
 
