@@ -21,10 +21,10 @@ CHANGE = 1e-6
 
 
 def newest_pages(records: DataFrame) -> DataFrame:
-    """The newest revision of every page with its record: wiki, page_id, title, record."""
+    """The newest revision of every page with its record: wiki, page_id, title, rev_id, record."""
     records = stored(records.where("complete").select("shard_key", "record_seq", "record", "complete"), "records")
-    newest = latest_revisions(page_catalog(records)).select("wiki", "page_id", "title", "shard_key", "record_seq")
-    return newest.join(records, ["shard_key", "record_seq"]).select("wiki", "page_id", "title", "record")
+    newest = latest_revisions(page_catalog(records)).select("wiki", "page_id", "title", "rev_id", "shard_key", "record_seq")
+    return newest.join(records, ["shard_key", "record_seq"]).select("wiki", "page_id", "title", "rev_id", "record")
 
 
 def page_text(record: Column) -> Column:

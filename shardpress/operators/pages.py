@@ -6,10 +6,10 @@ projection inside the JVM. Missing or non-numeric fields are null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardpress.functions.names import page_range, wiki_of
+from shardpress.functions.names import page_range, shard_key, wiki_of
 
 
 def _first(record: Column, pattern: str) -> Column:
@@ -107,6 +107,23 @@ def latest_over_shards(table: DataFrame) -> DataFrame:
                     "w.title", F.col("n_copies").cast("long")))
 
 
+def page_changes(catalog: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The pages that each successful run of the ``ledger`` added or brought up to date: run_id, wiki,
+    page_id, change (``new`` or ``updated``), rev_id, rev_ts, old_rev_id.
+
+    A newer revision has a greater rev_ts, then rev_id, nulls lowest. What a file holds counts for the
+    first run that loaded it, since loading it again changes nothing. So a page has as many rows to
+    compare as files hold it, however often these were loaded."""
+    first_runs = (ledger.where("status = 'ok'").groupBy(shard_key(F.col("name")).alias("shard_key"))
+                  .agg(F.min("run_id").alias("run_id")))
+    brought = (catalog.where("page_id IS NOT NULL").join(first_runs, "shard_key").groupBy("run_id", "wiki", "page_id")
+               .agg(F.max(F.struct("rev_ts", "rev_id")).alias("rev")))
+    earlier = Window.partitionBy("wiki", "page_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (brought.withColumn("old", F.max("rev").over(earlier)).where("old IS NULL OR rev > old")
+            .select("run_id", "wiki", "page_id", F.when(F.col("old").isNull(), "new").otherwise("updated").alias("change"),
+                    "rev.rev_id", "rev.rev_ts", F.col("old.rev_id").alias("old_rev_id")))
+
+
 def approx_distinct_pages(catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per wiki: an estimate of distinct page ids (HyperLogLog++) and the exact record count."""
     return (catalog.where(F.col("page_id").isNotNull()).groupBy("wiki")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shardpress.functions.names import shard_key
 from shardpress.operators import framing, landed
+from shardpress.operators.page_graph import newest_pages
 from shardpress.operators.records import DEFAULT_MAX_RECORDS, line_digests, shard_checksums
 from shardpress.session import scratch_path
-from shardpress.sources import store, tables
+from shardpress.sources import snapshot, store, tables
 
 
 def publish_lines(lines: DataFrame, root: str, max_records: int = DEFAULT_MAX_RECORDS) -> None:
@@ -68,3 +69,12 @@ def part_file_audit(spark: SparkSession, tables_dir: str, max_records: int = DEF
         F.coalesce(F.col("e.n_records"), F.lit(0)).cast("long").alias("n_expected"),
         F.col("p.sha256").alias("published_sha256"), F.col("e.sha256").alias("expected_sha256"),
         F.coalesce(F.col("p.sha256") == F.col("e.sha256"), F.lit(False)).alias("ok"))
+
+
+def publish_snapshot(spark: SparkSession, tables_dir: str, max_records: int = DEFAULT_MAX_RECORDS,
+                     root: str | None = None) -> DataFrame:
+    """Write every page once, in its newest revision, and return where each one lies in its part."""
+    root = root or scratch_path(spark, "snapshot")
+    pages = newest_pages(framing.frame_records(tables.dump_lines(spark, tables_dir)))
+    snapshot.publish_snapshot(pages, root, max_records)
+    return snapshot.page_index(spark, root)
