@@ -5,7 +5,9 @@ trees at once: one priority queue holds the unvisited branches of the whole fore
 first, and the walk ends when the leaves it has reached hold enough vectors. Queries and
 vectors then meet leaf by leaf, and exact distances rank what was found.
 
-The trees are fitted on a bounded sample. Every vector is indexed, in one leaf of each tree.
+The trees are fitted on a bounded sample. Every vector is indexed, in one leaf of each tree. How far
+a walk goes is measured, not set: some sampled queries are compared with every vector, and walks go
+as far as it takes to find the wanted part of their true neighbours.
 """
 
 from __future__ import annotations
@@ -25,11 +27,10 @@ NEIGHBOURS = 10
 TREES = 12
 #: Vectors that a leaf should hold.
 LEAF_VECTORS = 128
-#: A query's walk ends once the leaves it has reached hold this share of all vectors, counted over
-#: all trees. Vectors without clusters need a high share; clustered ones are found with less.
-SEARCH_SHARE = 0.8
-#: It also goes on until they hold this many, so a small table is searched whole.
-SEARCH_VECTORS = 12_000
+#: The part of the true neighbours that walks should find.
+RECALL = 0.95
+#: It is measured on so many sampled queries.
+MEASURED_QUERIES = 100
 #: The trees are fitted on at most this many distinct vectors.
 SAMPLE_VECTORS = 20_000
 #: Distances to this many of them bound how far a query's answers can lie.
@@ -78,11 +79,12 @@ class Tree:
         return nodes
 
 
-def search(trees: list[Tree], query: np.ndarray, wanted_share: float) -> list[tuple[int, int]]:
-    """(tree, leaf) pairs, nearest first, until they hold ``wanted_share`` of all vectors."""
+def walk(trees: list[Tree], query: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """All leaves of the forest, nearest first: tree, leaf, and the share of all vectors that the leaves
+    up to this one hold, added up over the trees."""
     queue = [(0.0, number, 0) for number in range(len(trees))]
-    found, share = [], 0.0
-    while queue and share < wanted_share:
+    share = 0.0
+    while queue:
         distance, number, node = heapq.heappop(queue)
         tree = trees[number]
         while tree.children[node][0] >= 0:
@@ -90,11 +92,62 @@ def search(trees: list[Tree], query: np.ndarray, wanted_share: float) -> list[tu
             near, far = (1, 0) if margin > 0 else (0, 1)
             heapq.heappush(queue, (max(distance, abs(margin)), number, int(tree.children[node][far])))
             node = int(tree.children[node][near])
-        found.append((number, node))
         share += tree.share[node]
+        yield number, node, share
+
+
+def search(trees: list[Tree], query: np.ndarray, wanted_share: float) -> list[tuple[int, int]]:
+    """(tree, leaf) pairs, nearest first, until they hold ``wanted_share`` of all vectors."""
+    found = []
+    for number, leaf, share in walk(trees, query):
+        found.append((number, leaf))
+        if share >= wanted_share:
+            break
     return found
 
 
+def shares_to_find(trees: list[Tree], query: np.ndarray, neighbours: np.ndarray) -> list[float]:
+    """The share of all vectors that a walk has to reach to find each of the ``neighbours``."""
+    leaves = np.stack([tree.leaves(neighbours) for tree in trees])
+    missing, shares = np.ones(len(neighbours), bool), []
+    for number, leaf, share in walk(trees, query):
+        met = missing & (leaves[number] == leaf)
+        shares += [share] * int(met.sum())
+        missing &= ~met
+        if not missing.any():
+            break
+    return shares
+
+
+def _true_neighbours(points: DataFrame, queries: np.ndarray, keep: int) -> DataFrame:
+    """The ``keep`` nearest of all ``points`` (point, embedding) to each of a few queries: query (its
+    number), embedding. Each batch passes on its own nearest alone."""
+    def nearest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                matrix = np.array(batch.column(1).to_pylist(), np.float64)
+                for number, query in enumerate(queries):
+                    scores = ((matrix - query) ** 2).sum(axis=1)
+                    best = np.argsort(scores, kind="stable")[:keep]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(best), number)), pa.array(scores[best]), *batch.take(pa.array(best)).columns],
+                        names=["query", "score", "point", "embedding"])
+
+    by_score = Window.partitionBy("query").orderBy("score", "point")
+    return (points.select("point", "embedding")
+            .mapInArrow(nearest_of_batch, "query long, score double, point long, embedding array<double>")
+            .withColumn("n", F.row_number().over(by_score)).where(F.col("n") <= keep).select("query", "embedding"))
+
+
+def share_for_recall(trees: list[Tree], points: DataFrame, queries: np.ndarray, keep: int, recall: float) -> float:
+    """How large a share of all ``points`` walks must reach to find the part ``recall`` of the ``keep``
+    nearest points to these queries."""
+    found = _true_neighbours(points, queries, keep).toPandas()
+    shares = [share for number, rows in found.groupby("query")
+              for share in shares_to_find(trees, queries[number], np.stack(rows["embedding"]))]
+    return float(np.quantile(shares, recall, method="higher")) if shares else 0.0
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id and a finite vector other than zero, of the commonest length."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -106,13 +159,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS,
-            search_share: float = SEARCH_SHARE) -> DataFrame:
+            recall: float = RECALL) -> DataFrame:
     """For each row that the SQL condition ``is_query`` picks, its nearest other rows found:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance.
 
     Ties go to the smaller id. Rows with a null id, or a vector that is null, zero, not finite
     or of an uncommon length, take no part; rows repeated whole count once. Equal vectors are
     searched as one, represented by as many of their smallest ids as an answer can hold.
+    ``recall`` is the part of the true neighbours to find, on average.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -127,8 +181,9 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS,
     data = np.array(sample["embedding"].tolist() or np.zeros((0, 1)), np.float64)
     rng = np.random.default_rng(7)
     leaf = LEAF_VECTORS * len(data) / max(total, 1)
-    forest = spark.sparkContext.broadcast([Tree(data, leaf, rng) for _ in range(TREES)])
-    wanted = max(search_share, SEARCH_VECTORS / max(total, 1))
+    trees = [Tree(data, leaf, rng) for _ in range(TREES)]
+    forest = spark.sparkContext.broadcast(trees)
+    wanted = share_for_recall(trees, points, data[:MEASURED_QUERIES], keep, recall)
     near_sample = spark.sparkContext.broadcast(data[:RADIUS_VECTORS])
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

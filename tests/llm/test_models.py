@@ -90,8 +90,7 @@ def answers(df):
 
 
 @pytest.mark.parametrize("clustered", [True, False])
-def test_neighbours_are_found(spark, clustered, monkeypatch):
-    monkeypatch.setattr(projection_forest, "SEARCH_VECTORS", 0)
+def test_neighbours_are_found(spark, clustered):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(2500, 24)) + (rng.normal(size=(20, 24)) * 4)[rng.integers(0, 20, 2500)] * clustered
     vectors = {i: v.tolist() for i, v in enumerate(data)}
@@ -103,6 +102,26 @@ def test_neighbours_are_found(spark, clustered, monkeypatch):
     assert np.mean(hits) / 10 >= 0.9
 
 
+def test_recall_on_the_embeddings_table(spark, data_root):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
+    vectors = {r.vec_id: r.embedding for r in table.collect()}
+    asked = [i for i in vectors if i % 20 == 0]
+    found, expected = answers(projection_forest.nearest(table, "vec_id % 20 = 0")), brute_force(vectors, asked)
+    assert np.mean([len({i for i, _ in found[q]} & {i for i, _ in expected[q]}) / 10 for q in expected]) >= 0.9
+
+
+def test_walks_go_as_far_as_the_recall_needs():
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(3000, 16))
+    trees = [projection_forest.Tree(data, 50, rng) for _ in range(4)]
+    near = data[np.argsort(((data - data[0]) ** 2).sum(axis=1))[:20]]
+    shares = projection_forest.shares_to_find(trees, data[0], near)
+    assert len(shares) == 20 and shares == sorted(shares)
+    leaves = [tree.leaves(near) for tree in trees]
+    reached = set(projection_forest.search(trees, data[0], shares[11]))
+    assert sum(any((n, l[i]) in reached for n, l in enumerate(leaves)) for i in range(20)) >= 12
+
+
 def test_odd_vectors(spark):
     good = {i: [float(i % 7), 1.0, float(i // 7)] for i in range(30)} | {i: [2.0, 2.0, 2.0] for i in range(100, 140)}
     odd = [(40, None), (41, [0.0, 0.0, 0.0]), (42, [1.0, None, 2.0]), (43, [float("nan"), 1.0, 1.0]), (50, []),
