@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shardpress.llm import byte_pairs, packing, repair
+from shardpress.llm import subwords
 from shardpress.llm.subwords import BYTE_LEVEL_SPLIT, WORD_END_SPLIT, PieceEncoder
 
 TEXTS = st.text(st.one_of(
@@ -55,6 +56,14 @@ def test_piece_encoder_equals_the_library(tokenizer_dir, name, split):
     same()
 
 
+def test_a_full_memory_forgets_without_harm(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(subwords, "CACHE_ENTRIES", 5)
+    expected = library(tokenizer_dir, repair.TOKENIZER_FILE)
+    encoder = PieceEncoder(os.path.join(tokenizer_dir, repair.TOKENIZER_FILE), BYTE_LEVEL_SPLIT)
+    for text in ["one two three, four", "two two five six seven eight nine ten, one", "ten one  two\n\n three", "", " one"] * 2:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected(text)
+
+
 def test_byte_pairs_equal_the_library(tokenizer_dir, tiktoken_encode):
     import regex
 
