@@ -14,12 +14,12 @@ A line is inside a record exactly when the last marker before it is a start, or
 start that opens one. That makes the state a "last marker so far" scan, which is associative,
 so a file is split into chunks of ``chunk_lines`` consecutive line numbers:
 
-1. one shuffle puts each chunk in one task, where a window bounded by the chunk finds each
-   line's previous marker and counts the openings it can decide locally;
-2. a small table with one row per chunk carries the marker state and the opening count from
-   chunk to chunk;
-3. lines join back to their chunk's carry, record pieces are joined per chunk without another
-   shuffle, and only the pieces are shuffled by record to be put together.
+1. the marker lines alone, a small part of all lines, give a table with one row per chunk: the
+   marker state and the opening count that reach it, carried from chunk to chunk;
+2. with that table every line knows its group before it moves: the records that begin and end in
+   its chunk, or one record that goes on into later chunks, with all of its lines;
+3. one shuffle brings each group together, where a window cuts it into records and their text is
+   joined. No record is moved again.
 
 No step holds a whole file in one task, so a shard with a large share of all lines still
 spreads over the cluster.
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from shardpress.functions.names import shard_key
 from shardpress.functions.text import drop_one_cr, ends_with_cr, trim_controls
+from shardpress.session import stored
 
 # Marker lines of the MediaWiki export layout, with their two leading spaces.
 START_MARKER = "  <page>"
@@ -76,15 +77,6 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
                     ends_with_cr(F.col("line")).alias("had_cr")))
 
 
-def _chunk_summary_from_lines(local: DataFrame) -> DataFrame:
-    """Per chunk marker summary from the windowed lines themselves (shares their scan)."""
-    return local.groupBy("file_name", "chunk").agg(
-        F.max(F.when(F.col("prev_marker").isNull(), F.col("marker"))).alias("first_marker"),
-        F.max_by("marker", F.when(F.col("marker").isNotNull(), F.col("line_no"))).alias("last_marker"),
-        F.sum(F.col("local_open").cast("long")).alias("local_opens"),
-    )
-
-
 def _chunk_summary_from_markers(lines: DataFrame, markers: Markers,
                                 chunk_lines: int) -> DataFrame:
     """Per chunk marker summary from marker lines only.
@@ -111,7 +103,11 @@ def _chunk_summary_from_markers(lines: DataFrame, markers: Markers,
         F.min_by("marker", "line_no").alias("first_marker"),
         F.max_by("marker", "line_no").alias("last_marker"),
         F.count_if((F.col("marker") == _START) & (F.col("prev") == _END)).cast("long")
-        .alias("local_opens"))
+        .alias("local_opens"),
+        F.min("line_no").alias("first_marker_line"),
+        F.min(F.when(F.col("marker") == _END, F.col("line_no"))).alias("first_end_line"),
+        F.max(F.when((F.col("marker") == _START) & (F.col("prev") == _END), F.col("line_no")))
+        .alias("last_open_line"))
     every_chunk = (lines.where(F.col("file_name").isNotNull() & F.col("line_no").isNotNull())
                    .select("file_name", chunk.alias("chunk")).where(F.col("chunk").isNotNull())
                    .distinct())
@@ -164,23 +160,18 @@ def _chunk_carry(summary: DataFrame, group: int = DEFAULT_CARRY_GROUP) -> DataFr
         "file_name", "chunk", carry_open.alias("carry_open"),
         (starts & ~carry_open).alias("first_opens"),
         "last_marker", pick("opens").alias("chunk_opens"),
-        (F.col("grp_base") + pick("before")).cast("long").alias("opens_before"))
+        (F.col("grp_base") + pick("before")).cast("long").alias("opens_before"),
+        "first_marker_line", "first_end_line", "last_open_line")
 
 
 def tag_lines(lines: DataFrame, markers: Markers = Markers(),
               chunk_lines: int = DEFAULT_CHUNK_LINES,
-              carry_from: str = "markers",
               carry_group: int = DEFAULT_CARRY_GROUP) -> tuple[DataFrame, DataFrame]:
     """Every distinct line with its framing state, and the per-chunk carry table.
 
     Line columns: file_name, chunk, line_no, line, had_cr, marker (1 start, 2 end, else null),
     open_before, in_record, is_start (opens a record), is_end (closes one), record_seq (null
     outside records).
-
-    ``carry_from="markers"`` summarises chunks from a second, filtered scan of marker lines;
-    that suits columnar tables, where the filter reaches the scan. ``"lines"`` summarises
-    them from the windowed lines and so shares one scan, which suits compressed files that
-    are costly to read twice.
     """
     clean = clean_lines(lines, chunk_lines)
     marker = (F.when(F.col("line") == markers.start, F.lit(_START))
@@ -193,13 +184,7 @@ def tag_lines(lines: DataFrame, markers: Markers = Markers(),
                  (F.col("marker") == _START) & (F.col("prev_marker") == _END), F.lit(False)))
              .withColumn("local_opens_run", F.sum(F.col("local_open").cast("long")).over(
                  in_chunk.rowsBetween(Window.unboundedPreceding, 0))))
-    if carry_from == "markers":
-        summary = _chunk_summary_from_markers(lines, markers, chunk_lines)
-    elif carry_from == "lines":
-        summary = _chunk_summary_from_lines(local)
-    else:
-        raise ValueError("carry_from must be 'markers' or 'lines'")
-    carry = _chunk_carry(summary, carry_group)
+    carry = _chunk_carry(_chunk_summary_from_markers(lines, markers, chunk_lines), carry_group)
     joined = local.join(carry.select("file_name", "chunk", "carry_open", "first_opens",
                                      "opens_before"), ["file_name", "chunk"])
     open_before = F.coalesce(F.col("prev_marker") == _START, F.col("carry_open"))
@@ -219,32 +204,62 @@ def tag_lines(lines: DataFrame, markers: Markers = Markers(),
     return tagged, carry
 
 
-def assemble_records(tagged: DataFrame) -> DataFrame:
-    """Join the lines of each record into its one-line text.
+def _line_groups(lines: DataFrame, markers: Markers, chunk_lines: int, carry_group: int) -> DataFrame:
+    """Each line that can belong to a record: file_name, first_seq, line_no, marker, text.
 
-    Pieces are first joined within each chunk, on the chunk partitioning; only pieces are then
-    shuffled by (file_name, record_seq).
+    Lines equal in (file_name, first_seq) are a group: whole records, the first with that number.
+    A record that is still open where its chunk ends is a group of its own, from its first line on,
+    also those in later chunks. No record is open where a group begins.
     """
-    pieces = (tagged.where(F.col("in_record"))
-              .withColumn("text", trim_controls(F.col("line")))
-              .groupBy("file_name", "chunk", "record_seq")
-              .agg(F.expr("listagg(text, ' ') WITHIN GROUP (ORDER BY line_no)").alias("piece"),
-                   F.count(F.lit(1)).alias("n_lines"),
-                   F.bool_or("is_end").alias("has_end")))
-    records = (pieces.groupBy("file_name", "record_seq")
-               .agg(F.expr("listagg(piece, ' ') WITHIN GROUP (ORDER BY chunk)").alias("record"),
-                    F.sum("n_lines").alias("n_lines"),
-                    F.bool_or("has_end").alias("complete")))
-    return records.select("file_name", shard_key(F.col("file_name")).alias("shard_key"),
-                          "record_seq", "record", "complete", "n_lines")
+    chunk = F.col("chunk") if "chunk" in lines.columns else F.expr(f"line_no div {int(chunk_lines)}")
+    goes_on = (F.col("last_marker") == _START) & ~(F.col("carry_open") & F.col("last_open_line").isNull())
+    carry = _chunk_carry(_chunk_summary_from_markers(lines, markers, chunk_lines), carry_group)
+    places = carry.where(F.col("carry_open") | (F.col("chunk_opens") > 0)).select(
+        "file_name", "chunk", "opens_before", "chunk_opens",
+        F.when(F.col("carry_open"), F.coalesce("first_end_line", F.lit((1 << 63) - 1))).alias("carried_to"),
+        F.when(goes_on, F.coalesce("last_open_line", "first_marker_line")).alias("goes_on_from"))
+    line = drop_one_cr(F.col("line"))
+    first_seq = (F.when(F.col("line_no") <= F.col("carried_to"), F.col("opens_before") - 1)
+                 .when(F.col("line_no") >= F.col("goes_on_from"), F.col("opens_before") + F.col("chunk_opens") - 1)
+                 .when(F.col("chunk_opens") > 0, F.col("opens_before")))
+    return (lines.where(F.col("line").isNotNull()).withColumn("chunk", chunk)
+            .join(F.broadcast(places), ["file_name", "chunk"])
+            .select("file_name", first_seq.alias("first_seq"), "line_no",
+                    F.when(line == markers.start, F.lit(_START)).when(line == markers.end, F.lit(_END)).alias("marker"),
+                    trim_controls(line).alias("text"))
+            .where(F.col("first_seq").isNotNull()))
 
 
 def frame_records(lines: DataFrame, markers: Markers = Markers(),
                   chunk_lines: int = DEFAULT_CHUNK_LINES, carry_from: str = "markers",
                   carry_group: int = DEFAULT_CARRY_GROUP) -> DataFrame:
-    """Records of a line table: file_name, shard_key, record_seq, record, complete, n_lines."""
-    tagged, _ = tag_lines(lines, markers, chunk_lines, carry_from, carry_group)
-    return assemble_records(tagged)
+    """Records of a line table: file_name, shard_key, record_seq, record, complete, n_lines.
+
+    The lines are read twice, the first time for their markers only. ``carry_from="markers"``
+    suits columnar tables, where that filter reaches the scan. ``"lines"`` writes the lines to such a
+    table first, which suits compressed files that are costly to read twice.
+    """
+    if carry_from == "lines":
+        lines = stored(lines, "lines")
+    elif carry_from != "markers":
+        raise ValueError("carry_from must be 'markers' or 'lines'")
+    group = ["file_name", "first_seq"]
+    in_group = Window.partitionBy(*group).orderBy("line_no")
+    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.coalesce((F.col("marker") == _START) & ~F.col("open_before"), F.lit(False))
+    tagged = (_line_groups(lines, markers, chunk_lines, carry_group).repartition(*group)
+              .withColumn("open_before", F.coalesce(F.last("marker", ignorenulls=True).over(before) == _START, F.lit(False)))
+              .withColumn("is_copy", F.coalesce(F.lag("line_no").over(in_group) == F.col("line_no"), F.lit(False)))
+              .withColumn("opens", opens)
+              .withColumn("opened", F.sum(F.col("opens").cast("long")).over(
+                  in_group.rowsBetween(Window.unboundedPreceding, 0))))
+    records = (tagged.where((F.col("open_before") | F.col("opens")) & ~F.col("is_copy"))
+               .groupBy(*group, (F.col("first_seq") + F.col("opened") - 1).alias("record_seq"))
+               .agg(F.expr("listagg(text, ' ') WITHIN GROUP (ORDER BY line_no)").alias("record"),
+                    F.count(F.lit(1)).alias("n_lines"),
+                    F.coalesce(F.bool_or(F.col("marker") == _END), F.lit(False)).alias("complete")))
+    return records.select("file_name", shard_key(F.col("file_name")).alias("shard_key"),
+                          "record_seq", "record", "complete", "n_lines")
 
 
 def count_records(lines: DataFrame, markers: Markers = Markers(),

@@ -13,7 +13,7 @@ from shardpress.functions.names import shard_key
 from shardpress.operators import framing, landed
 from shardpress.operators.page_graph import newest_pages
 from shardpress.operators.records import DEFAULT_MAX_RECORDS, line_digests, shard_checksums
-from shardpress.session import scratch_path
+from shardpress.session import scratch_path, stored
 from shardpress.sources import snapshot, store, tables
 
 
@@ -59,9 +59,10 @@ def part_file_audit(spark: SparkSession, tables_dir: str, max_records: int = DEF
     exactly the complete records in order: counts and SHA-256 of both sides."""
     root = root or scratch_path(spark, "store")
     lines = tables.dump_lines(spark, tables_dir)
-    publish_lines(lines, root, max_records)
+    records = stored(framing.frame_records(lines).where("complete"), "records")
+    store.publish_records(records, root, max_records, landed.shard_page_counts(lines, max_records))
     published = line_digests(store.read_store(spark, root), ["part_no", "line_in_part"])
-    expected = shard_checksums(framing.frame_records(lines))
+    expected = shard_checksums(records)
     both = published.alias("p").join(expected.alias("e"), "shard_key", "full_outer")
     return both.select(
         "shard_key",

@@ -108,7 +108,8 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
     """The published records: shard_key, part_no, part_name, line_in_part, record.
 
     Lines are numbered within their file by the split they were read from and a per-task
-    increasing id; a file holds one part's records, so each window is bounded.
+    increasing id. Counting each split's lines first gives the number of its first one, so the text
+    itself is not shuffled.
     """
     folders = [f"{root}/{folder}" for folder in _run_folders(spark, root)]
     if not folders:
@@ -120,9 +121,11 @@ def read_store(spark: SparkSession, root: str) -> DataFrame:
                    _task_of("_metadata.file_name").alias("task"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("seq"), F.col("value").alias("record")))
-    in_file = Window.partitionBy("folder", "task").orderBy("block", "seq")
-    return (raw.join(_parts(spark, root), ["folder", "task"])
-            .withColumn("line_in_part", (F.row_number().over(in_file) - 1).cast("long"))
+    earlier = Window.partitionBy("folder", "task").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (raw.groupBy("folder", "task", "block").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(_parts(spark, root), ["folder", "task"]))
+    return (raw.join(F.broadcast(splits), ["folder", "task", "block"])
+            .withColumn("line_in_part", F.col("before") + F.col("seq") - F.col("first_seq"))
             .select("shard_key", "part_no", "part_name", "line_in_part", "record"))
 
 

@@ -111,3 +111,11 @@ def test_framing_plan_has_no_python_and_one_line_shuffle(spark, small):
         .executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Scan parquet") + plan.count("FileScan parquet") >= 1
+
+
+def test_records_are_put_together_by_one_shuffle_of_the_lines(spark, small):
+    plan = framing.frame_records(tables.dump_lines(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(file_name#") >= 1 and "record_seq" not in "".join(
+        line for line in plan.splitlines() if "Exchange" in line)
+    moved = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len(moved) == 1 and "first_seq" in moved[0]
