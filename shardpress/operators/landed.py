@@ -10,20 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardpress.functions.names import shard_key, wiki_of
-from shardpress.functions.text import trim_controls
+from shardpress.functions.text import drop_one_cr, trim_controls
 from shardpress.operators.framing import DEFAULT_CHUNK_LINES, clean_lines, count_records
 from shardpress.operators.records import DEFAULT_MAX_RECORDS
+from shardpress.session import stored
 
 DUMP_ROOT_PREFIX = "<mediawiki"
 
 
 def first_content_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per file: n_lines (distinct lines) and first_line (first line not blank after trimming)."""
-    clean = clean_lines(lines, chunk_lines)
+    lines = lines.where("file_name IS NOT NULL AND line_no IS NOT NULL AND line IS NOT NULL")
+    n_lines = (lines.select("file_name", "line_no", F.expr(f"line_no div {int(chunk_lines)}").alias("chunk"))
+               .repartition("file_name", "chunk").distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")))
+    return n_lines.join(_first_lines(lines), "file_name")
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Per file: its first line that is not blank, if any. Tasks send one line per file."""
     not_blank = trim_controls(F.col("line")) != ""
-    return clean.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.min_by("line", F.when(not_blank, F.col("line_no"))).alias("first_line"))
+    return lines.groupBy("file_name").agg(
+        F.min_by(drop_one_cr(F.col("line")), F.when(not_blank, F.col("line_no"))).alias("first_line"))
 
 
 def is_dump_start(first_line) -> object:
@@ -37,6 +44,13 @@ def bad_archives(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Da
             .select("file_name", F.col("n_lines").cast("long"), "first_line"))
 
 
+def sound_lines(lines: DataFrame) -> DataFrame:
+    """The lines of all files but ``bad_archives``."""
+    bad = stored(_first_lines(lines.where("line IS NOT NULL")).where(~is_dump_start(F.col("first_line")))
+                 .select("file_name"), "bad-archives")
+    return lines.join(bad, "file_name", "left_anti")
+
+
 def dump_files(lines: DataFrame) -> DataFrame:
     """Files holding a line that starts with ``<mediawiki``: a landed dump, not an error page."""
     return (lines.where(F.col("line").startswith(DUMP_ROOT_PREFIX))

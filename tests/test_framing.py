@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from shardpress.operators import framing
+from shardpress.operators import framing, landed
 from shardpress.sources import tables
 from tests import sequential_framer as seq
 from tests.helpers import lines_df
@@ -119,3 +119,11 @@ def test_records_are_put_together_by_one_shuffle_of_the_lines(spark, small):
         line for line in plan.splitlines() if "Exchange" in line)
     moved = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
     assert len(moved) == 1 and "first_seq" in moved[0]
+
+
+def test_sound_lines_are_found_without_a_shuffle_of_lines(spark):
+    rows = [("a", 0, " "), ("a", 1, "<mediawiki>\r"), ("a", 2, "x"), ("b", 0, "<html>"), ("b", 1, "<mediawiki>"), ("c", 0, "")]
+    sound = landed.sound_lines(lines_df(spark, rows))
+    assert sorted(r.line for r in sound.collect()) == [" ", "<mediawiki>\r", "x"]
+    assert "Exchange hashpartitioning" not in sound._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in landed.bad_archives(lines_df(spark, rows + rows)).collect()) == [("b", 2, "<html>"), ("c", 1, None)]
