@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import bz2
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from shardpress.operators import framing, landed
-from shardpress.sources import tables
+from shardpress.sources import dumpfiles, tables
 from tests import sequential_framer as seq
 from tests.helpers import lines_df
 
@@ -121,6 +123,13 @@ def test_records_are_put_together_by_one_shuffle_of_the_lines(spark, small):
     assert len(moved) == 1 and "first_seq" in moved[0]
 
 
+def test_costly_sources_are_read_once(spark, tmp_path):
+    (tmp_path / "k.bz2").write_bytes(bz2.compress(f"{S}\na\n{E}\n".encode()))
+    records = dumpfiles.read_records(spark, str(tmp_path))
+    assert "FileScan text" not in records._jdf.queryExecution().executedPlan().toString()
+    assert [(r.file_name, r.record) for r in records.collect()] == [("k.bz2", "<page> a </page>")]
+
+
 def test_sound_lines_are_found_without_a_shuffle_of_lines(spark):
     rows = [("a", 0, " "), ("a", 1, "<mediawiki>\r"), ("a", 2, "x"), ("b", 0, "<html>"), ("b", 1, "<mediawiki>"), ("c", 0, "")]
     sound = landed.sound_lines(lines_df(spark, rows))
