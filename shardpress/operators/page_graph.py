@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardpress.functions.text import trim_controls
-from shardpress.operators.pages import latest_revisions, page_catalog, unescape_xml
+from shardpress.operators.pages import outdated_copies, page_catalog, unescape_xml
 from shardpress.operators.skew import look_up
 from shardpress.session import stored
 
@@ -20,11 +20,18 @@ STEPS = 4
 CHANGE = 1e-6
 
 
-def newest_pages(records: DataFrame) -> DataFrame:
-    """The newest revision of every page with its record: wiki, page_id, title, rev_id, record."""
-    records = stored(records.where("complete").select("shard_key", "record_seq", "record", "complete"), "records")
-    newest = latest_revisions(page_catalog(records)).select("wiki", "page_id", "title", "rev_id", "shard_key", "record_seq")
-    return newest.join(records, ["shard_key", "record_seq"]).select("wiki", "page_id", "title", "rev_id", "record")
+def newest_pages(records: DataFrame, content: Column | None = None) -> DataFrame:
+    """The newest revision of every page: wiki, page_id, title, rev_id and ``content``, by default the record.
+
+    All pages are written once, with what is wanted of them. Older copies are few, and leaving them out
+    moves no text."""
+    content = F.col("record") if content is None else content
+    name = records.select(content).columns[0]
+    copies = stored(page_catalog(records, content).where("page_id IS NOT NULL").select(
+        "wiki", "page_id", "title", "rev_id", "rev_ts", "shard_key", "record_seq", name), "pages")
+    outdated = stored(outdated_copies(copies), "outdated-pages")
+    return (copies.join(outdated, ["shard_key", "record_seq"], "left_anti")
+            .select("wiki", "page_id", "title", "rev_id", name))
 
 
 def page_text(record: Column) -> Column:
@@ -54,37 +61,38 @@ def page_rank(pages: DataFrame, links: DataFrame, change: float = CHANGE) -> Dat
     """Rank the ``pages`` (wiki, page_id) of each wiki by their ``links``: wiki, page_id, n_in, page_rank.
 
     A page's rank is the share of time that a reader spends there who follows a random link, or now
-    and then, and always from a page without links, opens any page of the wiki. Steps are repeated
-    until no rank changes by more than ``change`` of itself. Each step shuffles one number per link,
-    added up before the shuffle; the links themselves stay where they are."""
+    and then, and always from a page without links, opens any page of the wiki. Opening any page gives
+    all pages of a wiki the same, so ranks are first counted in that unit: one, and what comes in over
+    links. In the end they are scaled to sum to 1. Steps only move numbers along links, which stay
+    where they are, and are repeated until no rank changes by more than ``change`` of itself."""
     page, links = ["wiki", "page_id"], stored(links, "links")
-    sizes = pages.groupBy("wiki").agg(F.count(F.lit(1)).alias("n_pages"))
-    graph = stored(pages.select(*page).join(sizes, "wiki")
-                   .join(links.groupBy(*page).agg(F.collect_list("linked_id").alias("linked")), page, "left"), "graph")
+    graph = links.groupBy(*page).agg(F.collect_list("linked_id").alias("linked"))
     graph = graph.repartition(*page).persist(StorageLevel.DISK_ONLY)  # each step joins it as it lies
-    ranks = graph.select(*page, (1 / F.col("n_pages")).alias("rank"), F.lit(None).cast("double").alias("before"))
+    n_in = stored(links.groupBy("wiki", F.col("linked_id").alias("page_id")).agg(F.count(F.lit(1)).alias("n_in")), "linked")
+    ranks = n_in.select(*page, F.lit(1.0).alias("rank"))
     try:
         while True:
+            before = ranks.withColumnRenamed("rank", "before")
             for _ in range(STEPS):
                 ranks = _step(graph, ranks)
             ranks = stored(ranks, "ranks")
-            if ranks.where(F.abs(F.col("rank") - F.col("before")) > change * F.col("rank")).isEmpty():
-                break
+            if ranks.join(before, page).where(F.col("rank") - F.col("before") > change * F.col("rank")).isEmpty():
+                break  # ranks only grow, so no single step changed one by more
     finally:
         graph.unpersist()
-    n_in = links.groupBy("wiki", F.col("linked_id").alias("page_id")).agg(F.count(F.lit(1)).alias("n_in"))
-    return ranks.join(n_in, page, "left").select(*page, F.coalesce("n_in", F.lit(0)).alias("n_in"),
-                                                 F.col("rank").alias("page_rank"))
+    ranked = (pages.select(*page).join(n_in.join(ranks, page), page, "left")
+              .select(*page, F.coalesce("n_in", F.lit(0)).alias("n_in"), F.coalesce("rank", F.lit(1.0)).alias("rank")))
+    ranked = stored(ranked, "page-ranks")
+    totals = ranked.groupBy("wiki").agg(F.sum("rank").alias("total"))
+    return ranked.join(F.broadcast(totals), "wiki").select(*page, "n_in", (F.col("rank") / F.col("total")).alias("page_rank"))
 
 
 def _step(graph: DataFrame, ranks: DataFrame) -> DataFrame:
-    page, ranked = ["wiki", "page_id"], graph.join(ranks.select("wiki", "page_id", "rank"), ["wiki", "page_id"])
-    shares = (ranked.select("wiki", (F.col("rank") / F.size("linked")).alias("share"), F.explode("linked").alias("page_id"))
-              .groupBy(*page).agg(F.sum("share").alias("linked_share")))
-    unlinked = ranked.groupBy("wiki").agg(F.sum(F.when(F.col("linked").isNull(), F.col("rank")).otherwise(0.0)).alias("rest"))
-    followed = F.coalesce("linked_share", F.lit(0.0)) + F.col("rest") / F.col("n_pages")
-    return (ranked.select(*page, "n_pages", F.col("rank").alias("before")).join(shares, page, "left").join(unlinked, "wiki")
-            .select(*page, ((1 - FOLLOWED) / F.col("n_pages") + FOLLOWED * followed).alias("rank"), "before"))
+    """The next ``ranks`` of all pages with links to them; pages without any keep a rank of one."""
+    page = ["wiki", "page_id"]
+    share = F.coalesce("rank", F.lit(1.0)) / F.size("linked")
+    return (graph.join(ranks, page, "left").select("wiki", share.alias("share"), F.explode("linked").alias("page_id"))
+            .groupBy(*page).agg((1 + FOLLOWED * F.sum("share")).alias("rank")))
 
 
 def resolve_redirects(pages: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ def unescape_xml(text: Column) -> Column:
     return text
 
 
-def page_catalog(records: DataFrame) -> DataFrame:
-    """One row per complete record: wiki, page_id, title, ns, is_redirect, rev_id, rev_ts and
-    text_bytes."""
+def page_catalog(records: DataFrame, *more: Column) -> DataFrame:
+    """One row per complete record: wiki, page_id, title, ns, is_redirect, rev_id, rev_ts,
+    text_bytes, and the columns ``more`` of the records."""
     r = F.col("record")
     title = _first(r, r"(?s)<title>(.*?)</title>")
     ns = _first(r, r"(?s)<ns>(.*?)</ns>")
@@ -48,7 +48,7 @@ def page_catalog(records: DataFrame) -> DataFrame:
         r.contains("<redirect ").alias("is_redirect"),
         _digits(rev_id, "bigint").alias("rev_id"),
         F.try_to_timestamp(rev_ts).alias("rev_ts"),
-        _digits(text_bytes, "bigint").alias("text_bytes")))
+        _digits(text_bytes, "bigint").alias("text_bytes"), *more))
 
 
 def duplicate_page_ids(catalog: DataFrame) -> DataFrame:
@@ -88,6 +88,13 @@ def latest_revisions(catalog: DataFrame, *within: str) -> DataFrame:
                     "w.title", "n_copies"))
 
 
+def outdated_copies(catalog: DataFrame) -> DataFrame:
+    """The records whose page has a newer copy, by the order of ``latest_revisions``: shard_key, record_seq."""
+    newest_first = Window.partitionBy("wiki", "page_id").orderBy(F.struct(*_NEWEST).desc())
+    return (catalog.select("wiki", "page_id", *_NEWEST).withColumn("place", F.row_number().over(newest_first))
+            .where("place > 1").select("shard_key", "record_seq"))
+
+
 def merge_latest_revisions(table: DataFrame, incoming: DataFrame, shards: DataFrame | None = None) -> DataFrame:
     """``table`` with the ``shards`` (shard_key) of ``incoming`` replaced, both with one row per page
     and shard. By default these are the shards that have pages in ``incoming``; name them to drop

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardpress.operators import framing, keywords
 from shardpress.operators import page_graph as graph
-from shardpress.session import stored
 from shardpress.sources import tables
 
 
-def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.newest_pages(framing.frame_records(tables.dump_lines(spark, tables_dir)))
+def _pages(spark: SparkSession, tables_dir: str, content: Column | None = None) -> DataFrame:
+    return graph.newest_pages(framing.frame_records(tables.dump_lines(spark, tables_dir)), content)
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored(_pages(spark, tables_dir).select("wiki", "page_id", "title", graph.page_text(F.col("record")).alias("text")),
-                  "page-texts")
+    return _pages(spark, tables_dir, graph.page_text(F.col("record")).alias("text"))
 
 
 def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

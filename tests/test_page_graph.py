@@ -37,6 +37,24 @@ def test_ranks_solve_their_equation(spark):
     assert [(r.n_in, r.page_rank) for r in rows if r.wiki == "qb"] == [(0, 1.0)]
 
 
+def test_a_step_reads_ranks_and_links_once(spark):
+    graph = spark.createDataFrame([("qa", 1, [2])], "wiki string, page_id long, linked array<long>")
+    ranks = spark.createDataFrame([("qa", 2, 1.0)], "wiki string, page_id long, rank double")
+    for _ in range(3):
+        ranks = page_graph._step(graph, ranks)
+    assert ranks._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 4
+    assert [tuple(r) for r in ranks.collect()] == [("qa", 2, 1.85)]
+
+
+def test_newest_pages_leaves_out_older_copies_without_moving_text(spark):
+    page = "<page> <title>T</title> <id>{}</id> <revision> <id>{}</id> <timestamp>2026-03-0{}T00:00:00Z</timestamp>".format
+    rows = [("qa-1", 0, page(1, 5, 2), True), ("qa-2", 0, page(1, 6, 1), True), ("qa-2", 1, page(2, 7, 1), True),
+            ("qa-2", 2, page(3, 8, 1), False), ("qb-1", 0, page(1, 9, 1), True), ("qb-1", 1, "<page>", True)]
+    newest = page_graph.newest_pages(spark.createDataFrame(rows, "shard_key string, record_seq long, record string, complete boolean"))
+    assert sorted((r.wiki, r.page_id, r.rev_id) for r in newest.collect()) == [("qa", 1, 5), ("qa", 2, 7), ("qb", 1, 9)]
+    assert "Exchange hashpartitioning" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_redirects_of_any_length(spark):
     to = lambda title: f'<redirect title="{title}" />'
     rows = [("qa", i, f"r{i}", to(f"r{i + 1}")) for i in range(70)] + [("qa", 70, "r70", "an article")]
