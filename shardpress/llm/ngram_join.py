@@ -7,8 +7,11 @@ sets must share a signature, so only documents with a common signature are compa
 - A set of n shingles differs from a similar one by at most n / 5 of its own. Of the first
   n / 5 + 1, one at least is shared. If all of those are rare, each is a signature by itself.
 - Else all rare shingles are signatures, and so are pairs of neighbours among the frequent ones.
-  The prefix is extended until some neighbouring pair must be shared: both sets together
-  differ by at most n / 4, and each difference breaks up at most two pairs.
+  The prefix is extended until some neighbouring pair must be shared: the sets differ by at most a
+  quarter of their frequent shingles, and each difference breaks up at most two pairs.
+- Sets that meet in such a pair alone share frequent shingles only. So they are compared only if
+  either has enough of those. This keeps apart the many texts that were all made from one, but
+  changed too much to be similar.
 
 So a passage that thousands of documents quote brings none of them together by itself. What
 counts as frequent is read from a sketch over all documents, with about as many slots as they
@@ -42,6 +45,8 @@ BROADCAST_ROWS = 300_000
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 BASE = 0x9E3779B97F4A7C15
+#: Integers of 64 bits in a set's parities. Of longer sets than they have bits, they rule out little.
+PARITY_LONGS = 16
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -79,30 +84,42 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signatures(ordered: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Signatures of a set of sorted shingles, of which ``frequent`` marks the frequent ones."""
-    n, rare = len(ordered), ordered[~frequent]
+    """Signatures of a set of sorted shingles, of which ``frequent`` marks the frequent ones.
+
+    Those made of one rare shingle are even, those of two frequent ones odd."""
+    n, rare, common = len(ordered), ordered[~frequent], ordered[frequent]
+    single = rare & ~np.uint64(1)
     if len(rare) > n // 5:
-        return rare[:n // 5 + 1]
-    common = ordered[frequent][:max(2, 2 * (n // 4 - len(rare)) + 2)]
+        return single[:n // 5 + 1]
+    # Sets without a common rare shingle share len(common) at most, so they differ by a quarter of that.
+    common = common[:2 * (len(common) // 4 - len(rare)) + 2]
     pairs = _mixed(common[:-1] * np.uint64(BASE) + common[1:])
-    return np.concatenate([rare, pairs])
+    return np.concatenate([single, pairs | np.uint64(1)])
 
 
 def parities(found: np.ndarray) -> np.ndarray:
-    """Whether an odd number of a set's shingles falls into each of 256 buckets, as four integers.
+    """Whether an odd number of a set's shingles falls into each of 1024 buckets, as 16 integers.
 
     Two sets differ by at least as many shingles as they have buckets of different parity."""
-    odd = np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    buckets = 64 * PARITY_LONGS
+    odd = np.bincount((found % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _may_be_similar(x: str, y: str) -> Column:
     """Whether the parities of two sets allow an overlap of 80 in 100: such sets differ by at most a
     ninth of their sizes' sum. ``x`` and ``y`` are structs of ``size`` and ``parity``."""
-    odd = [F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(4)]
+    odd = [F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(PARITY_LONGS)]
     return 9 * sum(odd[1:], odd[0]) <= F.col(f"{x}.size") + F.col(f"{y}.size")
 
 
+def _shares_enough(signature: str, common: Column, sizes: Column) -> Column:
+    """Whether sets that meet in ``signature`` can overlap by 80 in 100, which takes four ninths of their
+    sizes' sum. In an odd one they need share no more than ``common``, the frequent shingles of either:
+    sets that share a rare one too also meet in that."""
+    return (F.col(signature).bitwiseAND(F.lit(1)) == 0) | (9 * common >= 4 * sizes)
+
+
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS):
@@ -152,7 +169,7 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
 
 def _signed(docs: DataFrame) -> DataFrame:
     """Per document: ``node`` (a hash of its whole set, so equal sets share one), ``n_shingles``,
-    ``signatures`` and ``parity``. Documents without words have a null node."""
+    ``n_frequent`` of them, ``signatures`` and ``parity``. Documents without words have a null node."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,15 +182,17 @@ def _signed(docs: DataFrame) -> DataFrame:
                 is_frequent = (frequent.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
                 node = _mixed(_mixed(found).sum(keepdims=True) + np.uint64(len(found)))
                 rows.append((int(node.view(np.int64)[0]) if len(found) else None, len(found),
-                             signatures(found, is_frequent).view(np.int64), parities(found)))
-            nodes, sizes, signed, parity = zip(*rows)
+                             int(is_frequent.sum()), signatures(found, is_frequent).view(np.int64), parities(found)))
+            nodes, sizes, common, signed, parity = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(signed, pa.list_(pa.int64())), pa.array(parity, pa.list_(pa.int64()))],
-                names=["doc_id", "text_hash", "node", "n_shingles", "signatures", "parity"])
+                 pa.array(common, pa.int64()), pa.array(signed, pa.list_(pa.int64())),
+                 pa.array(parity, pa.list_(pa.int64()))],
+                names=["doc_id", "text_hash", "node", "n_shingles", "n_frequent", "signatures", "parity"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        signed, "doc_id long, text_hash long, node long, n_shingles long, signatures array<long>, parity array<long>")
+        signed, "doc_id long, text_hash long, node long, n_shingles long, n_frequent long, "
+                "signatures array<long>, parity array<long>")
 
 
 def _texts(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -271,21 +290,28 @@ def link_documents(docs: DataFrame) -> DataFrame:
     labelled = stored(met.join(components(links), "node", "left").select(
         "signature", "node", "n_shingles", F.coalesce("component", "node").alias("component")), "labelled")
     groups = labelled.groupBy("signature", "component").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    # Texts with much in common share many signatures. Of those with the same holders, one will do.
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.min("n_shingles").alias("smallest"))
+    # Texts with much in common share many signatures. Of those with the same holders, one will do:
+    # an even one, if there is any, because sets that meet there may share more.
+    first = F.min(F.struct(F.col("signature").bitwiseAND(F.lit(1)).alias("odd"), "signature", "smallest"))
     main = (groups.groupBy("signature").agg(F.max(F.struct("n", "component")).alias("largest"),
                                             F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n"),
-                                            F.bit_xor("members").alias("members"))
-            .filter("groups > 1").groupBy("members", "n", "largest").agg(F.min("signature").alias("signature"))
-            .select("signature", F.col("largest.component").alias("main")))
+                                            F.bit_xor("members").alias("members"), F.min("smallest").alias("smallest"))
+            .filter("groups > 1").groupBy("members", "n", "largest").agg(first.alias("first"))
+            .select("first.signature", "first.smallest", F.col("largest.component").alias("main")))
     sets = signed.filter("node IS NOT NULL").select(
-        "node", F.struct(F.col("n_shingles").alias("size"), "parity").alias("set")).dropDuplicates(["node"])
+        "node", F.struct(F.col("n_shingles").alias("size"), F.col("n_frequent").alias("common"), "parity").alias("set")
+    ).dropDuplicates(["node"])
     mixed = stored(labelled.join(main, "signature").join(sets, "node")
-                   .select("signature", "node", "component", "main", "set"), "mixed")
-    apart = mixed.filter("component <> main").select(
+                   .select("signature", "node", "component", "main", "smallest", "set"), "mixed")
+    apart = mixed.filter((F.col("component") != F.col("main")) & _shares_enough(
+        "signature", F.col("set.common"), F.col("set.size") + F.col("smallest"))).select(
         "signature", F.col("node").alias("x"), F.col("component").alias("x_component"), F.col("set").alias("x_set"))
     rest = stored(apart.join(mixed, "signature")
                   .filter((F.col("component") != F.col("x_component")) & alike(F.col("set.size"), F.col("x_set.size"))
+                          & _shares_enough("signature", F.least("set.common", "x_set.common"),
+                                           F.col("set.size") + F.col("x_set.size"))
                           & _may_be_similar("set", "x_set"))
                   .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
                   .join(led.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"],

@@ -72,6 +72,20 @@ def test_join_near_the_limit(make_documents):
     assert found(ngram_join.link_documents(make_documents(texts))) == components_of(texts)
 
 
+def test_texts_too_far_from_their_common_source_are_not_compared(make_documents, monkeypatch):
+    rng, texts = random.Random(8), {}
+    for i in range(40):
+        words = [f"w{at}" for at in range(400)]
+        for at in rng.sample(range(5, 395, 10), 1 if i < 20 else 14):
+            words[at] = f"n{i}-{at}"
+        texts[i] = " ".join(words)
+    compared, links = [], ngram_join._links
+    monkeypatch.setattr(ngram_join, "_links", lambda docs, signed, pairs: (
+        compared.append(pairs.count()), links(docs, signed, pairs))[1])
+    assert found(ngram_join.link_documents(make_documents(texts))) == components_of(texts)
+    assert compared[-1] < 10
+
+
 @pytest.mark.parametrize("everything_frequent", [True, False])
 def test_signatures_are_shared_by_all_similar_sets(everything_frequent):
     import numpy as np
