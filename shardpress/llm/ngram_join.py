@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 SLOT_BITS = (20, 26)
 WORD_BYTES = 6
 SLICES = 128
+#: Shingles that a task holds before it counts them, so that its memory doesn't grow with the sketch.
+HELD_SHINGLES = 1 << 22
 #: Texts that a task turns into Python objects at a time.
 TEXTS = 512
 BROADCAST_ROWS = 300_000
@@ -139,17 +141,26 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
     slots = 1 << bits
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, np.uint8)
+        held, size = [], 0
         for batch in _in_slices(batches):
             found = [shingles(text) >> np.uint64(64 - bits) for text in batch.column(0).to_pylist()]
-            held, times = np.unique(np.concatenate(found), return_counts=True)
-            held = held.astype(np.int64)
-            counts[held] = np.minimum(counts[held] + times, 255)
-        if counts.any():
-            compress = zstandard.ZstdCompressor(level=1).compress
-            for number, part in enumerate(counts.reshape(SLICES, -1)):
-                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([compress(part)], pa.binary())],
-                                                 names=["slice", "counts"])
+            held.append(np.concatenate(found).astype(np.uint32))
+            size += len(held[-1])
+            if size >= HELD_SHINGLES:
+                yield from in_parts(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield from in_parts(np.concatenate(held))
+
+    def in_parts(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found.sort()
+        width, compress = slots // SLICES, zstandard.ZstdCompressor(level=1).compress
+        edges = np.searchsorted(found, np.arange(SLICES + 1) * width)
+        for number, (start, stop) in enumerate(zip(edges[:-1], edges[1:])):
+            counts = np.bincount(found[start:stop] - np.uint32(number * width), minlength=width)
+            part = compress(np.minimum(counts, 255).astype(np.uint8))
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([part], pa.binary())],
+                                             names=["slice", "counts"])
 
     def summed(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, unpack = np.zeros(slots // SLICES, np.int64), zstandard.ZstdDecompressor().decompress

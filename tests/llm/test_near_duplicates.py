@@ -72,6 +72,14 @@ def test_join_near_the_limit(make_documents):
     assert found(ngram_join.link_documents(make_documents(texts))) == components_of(texts)
 
 
+def test_frequent_shingles_are_the_same_however_few_a_task_holds(make_documents, monkeypatch):
+    docs = make_documents(variants(4, 60, 40, 3)).coalesce(2)
+    at_once = ngram_join.frequent_slots(docs)
+    monkeypatch.setattr(ngram_join, "HELD_SHINGLES", 1)
+    monkeypatch.setattr(ngram_join, "TEXTS", 7)
+    assert at_once.any() and (ngram_join.frequent_slots(docs) == at_once).all()
+
+
 def test_texts_too_far_from_their_common_source_are_not_compared(make_documents, monkeypatch):
     rng, texts = random.Random(8), {}
     for i in range(40):
