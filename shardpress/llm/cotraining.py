@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shardpress.llm.workers import forget, small_batches
 from shardpress.session import ship_package, stored
 
 #: Training reads at most this many labelled documents, picked by hash.
@@ -118,6 +119,7 @@ def featurise(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``content`` (a hash that equal documents share) and both views' features."""
 
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in _slices(batches):
             rows = [_features(*row) for row in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield pa.RecordBatch.from_arrays(
@@ -178,7 +180,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS, r
     """
     ship_package(docs.sparkSession)
     known = known_labels(labels)
-    features = stored(featurise(docs), "features")
+    with small_batches(docs.sparkSession):
+        features = stored(featurise(docs), "features")
     picked = (features.select("doc_id").distinct().join(known, "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     sample = (features.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])  # at most ``limit`` rows

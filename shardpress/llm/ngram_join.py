@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardpress.llm.components import components
+from shardpress.llm.workers import forget, small_batches
 from shardpress.session import ship_package, stored
 
 SHINGLE_WORDS = 5
@@ -141,6 +142,7 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
     slots = 1 << bits
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         held, size = [], 0
         for batch in _in_slices(batches):
             found = [shingles(text) >> np.uint64(64 - bits) for text in batch.column(0).to_pylist()]
@@ -184,6 +186,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         bits = (len(frequent.value) * 8).bit_length() - 1
         for batch in _in_slices(batches):
             rows = []
@@ -274,6 +277,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     that a sketch of either set doesn't rule out.
     """
     ship_package(docs.sparkSession)
+    with small_batches(docs.sparkSession):
+        return _link_documents(docs)
+
+
+def _link_documents(docs: DataFrame) -> DataFrame:
+    """See ``link_documents``."""
     signed = stored(_signed(docs), "signatures")
     postings = (signed.filter("node IS NOT NULL").dropDuplicates(["node"])  # copies would all meet in one task
                 .select("node", "n_shingles", F.explode("signatures").alias("signature"))

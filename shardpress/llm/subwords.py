@@ -12,11 +12,12 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import islice
 
 import regex
 
+from shardpress.llm.workers import kept
+
 #: The split patterns of the two tokenizer files, as the files state them.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -125,7 +126,6 @@ class PieceEncoder:
                 + _remembered(self._spaced, spaced, self._spaced_ids))
 
 
-@lru_cache(maxsize=4)
 def piece_encoder(path: str, split: str) -> PieceEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
-    return PieceEncoder(path, split)
+    return kept(PieceEncoder, path, split)
