@@ -153,6 +153,8 @@ def frequent_slots(docs: DataFrame) -> np.ndarray:
                 held, size = [], 0
         if size:
             yield from in_parts(np.concatenate(held))
+        del held
+        forget()  # the worker stays while joins need the memory
 
     def in_parts(found: np.ndarray) -> Iterator[pa.RecordBatch]:
         found.sort()
@@ -203,6 +205,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                  pa.array(common, pa.int64()), pa.array(signed, pa.list_(pa.int64())),
                  pa.array(parity, pa.list_(pa.int64()))],
                 names=["doc_id", "text_hash", "node", "n_shingles", "n_frequent", "signatures", "parity"])
+        forget()
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         signed, "doc_id long, text_hash long, node long, n_shingles long, n_frequent long, "
@@ -225,6 +228,7 @@ def _texts(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
                 [compress(text.encode()) for text in batch.column(1).to_pylist()], pa.binary())],
                 names=["node", "packed"])
+        forget()
 
     texts = docs.select("doc_id", "text").join(
         chosen, F.col("doc_id").eqNullSafe(F.col("one_id")) & (F.xxhash64("text") == F.col("one_hash")))

@@ -17,6 +17,20 @@ def test_an_encoder_stays_until_tasks_have_no_use_for_it(tokenizer_dir):
     assert encoder() is None
 
 
+def test_memory_of_past_batches_goes_back_to_the_system():
+    def held():
+        with open("/proc/self/smaps_rollup") as lines:
+            return next(int(line.split()[1]) for line in lines if line.startswith("Pss_Anon")) / 1024
+
+    workers.forget()
+    before = held()
+    batches = [pa.array([b"x" * 100_000] * 10) for _ in range(200)]
+    assert held() > before + 150
+    del batches
+    workers.forget()
+    assert held() < before + 50
+
+
 def test_long_texts_reach_python_in_small_batches(spark, make_documents, monkeypatch):
     docs = make_documents({i: f"{i} " * 20_000 for i in range(200)}).coalesce(1)
 
