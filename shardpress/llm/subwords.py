@@ -1,9 +1,9 @@
 """Token ids of whole texts from a tokenizer file of the ``tokenizers`` library.
 
-The library spends most of its time on words it has met before. A text is therefore cut where
-its tokenizer always cuts, before a space that follows a non-space, and the ids of each piece
-are remembered in the Python worker. Joining the ids of the
-pieces gives exactly the ids of the whole text.
+The library spends most of its time on words it has met before. A text is therefore cut into the
+words that its tokenizer treats independently, and the ids of each are remembered in the Python
+worker. Where only the library can tell what a word is, it encodes the text itself, in pieces cut
+before a space that follows a non-space. Joining the ids gives exactly the ids of the whole text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable
-from itertools import islice
+from itertools import groupby, islice
 
 import regex
 
@@ -22,7 +22,7 @@ from shardpress.llm.workers import kept
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 1_000_000
 SPACE_RUN = re.compile(r"\s\s")
 #: Beyond these characters, what is a letter depends on the Unicode version a library was built with.
 UNSETTLED = re.compile("[^\\0-\u052f\u2000-\u206f]")
@@ -53,29 +53,36 @@ def _byte_letters() -> dict[int, str]:
     return dict(zip(every_byte.encode(), level.pre_tokenize_str(every_byte)[0][0]))
 
 
-def _make_room(memory: dict[str, bytes], wanted: int = 1) -> None:
-    """Forget the older half of a full memory."""
-    if len(memory) + wanted > CACHE_ENTRIES:
-        for key in list(islice(memory, len(memory) // 2)):
-            del memory[key]
+def plain_split(split: str) -> re.Pattern:
+    """A split pattern for Python's own ``re``, which is faster than ``regex`` but has no classes such
+    as ``\\p{L}``. It finds the same in characters of up to 16 bits."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    split = re.sub(r"(\[[^]]*\])|(\\p\{\w\}|\\s)", lambda found: found[1] or f"[{found[2]}]", split)
+    split = split.replace(r"\S", r"[^\s]")
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        runs = regex.findall(f"{name}+", every)
+        split = split.replace(name, "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in runs))
+    return re.compile(split)
 
 
 def _remembered(memory: dict[str, bytes], keys: list[str], compute: Callable[[str], bytes]) -> bytes:
     """The joined ids of all ``keys``. New ones are computed and stay in ``memory``, a plain dictionary
-    of strings and bytes, because Python's garbage collector leaves such a one alone."""
+    of strings and bytes, because Python's garbage collector leaves such a one alone. A full memory
+    forgets its older half."""
     try:
         return b"".join(map(memory.__getitem__, keys))
     except KeyError:
-        new = set(keys).difference(memory)
-    ids = {key: compute(key) for key in new}
-    encoded = b"".join([memory.get(key) or ids[key] for key in keys])
-    _make_room(memory, len(ids))
-    memory.update(ids)
+        for key in set(keys).difference(memory):
+            memory[key] = compute(key)
+    encoded = b"".join(map(memory.__getitem__, keys))
+    if len(memory) > CACHE_ENTRIES:
+        for key in list(islice(memory, len(memory) // 2)):
+            del memory[key]
     return encoded
 
 
 class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering the pieces it has met."""
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering the words it has met."""
 
     def __init__(self, path: str, split: str):
         from tokenizers import Tokenizer
@@ -86,44 +93,33 @@ class PieceEncoder:
         self._normalizer = tokenizer.normalizer
         self._tokenize = tokenizer.model.tokenize
         self._letters = _byte_letters()
-        self._split = regex.compile(split)
-        self._word_start = " a".index(self._split.findall(" a")[0])  # 0 if words keep the space before them
+        self._split = plain_split(split)
         self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
-        self._spaced: dict[str, bytes] = {}  # pieces by what follows their space
-
-    def _cut(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            # For ASCII the normalizer only folds case; white space is dropped by the split.
-            text = text.lower() if text.isascii() else self._normalizer.normalize_str(text)
-        if text[:1] == " " and text[1:].isalpha():  # most pieces; the pattern would find the same
-            return [text[self._word_start:]]
-        return self._split.findall(text)
+        self._pieces: dict[str, bytes] = {}  # those that the library encodes itself
 
     def _word_ids(self, word: str) -> bytes:
         if word.isascii() and word.isprintable():  # of these, only the space has another letter
             letters = word.replace(" ", self._letters[32])
         else:
             letters = word.encode().decode("latin-1").translate(self._letters)
-        _make_room(self._words)
-        ids = self._words[word] = array("I", [token.id for token in self._tokenize(letters)]).tobytes()
-        return ids
+        return array("I", [token.id for token in self._tokenize(letters)]).tobytes()
 
     def _piece_ids(self, piece: str) -> bytes:
-        if not piece.isascii() and UNSETTLED.search(piece):
-            return array("I", self._library.encode(piece, add_special_tokens=False).ids).tobytes()
-        return b"".join([self._words.get(word) or self._word_ids(word) for word in self._cut(piece)])
+        return array("I", self._library.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    def _spaced_ids(self, piece: str) -> bytes:
-        return self._piece_ids(" " + piece)
+    def _settled_ids(self, text: str) -> bytes:
+        if self._normalizer is not None:
+            # For ASCII the normalizer only folds case; white space is dropped by the split.
+            text = text.lower() if text.isascii() else self._normalizer.normalize_str(text)
+        return _remembered(self._words, self._split.findall(text), self._word_ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of one whole text."""
-        if SPACE_RUN.search(text):
-            return _remembered(self._pieces, pieces(text), self._piece_ids)
-        first, *spaced = text.split(" ")
-        return (_remembered(self._pieces, [first], self._piece_ids)
-                + _remembered(self._spaced, spaced, self._spaced_ids))
+        if text.isascii() or not UNSETTLED.search(text):
+            return self._settled_ids(text)
+        runs = groupby(pieces(text), lambda piece: UNSETTLED.search(piece) is not None)
+        return b"".join([_remembered(self._pieces, list(run), self._piece_ids) if unsettled
+                         else self._settled_ids("".join(run)) for unsettled, run in runs])
 
 
 def piece_encoder(path: str, split: str) -> PieceEncoder:

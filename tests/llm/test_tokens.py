@@ -64,6 +64,23 @@ def test_a_full_memory_forgets_without_harm(tokenizer_dir, monkeypatch):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected(text)
 
 
+@pytest.mark.parametrize("split", [WORD_END_SPLIT, BYTE_LEVEL_SPLIT])
+def test_plain_split_finds_what_the_pattern_states(split):
+    import regex
+
+    plain, stated = subwords.plain_split(split), regex.compile(split)
+    for char in map(chr, [*range(0xD800), *range(0xE000, 0x10000)]):
+        text = f"a{char}b 1{char} {char}{char}  x!{char}"
+        assert plain.findall(text) == stated.findall(text)
+
+
+def test_a_word_is_remembered_once_whatever_surrounds_it(tokenizer_dir):
+    encoder = PieceEncoder(os.path.join(tokenizer_dir, repair.TOKENIZER_FILE), BYTE_LEVEL_SPLIT)
+    encoder.encode(" word word, word. word; word! word? word: word) word]")
+    remembered = [key for memory in vars(encoder).values() if isinstance(memory, dict) for key in memory]
+    assert sum("word" in key for key in remembered if isinstance(key, str)) == 1
+
+
 def test_byte_pairs_equal_the_library(tokenizer_dir, tiktoken_encode):
     import regex
 
