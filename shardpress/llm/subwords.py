@@ -26,6 +26,8 @@ CACHE_ENTRIES = 1_000_000
 SPACE_RUN = re.compile(r"\s\s")
 #: Beyond these characters, what is a letter depends on the Unicode version a library was built with.
 UNSETTLED = re.compile("[^\\0-\u052f\u2000-\u206f]")
+#: Of all others, a normalizer that composes characters and folds case changes the case alone.
+COMPOSABLE = re.compile("[^\\0-\u02ff\u2010-\u2027\u2030-\u205e]")
 #: White space before a word, and the word. Python calls four control characters white space
 #: that the tokenizers do not.
 SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -108,9 +110,9 @@ class PieceEncoder:
         return array("I", self._library.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def _settled_ids(self, text: str) -> bytes:
-        if self._normalizer is not None:
-            # For ASCII the normalizer only folds case; white space is dropped by the split.
-            text = text.lower() if text.isascii() else self._normalizer.normalize_str(text)
+        if self._normalizer is not None:  # the split drops white space, whatever it became
+            composable = not text.isascii() and COMPOSABLE.search(text)
+            text = self._normalizer.normalize_str(text) if composable else text.lower()
         return _remembered(self._words, self._split.findall(text), self._word_ids)
 
     def encode(self, text: str) -> bytes:

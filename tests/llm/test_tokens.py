@@ -81,6 +81,18 @@ def test_a_word_is_remembered_once_whatever_surrounds_it(tokenizer_dir):
     assert sum("word" in key for key in remembered if isinstance(key, str)) == 1
 
 
+def test_only_composable_texts_need_the_normalizer(tokenizer_dir):
+    encoder = PieceEncoder(os.path.join(tokenizer_dir, packing.TOKENIZER_FILE), WORD_END_SPLIT)
+    normalize = encoder._normalizer.normalize_str
+    for char in map(chr, range(0x10000)):
+        if not subwords.COMPOSABLE.search(char) and not char.isspace():
+            assert normalize(f"A{char}") == f"A{char}".lower()
+    encoder._normalizer = "none that could be called"
+    expected = library(tokenizer_dir, packing.TOKENIZER_FILE)
+    text = "Été à la PLAGE – “Grüße”, İstanbul"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected(text)
+
+
 def test_byte_pairs_equal_the_library(tokenizer_dir, tiktoken_encode):
     import regex
 
