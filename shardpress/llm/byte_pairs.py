@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 PADDING = np.int32(-1)
 #: A matrix holds about this many cells, so memory does not follow the number of words.
 MATRIX_CELLS = 1 << 20
+#: Bytes of text that a task encodes at a time, so memory does not follow the length of texts.
+PART_BYTES = 1 << 22
 
 
 def _gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +41,17 @@ def _gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[
     return values[np.repeat(offsets[rows] - before, lengths) + np.arange(lengths.sum())], lengths
 
 
+def _counted(runs: Iterable[list], sizes: list[int]) -> Iterator:
+    """The members of all runs, whose lengths go to ``sizes``. Only one run is held at a time."""
+    for run in runs:
+        sizes.append(len(run))
+        yield from run
+
+
+def _offsets(sizes: list[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
 class BytePairs:
     """Encoder and decoder for a vocabulary of byte strings with merge ranks as ids."""
 
@@ -130,20 +144,17 @@ class BytePairs:
 
     def encode(self, texts: list[str], split: regex.Pattern) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and how many each text has."""
-        cut = [pieces(text) for text in texts]
         numbers, words = (defaultdict(count().__next__) for _ in range(2))
-        used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(cut)), np.int64)
-        split_pieces = [split.findall(piece) for piece in numbers]
-        in_piece = np.fromiter(map(words.__getitem__, chain.from_iterable(split_pieces)), np.int64)
+        in_text, in_piece_sizes = [], []
+        used = np.fromiter(map(numbers.__getitem__, _counted(map(pieces, texts), in_text)), np.int64)
+        in_piece = np.fromiter(map(words.__getitem__, _counted(map(split.findall, numbers), in_piece_sizes)), np.int64)
+        del numbers
         ids = self.encode_words([word.encode() for word in words])
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)
-        piece_ids, word_sizes = _gather(flat, offsets, in_piece)
-        word_stops = np.concatenate([[0], np.cumsum(word_sizes)]).astype(np.int64)
-        piece_offsets = word_stops[np.concatenate([[0], np.cumsum([len(s) for s in split_pieces])]).astype(np.int64)]
+        piece_ids, word_sizes = _gather(flat, _offsets([len(i) for i in ids]), in_piece)
+        piece_offsets = _offsets(word_sizes)[_offsets(in_piece_sizes)]
         text_ids, piece_sizes = _gather(piece_ids, piece_offsets, used)
-        stops = np.concatenate([[0], np.cumsum(piece_sizes)]).astype(np.int64)
-        return text_ids, np.diff(stops[np.concatenate([[0], np.cumsum([len(c) for c in cut])]).astype(np.int64)])
+        return text_ids, np.diff(_offsets(piece_sizes)[_offsets(in_text)])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that a run of ids stands for."""
@@ -157,6 +168,14 @@ def byte_pairs(path: str) -> BytePairs:
         return BytePairs({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``PART_BYTES`` of text each, or one longer text."""
+    sizes = pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PART_BYTES, prepend=-1))
+    for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+        yield batch.slice(start, stop - start)
+
+
 def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per document: ``doc_id`` and ``ids``. Null and empty texts have no ids.
 
@@ -168,8 +187,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         vocabulary = byte_pairs(tokenizer_path(tokenizer_dir, RANKS_FILE))
         split = regex.compile(BYTE_LEVEL_SPLIT)
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
+            for part in _parts(batch):
                 ids, counts = vocabulary.encode([t or "" for t in part.column(1).to_pylist()], split)
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -9,6 +9,7 @@ from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -93,6 +94,15 @@ def test_only_composable_texts_need_the_normalizer(tokenizer_dir):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected(text)
 
 
+def test_long_texts_are_encoded_in_small_parts():
+    texts = ["word " * 200_000] * 12 + [None, "", "short"] + ["word " * 2_000_000]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    parts = [part.column(1).to_pylist() for part in byte_pairs._parts(batch)]
+    assert [text for part in parts for text in part] == texts
+    assert all(len(part) == 1 or sum(len(text or "") for text in part) < 6_000_000 for part in parts)
+    assert list(byte_pairs._parts(batch.slice(0, 0))) == []
+
+
 def test_byte_pairs_equal_the_library(tokenizer_dir, tiktoken_encode):
     import regex
 
